@@ -47,3 +47,18 @@ def trunc_long(c: str | Column, guard_digits: int = 6) -> Column:
     """
     c = F.round(_col(c).cast("double"), guard_digits)
     return (F.signum(c) * F.floor(F.abs(c))).cast("long")
+
+
+def exact_mean(c: str | Column, scale: int = 8) -> Column:
+    """Mean computed in decimal arithmetic and returned as a double.
+
+    Summing doubles depends on the order rows arrive in, which can move a
+    mean across a rounding boundary; a decimal sum is exact, so the mean is
+    the same on every partitioning.  Inputs are taken at ``scale`` places.
+    """
+    return F.avg(_col(c).cast(f"decimal(30,{scale})")).cast("double")
+
+
+def exact_sum(c: str | Column, scale: int = 8) -> Column:
+    """Sum computed in decimal arithmetic (order independent), returned as a double."""
+    return F.sum(_col(c).cast(f"decimal(30,{scale})")).cast("double")

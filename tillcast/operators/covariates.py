@@ -10,27 +10,34 @@ from tillcast.functions.parse import day_first_date, decimal_comma, utc_wall_clo
 SEVERITIES = ("hard", "partial")
 
 
-def holiday_calendar(holiday_sheet: DataFrame) -> DataFrame:
-    """Parse the holiday export into ``(region_code, ds, holiday)``.
+def holiday_lines(holiday_sheet: DataFrame) -> DataFrame:
+    """The data lines of the holiday export as ``(region_code, ds, flag)``, repeats kept.
 
     Line 1 is a title and the next non-blank line is the header; each later
-    non-blank line, trimmed, is ``date,flag,region``.  A repeated pair keeps
-    its largest flag.  Days not listed are not holidays.
+    non-blank line, trimmed, is ``date,flag,region``.  The header position is
+    a one-row aggregate, so the export is never ordered as a whole.
     """
     text = F.trim("line_text")
     header = (holiday_sheet.where((F.col("line_no") > 1) & (text != ""))
               .agg(F.min("line_no").alias("header_no")))
-    body = (holiday_sheet.join(header, F.col("line_no") > F.col("header_no"))
+    body = (holiday_sheet.join(F.broadcast(header), F.col("line_no") > F.col("header_no"))
             .where(text != "")
             .select(F.split(text, ",").alias("p")))
     parsed = body.select(
         F.trim(F.element_at("p", 3)).alias("region_code"),
         F.try_to_date(F.trim(F.element_at("p", 1)), "yyyy-MM-dd").alias("ds"),
         F.trim(F.element_at("p", 2)).try_cast("int").alias("flag"))
-    return (parsed.where(F.col("ds").isNotNull() & F.col("region_code").isNotNull()
-                         & (F.col("region_code") != ""))
-            .groupBy("region_code", "ds").agg(F.max(F.coalesce("flag", F.lit(0))).cast("int")
-                                              .alias("holiday")))
+    return parsed.where(F.col("ds").isNotNull() & F.col("region_code").isNotNull()
+                        & (F.col("region_code") != ""))
+
+
+def holiday_calendar(holiday_sheet: DataFrame) -> DataFrame:
+    """Holiday flags ``(region_code, ds, holiday)``; a repeated pair keeps its largest flag.
+
+    Days not listed are not holidays.
+    """
+    return (holiday_lines(holiday_sheet).groupBy("region_code", "ds")
+            .agg(F.max(F.coalesce("flag", F.lit(0))).cast("int").alias("holiday")))
 
 
 def latest_readings(econ_readings: DataFrame, divisor: float = 1.0) -> DataFrame:

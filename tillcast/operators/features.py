@@ -156,3 +156,22 @@ def minmax_long(df: DataFrame, keys: list[str], row_keys: list[str],
     scaled = F.when(F.col("value").isNull(), F.lit(None).cast("double")).when(
         hi == lo, F.lit(0.0)).otherwise((F.col("value") - lo) / (hi - lo))
     return stacked.withColumn("scaled", scaled)
+
+
+def robust_scale(df: DataFrame, c: str, keys: list[str] | None = None) -> DataFrame:
+    """``scaled = (x - median) / IQR`` with exact interpolated quantiles per key group.
+
+    Null when ``x`` is null or the quartiles coincide.  The quantiles are one
+    grouped aggregate joined back on the key columns.
+    """
+    keys = keys or []
+    q = df.groupBy(*keys).agg(F.percentile(c, 0.5).alias("_med"),
+                              F.percentile(c, 0.25).alias("_q1"),
+                              F.percentile(c, 0.75).alias("_q3"))
+    if keys:
+        d = df.join(q, keys, "left")
+    else:
+        d = df.join(F.broadcast(q))
+    scaled = F.when(F.col(c).isNotNull() & (F.col("_q3") != F.col("_q1")),
+                    (F.col(c) - F.col("_med")) / (F.col("_q3") - F.col("_q1")))
+    return d.withColumn("scaled", scaled).drop("_med", "_q1", "_q3")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.numeric import round_half_even
+from tillcast.functions.numeric import exact_mean, exact_sum, round_half_even
 from tillcast.functions.parse import utc_wall_clock, wall_date, wall_clock
 
 _INF = float("inf")
@@ -77,13 +77,13 @@ def daily_vintages(weather_forecasts: DataFrame, run_time: str = "00:00:00",
     f = f.repartition(*keys).dropDuplicates()
 
     def int_mean(c: str) -> F.Column:
-        return round_half_even(F.avg(round_half_even(c, 0)), 0)
+        return round_half_even(exact_mean(round_half_even(c, 0)), 0)
 
     return (f.groupBy(*keys).agg(
-        round_half_even(F.avg("temperature"), 2).alias("temp"),
+        round_half_even(exact_mean("temperature"), 2).alias("temp"),
         int_mean("humidity").alias("humidity"),
         int_mean("clouds").alias("clouds"),
-        round_half_even(F.avg("wind_speed"), 2).alias("wind_speed"),
+        round_half_even(exact_mean("wind_speed"), 2).alias("wind_speed"),
         int_mean("wind_deg").alias("wind_deg"),
-        round_half_even(F.sum(expected_rain()), 2).alias("rain"),
+        round_half_even(exact_sum(expected_rain()), 2).alias("rain"),
         F.count("*").alias("n_slices")))
