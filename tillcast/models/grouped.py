@@ -69,18 +69,29 @@ def model_record(m: tr.Model) -> dict:
     }
 
 
+def _seq(v) -> list:
+    """A list from an array cell that may be None, a list or a NumPy array."""
+    if v is None:
+        return []
+    if isinstance(v, float) and np.isnan(v):
+        return []
+    return list(v)
+
+
 def model_from_record(r) -> tr.Model:
-    """Rebuild a model from a model-table row (a dict or a Row)."""
+    """Rebuild a model from a model-table row (a dict, a Row or a pandas Series)."""
     g = r.__getitem__
-    names = [t.split(":")[0] for t in g("terms")] if g("terms") is not None else []
+    names = [t.split(":")[0] for t in _seq(g("terms"))]
     return tr.Model(
         status=g("status"), n_train=int(g("n_train")), growth=g("growth"), t_start=g("t_start"),
         t_scale=g("t_scale"), y_scale=g("y_scale"), floor=g("floor"), cap=g("cap"), k=g("k"),
-        m=g("m"), sigma=g("sigma"), cp_t=np.asarray(g("cp_t") or [], float),
-        delta=np.asarray(g("delta") or [], float), beta=np.asarray(g("beta") or [], float),
-        terms=names, term_group=list(g("term_group") or []), term_mode=list(g("term_mode") or []),
-        term_period=list(g("term_period") or []), term_order=list(g("term_order") or []),
-        term_center=list(g("term_center") or []), term_scale=list(g("term_scale") or []))
+        m=g("m"), sigma=g("sigma"), cp_t=np.asarray(_seq(g("cp_t")), float),
+        delta=np.asarray(_seq(g("delta")), float), beta=np.asarray(_seq(g("beta")), float),
+        terms=names, term_group=_seq(g("term_group")), term_mode=_seq(g("term_mode")),
+        term_period=[float(x) for x in _seq(g("term_period"))],
+        term_order=[int(x) for x in _seq(g("term_order"))],
+        term_center=[float(x) for x in _seq(g("term_center"))],
+        term_scale=[float(x) for x in _seq(g("term_scale"))])
 
 
 def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
