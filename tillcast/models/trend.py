@@ -409,7 +409,14 @@ def seed_of(*keys) -> np.random.Generator:
     """A generator seeded from group key values, never from the partition."""
     words = []
     for k in keys:
-        v = int(k) if not isinstance(k, str) else int.from_bytes(k.encode()[:8].ljust(8, b"\0"), "little")
+        if isinstance(k, str):
+            v = int.from_bytes(k.encode()[:8].ljust(8, b"\0"), "little")
+        elif hasattr(k, "toordinal"):
+            v = int(k.toordinal())
+        elif isinstance(k, np.datetime64):
+            v = int(k.astype("datetime64[D]").astype(np.int64))
+        else:
+            v = int(k)
         words += [v & 0xFFFFFFFF, (v >> 32) & 0xFFFFFFFF]
     return np.random.default_rng(words or [0])
 
