@@ -77,8 +77,9 @@ def cached_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cents_by_day(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("shop_id", "ds").agg(F.sum("cents").alias("cents"),
-                                              F.count("*").alias("n_lines"))
+    return lines.groupBy("shop_id", "ds").agg(F.sum("cents").cast("long").alias("cents"),
+                                              F.count("*").alias("n_lines"),
+                                              F.lit(False).alias("changed"))
 
 
 def upsert_daily_revenue(spark: SparkSession, source_dir: str, where: str,
@@ -86,41 +87,60 @@ def upsert_daily_revenue(spark: SparkSession, source_dir: str, where: str,
     """Build daily revenue from lines loaded before ``split``, then merge the later lines.
 
     The base step writes the table (as whole cents) and a ledger of the line
-    ids it counted, partitioned by sale day.  The merge anti-joins the new
-    lines against the ledger, aggregates them per shop and day, and combines
-    them with the base by a full outer join; ``changed`` marks inserted or
-    updated rows.  The merged table is written as a new version; merging
-    the same lines again finds them all in the ledger and changes nothing.
+    ids it counted, partitioned by sale month.  The merge anti-joins the new
+    lines against the ledger — a copy of a line has the same sale month, so
+    only the months the new lines touch are read — aggregates them per shop
+    and day, and combines them with the base by a full outer join; ``changed``
+    marks inserted or updated rows.  The merged table is written as a new
+    version; merging the same lines again finds them all in the ledger and
+    changes nothing.
     """
     lines = typed_lines(Tables(spark, source_dir).till_lines).where(F.col("ds").isNotNull())
-    base_lines = unique_lines(lines.where(F.col("loaded_at") < F.lit(split)), "shop_id", "ds", "cents")
-    ledger = f"{where}/ledger"
-    base_lines.write.mode("overwrite").partitionBy("ds").parquet(ledger)
-    _cents_by_day(spark.read.parquet(ledger)).write.mode("overwrite").parquet(f"{where}/v0")
-    merged = merge_lines(spark, lines.where(F.col("loaded_at") >= F.lit(split)), where, "v0", "v1")
-    return merged
+    base_lines = _ledger_rows(unique_lines(lines.where(F.col("loaded_at") < F.lit(split)),
+                                           "shop_id", "ds", "cents"))
+    base_lines.write.mode("overwrite").partitionBy("month").parquet(f"{where}/ledger")
+    _cents_by_day(spark.read.schema(LEDGER_SCHEMA).parquet(f"{where}/ledger")).write.mode(
+        "overwrite").parquet(f"{where}/v0")
+    return merge_lines(spark, lines.where(F.col("loaded_at") >= F.lit(split)), where, "v0", "v1")
+
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("shop_id", T.LongType()),
+    T.StructField("ds", T.DateType()), T.StructField("cents", T.LongType()),
+    T.StructField("month", T.DateType())])
+DAY_SCHEMA = T.StructType([
+    T.StructField("shop_id", T.LongType()), T.StructField("ds", T.DateType()),
+    T.StructField("cents", T.LongType()), T.StructField("n_lines", T.LongType()),
+    T.StructField("changed", T.BooleanType())])
+
+
+def _ledger_rows(lines: DataFrame) -> DataFrame:
+    return lines.select("line_id", "shop_id", "ds", F.col("cents").cast("long").alias("cents"),
+                        F.trunc("ds", "month").alias("month"))
 
 
 def merge_lines(spark: SparkSession, new_lines: DataFrame, where: str, current: str,
                 target: str) -> DataFrame:
     """Merge ``new_lines`` into the daily table version ``current``, writing version ``target``."""
     ledger = f"{where}/ledger"
-    seen = spark.read.parquet(ledger).select("ds", "line_id")
-    fresh = unique_lines(new_lines, "shop_id", "ds", "cents").join(seen, ["ds", "line_id"], "left_anti")
-    fresh.write.mode("append").partitionBy("ds").parquet(f"{where}/incoming/{target}")
-    incoming = spark.read.parquet(f"{where}/incoming/{target}")
+    seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).select("month", "line_id")
+    fresh = (_ledger_rows(unique_lines(new_lines, "shop_id", "ds", "cents"))
+             .join(seen, ["month", "line_id"], "left_anti"))
+    staged = f"{where}/incoming/{target}"
+    fresh.write.mode("overwrite").parquet(staged)
+    incoming = spark.read.schema(LEDGER_SCHEMA).parquet(staged)
     delta = _cents_by_day(incoming).select("shop_id", "ds", F.col("cents").alias("_dc"),
                                            F.col("n_lines").alias("_dn"))
-    base = spark.read.parquet(f"{where}/{current}")
+    base = spark.read.schema(DAY_SCHEMA).parquet(f"{where}/{current}")
     m = base.join(delta, ["shop_id", "ds"], "full")
     cents = F.coalesce("cents", F.lit(0)) + F.coalesce("_dc", F.lit(0))
     n = F.coalesce("n_lines", F.lit(0)) + F.coalesce("_dn", F.lit(0))
     changed = F.col("_dn").isNotNull() & (F.col("_dn") > 0)
-    out = m.select("shop_id", "ds", cents.alias("cents"), n.cast("long").alias("n_lines"),
+    out = m.select("shop_id", "ds", cents.cast("long").alias("cents"), n.cast("long").alias("n_lines"),
                    changed.alias("changed"))
     out.write.mode("overwrite").parquet(f"{where}/{target}")
-    incoming.select("line_id", "shop_id", "ds", "cents").write.mode("append").partitionBy("ds").parquet(ledger)
-    res = spark.read.parquet(f"{where}/{target}")
+    incoming.write.mode("append").partitionBy("month").parquet(ledger)
+    res = spark.read.schema(DAY_SCHEMA).parquet(f"{where}/{target}")
     return res.select("shop_id", "ds", (F.col("cents").cast("double") / 100.0).alias("y"),
                       "n_lines", "changed")
 
