@@ -85,7 +85,7 @@ def hourly_feature_table(till_lines: DataFrame, shops: DataFrame,
     """
     h = hourly_revenue(till_lines).select("shop_id", "ds", "y")
     stations = shops.select("shop_id", "station_id").dropDuplicates(["shop_id"])
-    w = unique_readings(weather_obs).select(
+    w = unique_readings(weather_obs, carry=("temp", *HOURLY_WEATHER[1:])).select(
         "station_id", F.col("wall_time").alias("ds"),
         *[F.col(c).cast("double").alias(c) for c in HOURLY_WEATHER])
     d = h.join(stations, "shop_id", "left").join(w, ["station_id", "ds"], "left")

@@ -14,26 +14,33 @@ MEASURES = ("temp", "feels_like", "pressure", "humidity", "wind_speed", "wind_de
 _INF = float("inf")
 
 
-def _pick_key() -> F.Column:
+NUMERIC = ("temp", "humidity", "wind_speed", "wind_deg", "rain_1h", "clouds_all")
+
+
+def _pick_key(carry: tuple[str, ...]) -> F.Column:
     """Order for choosing among readings of one wall-clock time.
 
     The smallest ``dt`` wins, then the lowest ``temp`` (a missing temperature
-    loses); the remaining columns only make the choice deterministic.
+    loses); the carried columns only make the choice deterministic, since
+    rows equal in all of them are interchangeable.
     """
     return F.struct(F.col("dt"), F.coalesce(F.col("temp"), F.lit(_INF)),
-                    *[F.col(c) for c in MEASURES if c != "temp"])
+                    *[F.col(c) for c in carry if c != "temp"])
 
 
-def unique_readings(weather_obs: DataFrame, where: F.Column | None = None) -> DataFrame:
+def unique_readings(weather_obs: DataFrame, where: F.Column | None = None,
+                    carry: tuple[str, ...] = MEASURES) -> DataFrame:
     """One reading per ``station_id`` and wall-clock time (``dt_iso`` without offset).
 
-    Implemented as ``min_by`` in a hash aggregate, so it pre-aggregates
-    before the shuffle instead of sorting every partition for a window.
-    ``where`` filters raw rows first (for example to noon readings only).
+    Implemented as ``min_by`` in an aggregate, so it pre-aggregates before
+    the shuffle instead of sorting every partition for a window.  Carrying
+    only numeric columns keeps the aggregate a hash aggregate.  ``where``
+    filters raw rows first (for example to noon readings only).
     """
     obs = weather_obs if where is None else weather_obs.where(where)
     obs = obs.withColumn("wall_time", wall_clock("dt_iso"))
-    best = F.min_by(F.struct("dt", "dt_iso", *MEASURES), _pick_key())
+    cols = ("dt", *[c for c in carry if c != "dt"])
+    best = F.min_by(F.struct(*cols), _pick_key(carry))
     return (obs.groupBy("station_id", "wall_time").agg(best.alias("r"))
             .select("station_id", "wall_time", "r.*"))
 
@@ -41,7 +48,7 @@ def unique_readings(weather_obs: DataFrame, where: F.Column | None = None) -> Da
 def noon_snapshot(weather_obs: DataFrame, at: str = "12:00:00") -> DataFrame:
     """One reading per station and day: the one at exactly ``at`` wall-clock time."""
     noon = F.substring("dt_iso", 12, 8) == F.lit(at)
-    r = unique_readings(weather_obs, where=noon)
+    r = unique_readings(weather_obs, where=noon, carry=NUMERIC)
     return r.select("station_id", F.to_date("wall_time").alias("ds"), "temp", "humidity",
                     "wind_speed", "wind_deg", "rain_1h", "clouds_all")
 
@@ -61,7 +68,7 @@ def duplicate_report(weather_obs: DataFrame) -> DataFrame:
 
 def daily_rain_stats(weather_obs: DataFrame, first_hour: int = 8, last_hour: int = 22) -> DataFrame:
     """Daytime rain per station and day: zero-filled sum, mean, median and the noon value."""
-    r = unique_readings(weather_obs)
+    r = unique_readings(weather_obs, carry=NUMERIC)
     day = r.where(F.hour("wall_time").between(first_hour, last_hour))
     return (day.groupBy("station_id", F.to_date("wall_time").alias("ds"))
             .agg(F.sum(F.coalesce("rain_1h", F.lit(0.0))).alias("rain_sum"),
