@@ -93,9 +93,13 @@ def test_serve_rerun_answers_each_request_once(spark, data_root, tmp_path):
     per = a.groupby(["request_id", "granularity"]).size().reset_index(name="n")
     expected = {"daily16": 16, "daily7": 7, "hourly": 11}
     assert all(per.n == per.granularity.map(expected))
-    assert (a.yhat_lower <= a.yhat).all() and (a.yhat <= a.yhat_upper).all()
+    fitted = a.dropna(subset=["yhat"])
+    assert len(fitted) > 0
+    assert (fitted.yhat_lower <= fitted.yhat).all() and (fitted.yhat <= fitted.yhat_upper).all()
     rejected = spark.read.parquet(f"{where}/rejected").toPandas()
+    n_requests = spark.read.parquet(f"{src}/forecast_requests.parquet").count()
+    assert len(rejected) + per.request_id.nunique() == n_requests
     assert set(rejected.reason) <= {"unknown_shop", "closed_origin"}
     assert not set(rejected.request_id) & set(a.request_id)
-    err = a.dropna(subset=["y_true"])
+    err = fitted.dropna(subset=["y_true"])
     assert ((err.error - (err.yhat - err.y_true)).abs() < 1e-9).all()

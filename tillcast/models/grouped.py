@@ -143,7 +143,8 @@ def forecast(df: DataFrame, keys: list[str], spec: tr.TrendSpec, cap_col: str |
     ``df`` holds, per group, training rows (``_future`` false, ``y`` set) and
     horizon rows (``_future`` true, with ``lead`` and regressor values).  A
     regressor missing on a horizon row takes its training centre, so it adds
-    nothing.  Groups that cannot be fitted give no rows.  Intervals are drawn
+    nothing.  A group that cannot be fitted (fewer than two training rows)
+    keeps its horizon rows with null forecasts.  Intervals are drawn
     from a generator seeded by the group key, so reruns agree.
     """
     out_fields = _key_fields(df, keys) + [
@@ -165,8 +166,11 @@ def forecast(df: DataFrame, keys: list[str], spec: tr.TrendSpec, cap_col: str |
             cv = pdf[cap_col].dropna()
             cap = float(cv.iloc[0]) if len(cv) else None
         m = tr.fit(_ds(train), train["y"].to_numpy(float), _regs(train, spec), spec, cap=cap)
+        out = fut[[*keys, "ds", "lead"]].copy()
+        out["lead"] = out["lead"].astype("int32")
         if m.status != "ok":
-            return pd.DataFrame(columns=schema.names)
+            out["yhat_lower"] = out["yhat"] = out["yhat_upper"] = np.nan
+            return out[schema.names]
         regs = _regs(fut, spec)
         yhat = tr.predict(m, _ds(fut), regs)
         if intervals:
@@ -175,8 +179,6 @@ def forecast(df: DataFrame, keys: list[str], spec: tr.TrendSpec, cap_col: str |
             lo, hi = np.minimum(lo, yhat), np.maximum(hi, yhat)
         else:
             lo = hi = np.full(len(fut), np.nan)
-        out = fut[[*keys, "ds", "lead"]].copy()
-        out["lead"] = out["lead"].astype("int32")
         out["yhat_lower"], out["yhat"], out["yhat_upper"] = lo, yhat, hi
         return out[schema.names]
 
@@ -210,15 +212,16 @@ def forecast_configs(df: DataFrame, keys: list[str], configs: list[tuple[int, tr
         parts = []
         for cid, spec in configs:
             m = tr.fit(_ds(train), train["y"].to_numpy(float), _regs(train, spec), spec)
-            if m.status != "ok":
-                continue
             r = _regs(fut, spec)
-            yhat = tr.predict(m, _ds(fut), r)
-            if intervals:
+            if m.status != "ok":
+                yhat = lo = hi = np.full(len(fut), np.nan)
+            elif intervals:
+                yhat = tr.predict(m, _ds(fut), r)
                 rng = tr.seed_of(*[pdf[k].iloc[0] for k in keys], cid)
                 lo, hi = tr.intervals(m, _ds(fut), r, rng, spec.interval_width, spec.samples)
                 lo, hi = np.minimum(lo, yhat), np.maximum(hi, yhat)
             else:
+                yhat = tr.predict(m, _ds(fut), r)
                 lo = hi = np.full(len(fut), np.nan)
             o = fut[[*keys, "ds", "lead", "y"]].copy()
             o["config_id"] = np.int32(cid)
