@@ -218,3 +218,20 @@ def test_horizon_with_closed_day_scores_by_date(spark):
                                      "yhat double, yhat_upper double, y_true double")
     r = ev.accuracy(df, ["request_id"]).collect()[0]
     assert r.n == 2 and math.isclose(r.mae, 3.0)
+
+
+def test_cleaning_helpers(spark):
+    from tillcast.operators import clean
+    df = spark.createDataFrame([(1, 0.0, 0.0), (1, 0.0, 0.0), (2, 1.0, None), (3, 0.0, 2.0), (4, -1.0, 1.0)],
+                               "id long, a double, b double")
+    out = clean.clean_records(df, rules=[F.col("a") >= 0], not_all_zero=["a", "b"])
+    assert sorted(r.id for r in out.collect()) == [3]
+    named = clean.normalize_names(df.toDF(" id", "1a", "b "))
+    assert named.columns == ["id", "_1a", "b"]
+    periods = spark.createDataFrame([(dt.date(2020, 1, 1), dt.date(2020, 1, 3)),
+                                     (dt.date(2020, 1, 2), dt.date(2020, 1, 5))], "starts_on date, ends_on date")
+    days = spark.createDataFrame([(dt.date(2020, 1, d),) for d in range(1, 8)], "ds date")
+    kept = sorted(r.ds.day for r in clean.within_periods(days, periods).collect())
+    assert kept == [1, 2, 3, 4, 5]
+    both = clean.union_batches([df.select("id", "a"), df.select("id", "b")], allow_missing=True)
+    assert both.count() == 10 and set(both.columns) == {"id", "a", "b"}
