@@ -9,6 +9,8 @@ of the expensive fitting stage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +35,24 @@ class Inputs:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.t = Tables(spark, source_dir)
         self.spark = spark
+        self._checked: DataFrame | None = None
 
     def checked(self) -> DataFrame:
+        """Every request with ``valid`` and ``reason``; written once per job when ``keep_checks`` ran."""
+        if self._checked is not None:
+            return self._checked
         t = self.t
         return origin_check(t.forecast_requests, t.shops, t.till_lines)
 
+    def keep_checks(self, where: str) -> DataFrame:
+        """Write the request checks under ``where`` and serve them from there from now on.
+
+        Validation scans all till lines; writing its request-sized result
+        once keeps every later use from scanning them again.
+        """
+        self._checked = write_table(self.checked(), f"{where}/checked")
+        return self._checked
+
     def valid(self, granularity: str) -> DataFrame:
         c = self.checked().where(F.col("valid") & (F.col("granularity") == granularity))
         return c.select("request_id", "shop_id", "origin")
@@ -121,7 +136,7 @@ def hourly_forecasts(inp: Inputs, requests: DataFrame) -> DataFrame:
 
 
 def _write_rejected(inp: Inputs, where: str, granularity: str | None) -> None:
-    c = inp.checked().where(~F.col("valid"))
+    c = inp.keep_checks(where).where(~F.col("valid"))
     if granularity:
         c = c.where(F.col("granularity") == granularity)
     c.write.mode("overwrite").parquet(f"{where}/rejected")
@@ -163,6 +178,7 @@ def serve_requests(spark: SparkSession, source_dir: str, where: str) -> DataFram
     the rest without answering anything twice.
     """
     inp = Inputs(spark, source_dir)
+    inp.keep_checks(f"{where}/run-{uuid.uuid4().hex[:8]}")
     inp.checked().where(~F.col("valid")).write.mode("overwrite").parquet(f"{where}/rejected")
     table = f"{where}/answers"
     valid = inp.checked().where("valid").select("request_id", "shop_id", "origin", "granularity")
