@@ -157,3 +157,21 @@ def test_forecast_ignores_future_actuals_and_other_series(spark):
     assert np.allclose(a[s1].yhat, b[s1].yhat) and np.allclose(a[s1].yhat_lower, b[s1].yhat_lower)
     assert (a.yhat_lower <= a.yhat).all() and (a.yhat <= a.yhat_upper).all()
     assert len(a) == 14
+
+
+def test_beats_seasonal_naive_on_structured_series():
+    rng = np.random.default_rng(11)
+    ds = _days("2017-01-01", "2021-01-01")
+    d = tr.epoch_days(ds)
+    t = (d - d[0]) / (d[-1] - d[0])
+    y = 600 + 300 * t + 120 * np.sin(2 * np.pi * d / 365.25) + 60 * np.sin(2 * np.pi * d / 7) \
+        + rng.normal(0, 25, len(ds))
+    errs_model, errs_naive = [], []
+    for cut in range(len(ds) - 16 * 8, len(ds) - 16, 16):
+        m = tr.fit(ds[:cut], y[:cut], None, tr.TrendSpec())
+        h = slice(cut, cut + 16)
+        errs_model.append(np.abs(tr.predict(m, ds[h], None) - y[h]))
+        lead = np.arange(1, 17)
+        naive = y[cut + lead - 1 - 7 * np.ceil(lead / 7).astype(int)]
+        errs_naive.append(np.abs(naive - y[h]))
+    assert np.mean(errs_model) < np.mean(errs_naive)

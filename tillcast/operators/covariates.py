@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.parse import day_first_date, decimal_comma, utc_wall_clock
+from tillcast.operators.joins import broadcast_if_small
 
 SEVERITIES = ("hard", "partial")
 
@@ -20,6 +21,7 @@ def holiday_lines(holiday_sheet: DataFrame) -> DataFrame:
     text = F.trim("line_text")
     header = (holiday_sheet.where((F.col("line_no") > 1) & (text != ""))
               .agg(F.min("line_no").alias("header_no")))
+    # header is a global aggregate: exactly one row.
     body = (holiday_sheet.join(F.broadcast(header), F.col("line_no") > F.col("header_no"))
             .where(text != "")
             .select(F.split(text, ",").alias("p")))
@@ -100,6 +102,7 @@ def asof_indicator(days: DataFrame, econ_readings: DataFrame, indicator: str,
     lookup = daily.select(*keys, F.col("ds").alias("_lk"), F.col("value").alias(name))
     had_indicator = "indicator" in days.columns
     d = days if had_indicator else days.withColumn("indicator", F.lit(indicator))
+    # One row per series (national: one; regional: one per region).
     d = d.join(F.broadcast(bounds), keys, "left")
     d = d.withColumn("_lk", F.when(F.col("ds") >= F.col("_first"),
                                    F.least(F.col("ds"), F.col("_last"))))
@@ -150,7 +153,7 @@ def period_revenue(daily: DataFrame, shops: DataFrame, lockdowns: DataFrame) ->
     periods = lockdowns.select("period_id", F.col("region_code").alias("p_region"),
                                "severity", "starts_on", "ends_on")
     pairs = shops.select("shop_id", "region_code").join(
-        F.broadcast(periods),
+        broadcast_if_small(periods),
         F.col("p_region").isNull() | (F.col("p_region") == F.col("region_code")))
     pday = periods.select("period_id", F.explode(F.sequence("starts_on", "ends_on")).alias("ds"))
     sums = (daily.select("shop_id", "ds", "y").join(pday, "ds")

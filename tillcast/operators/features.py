@@ -171,6 +171,7 @@ def robust_scale(df: DataFrame, c: str, keys: list[str] | None = None) -> DataFr
     if keys:
         d = df.join(q, keys, "left")
     else:
+        # q is a global aggregate: exactly one row.
         d = df.join(F.broadcast(q))
     scaled = F.when(F.col(c).isNotNull() & (F.col("_q3") != F.col("_q1")),
                     (F.col(c) - F.col("_med")) / (F.col("_q3") - F.col("_q1")))
