@@ -45,7 +45,7 @@ def test_upsert_equals_full_roll_up_and_second_merge_changes_nothing(spark, data
     assert merged.where("changed").count() > 0
     lines = Tables(spark, src).till_lines
     from tillcast.operators.lines import typed_lines
-    late = typed_lines(lines).where(F.col("loaded_at") >= F.lit(dt.datetime(2022, 1, 1)))
+    late = typed_lines(lines).where(F.col("loaded_at") >= F.to_timestamp_ntz(F.lit("2022-01-01 00:00:00")))
     second = tbj.merge_lines(spark, late, where, "v1", "v2")
     assert second.where("changed").count() == 0
     assert_same(second.drop("changed"), want.toPandas())

@@ -96,12 +96,14 @@ def upsert_daily_revenue(spark: SparkSession, source_dir: str, where: str,
     changes nothing.
     """
     lines = typed_lines(Tables(spark, source_dir).till_lines).where(F.col("ds").isNotNull())
-    base_lines = _ledger_rows(unique_lines(lines.where(F.col("loaded_at") < F.lit(split)),
+    # A wall-clock literal, so the split does not depend on any time zone.
+    at = F.to_timestamp_ntz(F.lit(split.strftime("%Y-%m-%d %H:%M:%S")))
+    base_lines = _ledger_rows(unique_lines(lines.where(F.col("loaded_at") < at),
                                            "shop_id", "ds", "cents"))
     base_lines.write.mode("overwrite").partitionBy("month").parquet(f"{where}/ledger")
     _cents_by_day(spark.read.schema(LEDGER_SCHEMA).parquet(f"{where}/ledger")).write.mode(
         "overwrite").parquet(f"{where}/v0")
-    return merge_lines(spark, lines.where(F.col("loaded_at") >= F.lit(split)), where, "v0", "v1")
+    return merge_lines(spark, lines.where(F.col("loaded_at") >= at), where, "v0", "v1")
 
 
 LEDGER_SCHEMA = T.StructType([
