@@ -80,13 +80,8 @@ def daily_rain_stats(weather_obs: DataFrame, first_hour: int = 8, last_hour: int
 
 def condition_counts(weather_obs: DataFrame) -> DataFrame:
     """Frequency of each ``weather_main`` per station, most frequent first (rank 1)."""
-    from pyspark.sql import Window
-    c = (weather_obs.where(F.col("weather_main").isNotNull())
-         .groupBy("station_id", "weather_main").agg(F.count("*").alias("n")))
-    w = Window.partitionBy("station_id")
-    return (c.withColumn("share", F.col("n") / F.sum("n").over(w))
-            .withColumn("rank", F.row_number().over(
-                w.orderBy(F.col("n").desc(), F.col("weather_main").asc())).cast("int")))
+    from tillcast.operators.profile import value_counts
+    return value_counts(weather_obs, "weather_main", ["station_id"])
 
 
 def temperature_range(weather_obs: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import covariates as cov
 from tillcast.operators import revenue as rev
+from tillcast.operators.profile import first_n
 from tillcast.operators.requests import capacity_ceiling, origin_check
 from tillcast.plans.sql_common import LINES_CTE
 from tillcast.sources.tables import Tables
@@ -62,9 +63,7 @@ def recent_revenue_days(spark: SparkSession, source_dir: str, n: int = 7) -> Dat
     """The last ``n`` days with sales of each shop, newest first (a top-k report)."""
     t = Tables(spark, source_dir)
     d = rev.daily_revenue(t.till_lines)
-    w = Window.partitionBy("shop_id").orderBy(F.col("ds").desc())
-    return (d.withColumn("pos", F.row_number().over(w).cast("int"))
-            .where(F.col("pos") <= n).select("shop_id", "pos", "ds", "y"))
+    return first_n(d, ["shop_id"], [F.col("ds").desc()], n).select("shop_id", "pos", "ds", "y")
 
 
 RECENT_REVENUE_DAYS_SQL = f"""WITH {LINES_CTE}
