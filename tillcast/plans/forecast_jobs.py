@@ -73,27 +73,43 @@ class Inputs:
         return f.withColumn("holiday", F.coalesce("holiday", F.lit(0)).cast("double"))
 
 
-def history_rows(requests: DataFrame, series: DataFrame, cols: list[str],
-                 before: F.Column | None = None) -> DataFrame:
-    """Each request's training rows: the shop's series strictly before the origin."""
-    r = requests.select("request_id", F.col("shop_id").alias("_shop"), "origin")
-    s = series.select("shop_id", "ds", "y", *cols)
-    cond = (F.col("_shop") == F.col("shop_id")) & (
-        (F.col("ds") < F.col("origin")) if before is None else before)
-    return (r.join(s, cond).select("request_id", "ds", "y", F.lit(False).alias("_future"),
+# Forecasts are fitted once per shop and origin: requests that ask for the
+# same shop and origin share one fit, and are joined back to it afterwards.
+FIT_KEYS = ("shop_id", "origin")
+
+
+def history_rows(origins: DataFrame, series: DataFrame, cols: list[str],
+                 before: F.Column | None = None, keys: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Training rows of each group: the shop's series strictly before the origin.
+
+    ``before`` may replace the default ``ds < origin`` test; it sees the
+    origin as ``_origin``.
+    """
+    r = origins.select(*keys, F.col("shop_id").alias("_shop"),
+                       F.col("origin").alias("_origin")).distinct()
+    s = series.select(F.col("shop_id").alias("_s_shop"), "ds", "y", *cols)
+    cond = (F.col("_shop") == F.col("_s_shop")) & (
+        (F.col("ds") < F.col("_origin")) if before is None else before)
+    return (r.join(s, cond).select(*keys, "ds", "y", F.lit(False).alias("_future"),
                                    F.lit(None).cast("int").alias("lead"), *cols))
 
 
-def horizon_rows(horizon: DataFrame, cols: list[str]) -> DataFrame:
-    return horizon.select("request_id", "ds", F.lit(None).cast("double").alias("y"),
+def horizon_rows(horizon: DataFrame, cols: list[str], keys: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Horizon rows of each group, with regressor values as doubles and no ``y``."""
+    return horizon.select(*keys, "ds", F.lit(None).cast("double").alias("y"),
                           F.lit(True).alias("_future"), "lead",
                           *[F.col(c).cast("double").alias(c) for c in cols])
 
 
+def fit_origins(requests: DataFrame) -> DataFrame:
+    """The distinct shop and origin pairs to fit."""
+    return requests.select(*FIT_KEYS).distinct()
+
+
 def finish(fc: DataFrame, requests: DataFrame, actuals: DataFrame, clip: float | None,
            fill_actual: float | None = None) -> DataFrame:
-    """Attach ``y_true`` by ``(shop_id, ds)``, clip, then score."""
-    f = fc.join(requests.select("request_id", "shop_id", "origin"), "request_id")
+    """Join each request to its shop-and-origin forecast, attach ``y_true``, clip, then score."""
+    f = requests.select("request_id", *FIT_KEYS).join(fc, list(FIT_KEYS))
     f = f.join(actuals.select("shop_id", "ds", F.col("y").alias("y_true")), ["shop_id", "ds"], "left")
     if fill_actual is not None:
         f = f.withColumn("y_true", F.coalesce("y_true", F.lit(fill_actual)))
@@ -106,18 +122,20 @@ def daily16_forecasts(inp: Inputs, requests: DataFrame, spec: TrendSpec = preset
                       horizon: int = 16, clip: float | None = 200.0) -> DataFrame:
     """16-day forecasts of the given requests (``request_id``, ``shop_id``, ``origin``)."""
     regs = spec.regressor_names
-    train = history_rows(requests, inp.features(), regs)
-    fut = horizon_rows(inp.daily_horizon(requests, horizon), regs)
-    fc = grouped.forecast(train.unionByName(fut), ["request_id"], spec)
+    origins = fit_origins(requests)
+    train = history_rows(origins, inp.features(), regs, keys=FIT_KEYS)
+    fut = horizon_rows(inp.daily_horizon(origins, horizon), regs, keys=FIT_KEYS)
+    fc = grouped.forecast(train.unionByName(fut), list(FIT_KEYS), spec)
     return finish(fc, requests, inp.daily(), clip)
 
 
 def baseline_forecasts(inp: Inputs, requests: DataFrame, horizon: int = 7) -> DataFrame:
     """Default-model forecasts without regressors, trained on in-bounds daily revenue."""
+    origins = fit_origins(requests)
     series = in_bounds(inp.daily(), 60.0, 2300.0)
-    train = history_rows(requests, series, [])
-    fut = horizon_rows(hz.future_days(requests, horizon), [])
-    fc = grouped.forecast(train.unionByName(fut), ["request_id"], presets.BASELINE)
+    train = history_rows(origins, series, [], keys=FIT_KEYS)
+    fut = horizon_rows(hz.future_days(origins, horizon), [], keys=FIT_KEYS)
+    fc = grouped.forecast(train.unionByName(fut), list(FIT_KEYS), presets.BASELINE)
     return finish(fc, requests, inp.daily(), None)
 
 
@@ -125,12 +143,13 @@ def hourly_forecasts(inp: Inputs, requests: DataFrame) -> DataFrame:
     """Hours 12-22 of the origin day from hourly history and the previous morning's run."""
     t = inp.t
     regs = presets.HOURLY.regressor_names
+    origins = fit_origins(requests)
     series = (hourly_feature_table(t.till_lines, t.shops, t.weather_obs)
               .where(F.hour("ds").between(12, 23) & (F.col("y") <= 500.0)))
-    before = F.col("ds") < F.col("origin").cast("timestamp_ntz")
-    train = history_rows(requests, series, regs, before=(F.col("_shop") == F.col("shop_id")) & before)
-    fut = horizon_rows(hz.hourly_frame(requests, t.shops, t.weather_forecasts), regs)
-    fc = grouped.forecast(train.unionByName(fut), ["request_id"], presets.HOURLY)
+    before = F.col("ds") < F.col("_origin").cast("timestamp_ntz")
+    train = history_rows(origins, series, regs, before=before, keys=FIT_KEYS)
+    fut = horizon_rows(hz.hourly_frame(origins, t.shops, t.weather_forecasts), regs, keys=FIT_KEYS)
+    fc = grouped.forecast(train.unionByName(fut), list(FIT_KEYS), presets.HOURLY)
     actual = hourly_revenue(t.till_lines).select("shop_id", "ds", "y")
     return finish(fc, requests, actual, 0.0, fill_actual=0.0)
 
