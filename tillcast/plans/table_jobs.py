@@ -211,3 +211,27 @@ def run_history_log(spark: SparkSession, source_dir: str) -> DataFrame:
     hist = stable_location(spark, "run_history", source_dir)
     train_and_log(spark, source_dir, hist)
     return spark.read.schema(RUN_SCHEMA).parquet(f"{hist}/runs")
+
+
+INGEST_TILL_LINES_SQL = """
+WITH v AS (
+  SELECT t.*, coalesce(try_strptime(sale_date, '%Y-%m-%d'), try_strptime(sale_date, '%d.%m.%Y'))::DATE AS d,
+         TRY_CAST(split_part(sale_time, ':', 1) AS INTEGER) AS h
+  FROM till_lines t WHERE shop_id IN (SELECT shop_id FROM shops))
+SELECT line_id, any_value(shop_id) AS shop_id, any_value(upper(trim(product_code))) AS product_code,
+       any_value(d) AS sale_day, any_value(h)::INTEGER AS sale_hour, any_value(item_price) AS price_cents,
+       any_value(payment) AS payment, any_value(file_year)::INTEGER AS file_year,
+       any_value(year(d) < file_year) AS late
+FROM v WHERE d IS NOT NULL AND h BETWEEN 0 AND 23 AND item_price IS NOT NULL
+GROUP BY line_id"""
+
+DAILY_REVENUE_UPSERT_SQL = """
+WITH l AS (
+  SELECT line_id, any_value(shop_id) AS shop_id,
+         any_value(coalesce(try_strptime(sale_date, '%Y-%m-%d'), try_strptime(sale_date, '%d.%m.%Y'))::DATE) AS ds,
+         any_value(coalesce(item_price, 0)) AS cents,
+         min(loaded_at) < TIMESTAMP '2022-01-01 00:00:00' AS in_base
+  FROM till_lines GROUP BY line_id)
+SELECT shop_id, ds, sum(cents)::DOUBLE / 100 AS y, count(*)::BIGINT AS n_lines,
+       bool_or(NOT in_base) AS changed
+FROM l WHERE ds IS NOT NULL GROUP BY shop_id, ds"""
