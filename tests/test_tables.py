@@ -1,9 +1,7 @@
 """Written tables: ingestion resumes without repeats, merges are idempotent, caches reuse."""
 
-import datetime as dt
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
