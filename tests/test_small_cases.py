@@ -235,3 +235,29 @@ def test_cleaning_helpers(spark):
     assert kept == [1, 2, 3, 4, 5]
     both = clean.union_batches([df.select("id", "a"), df.select("id", "b")], allow_missing=True)
     assert both.count() == 10 and set(both.columns) == {"id", "a", "b"}
+
+
+def test_smoothed_horizon_metrics_against_row_level_window(spark):
+    import numpy as np
+    rng = np.random.default_rng(0)
+    rows = []
+    for r in range(32):
+        for lead in range(1, 17):
+            y = float(rng.integers(50, 150))
+            yh = y + float(rng.normal(0, 10 + lead))
+            rows.append(Row(request_id=r, lead=lead, yhat_lower=yh - 15, yhat=yh, yhat_upper=yh + 15, y_true=y))
+    df = spark.createDataFrame(rows)
+    # 512 rows: a window of 0.125 holds exactly the rows of two whole leads.
+    got = {r.lead: r for r in ev.smoothed_horizon_metrics(df, rolling_window=0.125).collect()}
+    errs = sorted(((x.lead, abs(x.yhat - x.y_true)) for x in rows), key=lambda t: t[0])
+    w = int(0.125 * len(errs))
+    for lead in range(1, 17):
+        last = max(i for i, (ld, _) in enumerate(errs) if ld == lead)
+        if last + 1 < w:
+            assert lead not in got
+            continue
+        want = np.mean([e for _, e in errs[last + 1 - w:last + 1]])
+        assert got[lead].mae == pytest.approx(want, rel=1e-9)
+    pooled = ev.smoothed_horizon_metrics(df, rolling_window=1.0).collect()
+    assert len(pooled) == 1 and pooled[0].lead == 16
+    assert pooled[0].mae == pytest.approx(np.mean([e for _, e in errs]))

@@ -96,3 +96,69 @@ def report_rows(fc: DataFrame, floor: float = 200.0) -> DataFrame:
                     err.alias("error"), round_half_even(pct_of(err, "y_true"), 2).alias("error_pct"),
                     two_decimals("yhat").alias("yhat_text"),
                     two_decimals("y_true").alias("y_true_text"))
+
+
+def _trailing_mean(sums: "np.ndarray", counts: "np.ndarray", w: float) -> "np.ndarray":
+    """Mean over the last ``w`` rows ending at each lead, with leads in order.
+
+    Whole leads are taken from the current one backwards; the earliest lead
+    needed contributes only the share of its rows that fills ``w`` (at its
+    own mean).  Leads with fewer than ``w`` rows up to them give NaN.
+    """
+    import numpy as np
+    out = np.full(len(sums), np.nan)
+    for i in range(len(sums)):
+        need, total = w, 0.0
+        for j in range(i, -1, -1):
+            if counts[j] <= 0:
+                continue
+            take = min(counts[j], need)
+            total += sums[j] / counts[j] * take
+            need -= take
+            if need <= 1e-12:
+                out[i] = total / w
+                break
+    return out
+
+
+def smoothed_horizon_metrics(fc: DataFrame, keys: list[str] | None = None,
+                             rolling_window: float = 0.1) -> DataFrame:
+    """Per-lead MAE, RMSE, MAPE and coverage over a trailing window of all errors.
+
+    The window holds ``rolling_window`` of the scored rows of each key group,
+    ordered by lead; ``rolling_window = 1`` pools everything at the last lead
+    and ``0`` gives each lead on its own.  Spark sums errors per key and lead;
+    the window then runs over those per-lead sums (one row per lead), so only
+    the horizon's length reaches Python, never the errors themselves.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    keys = keys or []
+    s = _scored(fc)
+    per = s.groupBy(*keys, "lead").agg(
+        F.count("*").alias("n"), F.sum("_ae").alias("ae"), F.sum("_se").alias("se"),
+        F.count("_ape").alias("n_ape"), F.sum("_ape").alias("ape"), F.sum("_in").alias("inside"))
+    schema = T.StructType([*(per.schema[k] for k in keys), T.StructField("lead", T.IntegerType()),
+                           T.StructField("mae", T.DoubleType()), T.StructField("rmse", T.DoubleType()),
+                           T.StructField("mape", T.DoubleType()), T.StructField("coverage", T.DoubleType())])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("lead")
+        n = pdf["n"].to_numpy(float)
+        w = max(float(np.floor(rolling_window * n.sum())), 1.0)
+        out = pdf[[*keys, "lead"]].copy()
+        out["lead"] = out["lead"].astype("int32")
+        out["mae"] = _trailing_mean(pdf["ae"].to_numpy(float), n, w)
+        out["rmse"] = np.sqrt(_trailing_mean(pdf["se"].to_numpy(float), n, w))
+        na = pdf["n_ape"].to_numpy(float)
+        wa = max(float(np.floor(rolling_window * na.sum())), 1.0)
+        out["mape"] = _trailing_mean(pdf["ape"].fillna(0).to_numpy(float), na, wa)
+        out["coverage"] = _trailing_mean(pdf["inside"].to_numpy(float), n, w)
+        return out.dropna(subset=["mae"])[schema.names]
+
+    if keys:
+        return per.groupBy(*keys).applyInPandas(run, schema)
+    return per.withColumn("_all", F.lit(1)).groupBy("_all").applyInPandas(
+        lambda p: run(p.drop(columns="_all")), schema)
