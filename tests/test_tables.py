@@ -101,3 +101,11 @@ def test_serve_rerun_answers_each_request_once(spark, data_root, tmp_path):
     assert not set(rejected.request_id) & set(a.request_id)
     err = fitted.dropna(subset=["y_true"])
     assert ((err.error - (err.yhat - err.y_true)).abs() < 1e-9).all()
+
+
+def test_revenue_cube_gives_daily_and_hourly_revenue(spark, data_root):
+    from tillcast.operators import revenue as rev
+    t = Tables(spark, _src(data_root, "odd")).till_lines
+    cube = rev.revenue_cube(t)
+    assert_same(rev.daily_from_cube(cube), rev.daily_revenue(t).toPandas())
+    assert_same(rev.hourly_from_cube(cube), rev.hourly_revenue(t).toPandas())

@@ -56,7 +56,16 @@ def daily_feature_table(till_lines: DataFrame, shops: DataFrame, weather_obs: Da
     climate, regional unemployment and the lockdown flag come from their own
     tables.  One lazy plan: the revenue roll-up, then left joins on unique keys.
     """
-    y = in_bounds(daily_revenue(till_lines).select("shop_id", "ds", "y"), lo, hi)
+    return daily_features_from(daily_revenue(till_lines), shops, weather_obs, holiday_sheet,
+                               econ_readings, lockdowns, lo, hi)
+
+
+def daily_features_from(daily: DataFrame, shops: DataFrame, weather_obs: DataFrame,
+                        holiday_sheet: DataFrame, econ_readings: DataFrame,
+                        lockdowns: DataFrame, lo: float | None = 60.0,
+                        hi: float | None = 2300.0) -> DataFrame:
+    """The daily feature table from an already computed daily revenue table."""
+    y = in_bounds(daily.select("shop_id", "ds", "y"), lo, hi)
     stations = shops.select("shop_id", "station_id").dropDuplicates(["shop_id"])
     d = y.join(stations, "shop_id", "left").join(noon_weather(weather_obs),
                                                   ["station_id", "ds"], "left")
@@ -83,7 +92,12 @@ def hourly_feature_table(till_lines: DataFrame, shops: DataFrame,
 
     The offset of ``dt_iso`` is ignored; nulls and hours without a reading become 0.
     """
-    h = hourly_revenue(till_lines).select("shop_id", "ds", "y")
+    return hourly_features_from(hourly_revenue(till_lines), shops, weather_obs)
+
+
+def hourly_features_from(hourly: DataFrame, shops: DataFrame, weather_obs: DataFrame) -> DataFrame:
+    """The hourly feature table from an already computed hourly revenue table."""
+    h = hourly.select("shop_id", "ds", "y")
     stations = shops.select("shop_id", "station_id").dropDuplicates(["shop_id"])
     w = unique_readings(weather_obs, carry=("temp", *HOURLY_WEATHER[1:])).select(
         "station_id", F.col("wall_time").alias("ds"),

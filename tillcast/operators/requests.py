@@ -9,15 +9,17 @@ from tillcast.operators.lines import shop_days
 from tillcast.operators.revenue import in_bounds
 
 
-def origin_check(requests: DataFrame, shops: DataFrame, till_lines: DataFrame) -> DataFrame:
+def origin_check(requests: DataFrame, shops: DataFrame, till_lines: DataFrame,
+                 days: DataFrame | None = None) -> DataFrame:
     """One row per request: ``valid`` and a ``reason`` when it cannot be served.
 
     Valid means the shop exists and has at least one till line on the origin
-    day (any price).  The rule is the same for every granularity.
+    day (any price).  The rule is the same for every granularity.  ``days``
+    may give the shop-days with lines when they are already at hand.
     """
     known = shops.select("shop_id", F.lit(True).alias("_known")).dropDuplicates(["shop_id"])
-    open_days = shop_days(till_lines).select("shop_id", F.col("ds").alias("origin"),
-                                             F.lit(True).alias("_open"))
+    days = shop_days(till_lines) if days is None else days.select("shop_id", "ds").distinct()
+    open_days = days.select("shop_id", F.col("ds").alias("origin"), F.lit(True).alias("_open"))
     r = requests.join(known, "shop_id", "left").join(open_days, ["shop_id", "origin"], "left")
     valid = F.col("_known").isNotNull() & F.col("_open").isNotNull()
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_shop"))

@@ -65,3 +65,31 @@ def in_bounds(daily: DataFrame, lo: float | None, hi: float | None) -> DataFrame
     if hi is not None:
         cond = cond & (F.col("y") <= F.lit(hi))
     return daily.where(cond)
+
+
+def revenue_cube(till_lines: DataFrame) -> DataFrame:
+    """Whole cents and line counts per shop, day and sale hour, each line counted once.
+
+    ``hour`` is null for a line whose clock text has no valid hour; such lines
+    still count for their day.  Daily and hourly revenue both follow from
+    this cube by a small aggregate, so a job that needs both pays for the
+    line de-duplication once.
+    """
+    lines = unique_lines(typed_lines(till_lines).where(F.col("ds").isNotNull()),
+                         "shop_id", "ds", "hour", "cents")
+    return (lines.groupBy("shop_id", "ds", "hour")
+            .agg(F.sum("cents").cast("long").alias("cents"), F.count("*").alias("n_lines")))
+
+
+def daily_from_cube(cube: DataFrame) -> DataFrame:
+    """Daily revenue (``shop_id, ds, y, n_lines``) from the revenue cube."""
+    return (cube.groupBy("shop_id", "ds")
+            .agg(_euros(F.sum("cents")).alias("y"), F.sum("n_lines").cast("long").alias("n_lines")))
+
+
+def hourly_from_cube(cube: DataFrame) -> DataFrame:
+    """Hourly revenue (``shop_id, ds, y, n_lines``) from the revenue cube."""
+    slot = F.timestamp_add("HOUR", F.col("hour"), F.col("ds").cast("timestamp_ntz"))
+    return cube.where(F.col("hour").isNotNull()).select(
+        "shop_id", slot.alias("ds"), (F.col("cents").cast("double") / F.lit(100.0)).alias("y"),
+        F.col("n_lines").cast("long").alias("n_lines"))

@@ -18,9 +18,10 @@ from tillcast.models import grouped, presets
 from tillcast.models.trend import TrendSpec
 from tillcast.operators import evaluate as ev
 from tillcast.operators import horizon as hz
-from tillcast.operators.features import add_daily_covariates, daily_feature_table, hourly_feature_table
+from tillcast.operators.features import add_daily_covariates, daily_features_from, hourly_features_from
 from tillcast.operators.requests import origin_check
-from tillcast.operators.revenue import daily_revenue, hourly_revenue, in_bounds
+from tillcast.operators.revenue import (daily_from_cube, daily_revenue, hourly_from_cube,
+                                       hourly_revenue, in_bounds, revenue_cube)
 from tillcast.session import run_location, stable_location
 from tillcast.sources.files import write_table
 from tillcast.sources.tables import Tables
@@ -30,26 +31,35 @@ FORECAST_COLUMNS = ["request_id", "shop_id", "origin", "ds", "lead", "yhat_lower
 
 
 class Inputs:
-    """The raw tables of one source folder and the derived tables the forecasts share."""
+    """The raw tables of one source folder and the derived tables the forecasts share.
+
+    ``prepare`` writes the revenue cube (one pass over the till lines) and
+    the request checks once; every later use of daily or hourly revenue, the
+    feature tables and the checks reads those small tables instead of the
+    lines.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.t = Tables(spark, source_dir)
         self.spark = spark
         self._checked: DataFrame | None = None
+        self._cube: DataFrame | None = None
+
+    def prepare(self, where: str) -> "Inputs":
+        self._cube = write_table(revenue_cube(self.t.till_lines), f"{where}/revenue_cube")
+        self.keep_checks(where)
+        return self
 
     def checked(self) -> DataFrame:
-        """Every request with ``valid`` and ``reason``; written once per job when ``keep_checks`` ran."""
+        """Every request with ``valid`` and ``reason``."""
         if self._checked is not None:
             return self._checked
         t = self.t
-        return origin_check(t.forecast_requests, t.shops, t.till_lines)
+        days = None if self._cube is None else self._cube.select("shop_id", "ds")
+        return origin_check(t.forecast_requests, t.shops, t.till_lines, days=days)
 
     def keep_checks(self, where: str) -> DataFrame:
-        """Write the request checks under ``where`` and serve them from there from now on.
-
-        Validation scans all till lines; writing its request-sized result
-        once keeps every later use from scanning them again.
-        """
+        """Write the request checks under ``where`` and serve them from there from now on."""
         self._checked = write_table(self.checked(), f"{where}/checked")
         return self._checked
 
@@ -58,13 +68,24 @@ class Inputs:
         return c.select("request_id", "shop_id", "origin")
 
     def daily(self) -> DataFrame:
+        if self._cube is not None:
+            return daily_from_cube(self._cube).select("shop_id", "ds", "y")
         return daily_revenue(self.t.till_lines).select("shop_id", "ds", "y")
 
+    def hourly(self) -> DataFrame:
+        if self._cube is not None:
+            return hourly_from_cube(self._cube).select("shop_id", "ds", "y")
+        return hourly_revenue(self.t.till_lines).select("shop_id", "ds", "y")
+
     def features(self) -> DataFrame:
         t = self.t
-        return daily_feature_table(t.till_lines, t.shops, t.weather_obs, t.holiday_sheet,
+        return daily_features_from(self.daily(), t.shops, t.weather_obs, t.holiday_sheet,
                                    t.econ_readings, t.lockdowns)
 
+    def hourly_features(self) -> DataFrame:
+        t = self.t
+        return hourly_features_from(self.hourly(), t.shops, t.weather_obs)
+
     def daily_horizon(self, requests: DataFrame, horizon: int) -> DataFrame:
         """Horizon days with forecast weather (never observed) and calendar covariates."""
         t = self.t
@@ -144,18 +165,16 @@ def hourly_forecasts(inp: Inputs, requests: DataFrame) -> DataFrame:
     t = inp.t
     regs = presets.HOURLY.regressor_names
     origins = fit_origins(requests)
-    series = (hourly_feature_table(t.till_lines, t.shops, t.weather_obs)
-              .where(F.hour("ds").between(12, 23) & (F.col("y") <= 500.0)))
+    series = inp.hourly_features().where(F.hour("ds").between(12, 23) & (F.col("y") <= 500.0))
     before = F.col("ds") < F.col("_origin").cast("timestamp_ntz")
     train = history_rows(origins, series, regs, before=before, keys=FIT_KEYS)
     fut = horizon_rows(hz.hourly_frame(origins, t.shops, t.weather_forecasts), regs, keys=FIT_KEYS)
     fc = grouped.forecast(train.unionByName(fut), list(FIT_KEYS), presets.HOURLY)
-    actual = hourly_revenue(t.till_lines).select("shop_id", "ds", "y")
-    return finish(fc, requests, actual, 0.0, fill_actual=0.0)
+    return finish(fc, requests, inp.hourly(), 0.0, fill_actual=0.0)
 
 
 def _write_rejected(inp: Inputs, where: str, granularity: str | None) -> None:
-    c = inp.keep_checks(where).where(~F.col("valid"))
+    c = inp.prepare(where).checked().where(~F.col("valid"))
     if granularity:
         c = c.where(F.col("granularity") == granularity)
     c.write.mode("overwrite").parquet(f"{where}/rejected")
@@ -197,7 +216,7 @@ def serve_requests(spark: SparkSession, source_dir: str, where: str) -> DataFram
     the rest without answering anything twice.
     """
     inp = Inputs(spark, source_dir)
-    inp.keep_checks(f"{where}/run-{uuid.uuid4().hex[:8]}")
+    inp.prepare(f"{where}/run-{uuid.uuid4().hex[:8]}")
     inp.checked().where(~F.col("valid")).write.mode("overwrite").parquet(f"{where}/rejected")
     table = f"{where}/answers"
     valid = inp.checked().where("valid").select("request_id", "shop_id", "origin", "granularity")
