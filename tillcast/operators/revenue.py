@@ -23,15 +23,17 @@ def daily_revenue(till_lines: DataFrame, keys: tuple[str, ...] = ("shop_id",)) -
 
     A closed day has no row rather than a zero.
     """
-    lines = unique_lines(typed_lines(till_lines).where(F.col("ds").isNotNull()), *keys, "ds", "cents")
+    # Rows without a day are dropped after the copies are removed: filtering
+    # first would parse every date twice, once for the filter, once for the key.
+    lines = unique_lines(typed_lines(till_lines), *keys, "ds", "cents").where(F.col("ds").isNotNull())
     return (lines.groupBy(*keys, "ds")
             .agg(_euros(F.sum("cents")).alias("y"), F.count("*").alias("n_lines")))
 
 
 def hourly_revenue(till_lines: DataFrame, keys: tuple[str, ...] = ("shop_id",)) -> DataFrame:
     """One row per key and hour slot with lines; ``ds`` is the wall-clock hour."""
-    lines = unique_lines(typed_lines(till_lines).where(F.col("ds").isNotNull() & F.col("hour").isNotNull()),
-                         *keys, "ds", "hour", "cents")
+    lines = (unique_lines(typed_lines(till_lines), *keys, "ds", "hour", "cents")
+             .where(F.col("ds").isNotNull() & F.col("hour").isNotNull()))
     slot = F.timestamp_add("HOUR", F.col("hour"), F.col("ds").cast("timestamp_ntz"))
     return (lines.groupBy(*keys, slot.alias("ds"))
             .agg(_euros(F.sum("cents")).alias("y"), F.count("*").alias("n_lines")))
@@ -41,7 +43,7 @@ def product_daily_revenue(till_lines: DataFrame) -> DataFrame:
     """Daily revenue per shop and product; product codes compare trimmed and upper-cased."""
     lines = (typed_lines(till_lines)
              .withColumn("product", F.upper(F.trim("product_code"))))
-    lines = unique_lines(lines.where(F.col("ds").isNotNull()), "shop_id", "product", "ds", "cents")
+    lines = unique_lines(lines, "shop_id", "product", "ds", "cents").where(F.col("ds").isNotNull())
     return (lines.groupBy("shop_id", "product", "ds")
             .agg(_euros(F.sum("cents")).alias("y"), F.count("*").alias("n_lines")))
 
@@ -75,9 +77,8 @@ def revenue_cube(till_lines: DataFrame) -> DataFrame:
     this cube by a small aggregate, so a job that needs both pays for the
     line de-duplication once.
     """
-    lines = unique_lines(typed_lines(till_lines).where(F.col("ds").isNotNull()),
-                         "shop_id", "ds", "hour", "cents")
-    return (lines.groupBy("shop_id", "ds", "hour")
+    lines = unique_lines(typed_lines(till_lines), "shop_id", "ds", "hour", "cents")
+    return (lines.where(F.col("ds").isNotNull()).groupBy("shop_id", "ds", "hour")
             .agg(F.sum("cents").cast("long").alias("cents"), F.count("*").alias("n_lines")))
 
 
