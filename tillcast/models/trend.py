@@ -283,7 +283,7 @@ def _optimise(pb: _Problem, th: np.ndarray, max_iter: int = 80) -> tuple[np.ndar
         sigma = pb.best_sigma(pb.rss(th), pb.n)
         if eps > eps_min:
             eps = max(eps * 0.3, eps_min)
-        elif moved < 1e-9:
+        elif moved < 1e-6 or obj - c_obj <= 1e-7 * (1.0 + abs(obj)):
             break
     return th, sigma
 

@@ -33,8 +33,8 @@ FORECAST_COLUMNS = ["request_id", "shop_id", "origin", "ds", "lead", "yhat_lower
 class Inputs:
     """The raw tables of one source folder and the derived tables the forecasts share.
 
-    ``prepare`` writes the revenue cube (one pass over the till lines) and
-    the request checks once; every later use of daily or hourly revenue, the
+    ``prepare`` writes the revenue (one pass over the till lines) and the
+    request checks once; every later use of daily or hourly revenue, the
     feature tables and the checks reads those small tables instead of the
     lines.
     """
@@ -44,9 +44,19 @@ class Inputs:
         self.spark = spark
         self._checked: DataFrame | None = None
         self._cube: DataFrame | None = None
-
-    def prepare(self, where: str) -> "Inputs":
-        self._cube = write_table(revenue_cube(self.t.till_lines), f"{where}/revenue_cube")
+        self._daily: DataFrame | None = None
+
+    def prepare(self, where: str, hourly: bool = False) -> "Inputs":
+        """Write the revenue the job needs, then the request checks, once.
+
+        A daily-only job writes the daily revenue table; a job that also needs
+        hourly revenue writes the revenue cube, from which both follow.
+        """
+        if hourly:
+            self._cube = write_table(revenue_cube(self.t.till_lines), f"{where}/revenue_cube")
+            self._daily = daily_from_cube(self._cube)
+        else:
+            self._daily = write_table(daily_revenue(self.t.till_lines), f"{where}/daily_revenue")
         self.keep_checks(where)
         return self
 
@@ -55,7 +65,7 @@ class Inputs:
         if self._checked is not None:
             return self._checked
         t = self.t
-        days = None if self._cube is None else self._cube.select("shop_id", "ds")
+        days = None if self._daily is None else self._daily.select("shop_id", "ds")
         return origin_check(t.forecast_requests, t.shops, t.till_lines, days=days)
 
     def keep_checks(self, where: str) -> DataFrame:
@@ -68,8 +78,8 @@ class Inputs:
         return c.select("request_id", "shop_id", "origin")
 
     def daily(self) -> DataFrame:
-        if self._cube is not None:
-            return daily_from_cube(self._cube).select("shop_id", "ds", "y")
+        if self._daily is not None:
+            return self._daily.select("shop_id", "ds", "y")
         return daily_revenue(self.t.till_lines).select("shop_id", "ds", "y")
 
     def hourly(self) -> DataFrame:
@@ -174,7 +184,7 @@ def hourly_forecasts(inp: Inputs, requests: DataFrame) -> DataFrame:
 
 
 def _write_rejected(inp: Inputs, where: str, granularity: str | None) -> None:
-    c = inp.prepare(where).checked().where(~F.col("valid"))
+    c = inp.prepare(where, hourly=granularity == "hourly").checked().where(~F.col("valid"))
     if granularity:
         c = c.where(F.col("granularity") == granularity)
     c.write.mode("overwrite").parquet(f"{where}/rejected")
@@ -216,7 +226,7 @@ def serve_requests(spark: SparkSession, source_dir: str, where: str) -> DataFram
     the rest without answering anything twice.
     """
     inp = Inputs(spark, source_dir)
-    inp.prepare(f"{where}/run-{uuid.uuid4().hex[:8]}")
+    inp.prepare(f"{where}/run-{uuid.uuid4().hex[:8]}", hourly=True)
     inp.checked().where(~F.col("valid")).write.mode("overwrite").parquet(f"{where}/rejected")
     table = f"{where}/answers"
     valid = inp.checked().where("valid").select("request_id", "shop_id", "origin", "granularity")
