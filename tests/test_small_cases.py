@@ -261,3 +261,18 @@ def test_smoothed_horizon_metrics_against_row_level_window(spark):
     pooled = ev.smoothed_horizon_metrics(df, rolling_window=1.0).collect()
     assert len(pooled) == 1 and pooled[0].lead == 16
     assert pooled[0].mae == pytest.approx(np.mean([e for _, e in errs]))
+
+
+def test_generic_feature_helpers(spark):
+    df = spark.createDataFrame([
+        (1, dt.datetime(2022, 8, 1, 7), 1.0, 800), (1, dt.datetime(2022, 8, 1, 12), 2.0, 500),
+        (1, dt.datetime(2022, 8, 1, 13), None, None), (1, dt.datetime(2022, 8, 1, 22), 3.0, 800)],
+        "k long, ds timestamp_ntz, rain double, code long")
+    day = fx.filter_hours(df, 8, 22)
+    assert day.count() == 3
+    t = fx.daily_transform(day, "rain", ["k"], ("sum", "mean")).collect()
+    assert {r.rain_sum for r in t} == {5.0} and {r.rain_mean for r in t} == {5.0 / 3}
+    t2 = fx.daily_transform(day, "rain", ["k"], ("mean", "median"), zero_fill=False).collect()
+    assert {r.rain_mean for r in t2} == {2.5} and {r.rain_median for r in t2} == {2.5}
+    oh = fx.one_hot(df, "code", [500, 800]).collect()
+    assert [(r.code_500, r.code_800) for r in oh] == [(0, 1), (1, 0), (0, 0), (0, 1)]

@@ -190,3 +190,29 @@ def robust_scale(df: DataFrame, c: str, keys: list[str] | None = None) -> DataFr
     scaled = F.when(F.col(c).isNotNull() & (F.col("_q3") != F.col("_q1")),
                     (F.col(c) - F.col("_med")) / (F.col("_q3") - F.col("_q1")))
     return d.withColumn("scaled", scaled).drop("_med", "_q1", "_q3")
+
+
+def one_hot(df: DataFrame, col: str, categories: list, prefix: str | None = None) -> DataFrame:
+    """One 0/1 column per category of ``col``; none is dropped and a null gives all zeros."""
+    prefix = prefix if prefix is not None else f"{col}_"
+    return df.select("*", *[F.col(col).eqNullSafe(F.lit(v)).cast("int").alias(f"{prefix}{v}")
+                            for v in categories])
+
+
+def filter_hours(df: DataFrame, first: int, last: int, col: str = "ds") -> DataFrame:
+    """Keep rows whose wall-clock hour lies in ``first``..``last`` (inclusive)."""
+    return df.where(F.hour(col).between(first, last))
+
+
+def daily_transform(df: DataFrame, value: str, keys: list[str], stats: tuple[str, ...] = ("sum",),
+                    ts: str = "ds", zero_fill: bool = True) -> DataFrame:
+    """Put the day's sum, mean or median of ``value`` on every row of that day.
+
+    With ``zero_fill`` missing values count as 0 first; otherwise they are
+    skipped.  The window is partitioned by key and day, so a partition is
+    one day of one series.
+    """
+    w = Window.partitionBy(*keys, F.to_date(ts))
+    v = F.coalesce(F.col(value), F.lit(0.0)) if zero_fill else F.col(value)
+    funcs = {"sum": F.sum, "mean": F.avg, "median": F.median}
+    return df.withColumns({f"{value}_{s}": funcs[s](v).over(w) for s in stats})
