@@ -25,6 +25,15 @@ def naive_daily16(spark: SparkSession, source_dir: str) -> DataFrame:
     return seasonal_naive(r, daily_revenue(t.till_lines), horizon=16)
 
 
+def seasonal_naive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasonal-naive forecasts of every daily16 request: revenue whole weeks earlier."""
+    return naive_daily16(spark, source_dir)
+
+
+SEASONAL_NAIVE_FORECAST_SQL = f"""WITH {LINES_CTE}, {NAIVE_CTE}
+SELECT request_id, shop_id, origin, ds, lead, yhat_lower, yhat, yhat_upper, y_true FROM naive"""
+
+
 def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """MAE, RMSE, MAPE and coverage of each forecast over its days with actuals."""
     return ev.accuracy(naive_daily16(spark, source_dir), ["request_id"]).select(

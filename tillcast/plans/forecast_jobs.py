@@ -259,4 +259,4 @@ def serve_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 def serve_forecast_requests_resumable(spark: SparkSession, source_dir: str) -> DataFrame:
     """The router writing to a stable location per source folder, resuming earlier runs."""
     return serve_requests(spark, source_dir,
-                          stable_location(spark, "serve_forecast_requests", source_dir))
+                          stable_location(spark, "serve_forecast_requests-v1", source_dir))
