@@ -1,4 +1,4 @@
-"""Shared SQL fragments (DuckDB dialect) for the reference statements of the jobs."""
+"""Shared SQL fragments (DuckDB dialect) for the SQL statements of the jobs."""
 
 # Till lines counted once, with the sale day read in either date form.
 LINES_CTE = """
