@@ -178,8 +178,9 @@ def test_constant_column_has_null_correlation(spark):
     assert r.n == 3 and r.corr is None
 
 
-# The only forecast rows published with the model's documentation, rounded to
-# four places: ds, lower, yhat, upper, actual.
+# Seven forecast rows with actuals, rounded to four places (ds, lower, yhat,
+# upper, actual); their MAE, RMSE, MAPE, coverage and running MAE were worked
+# out by hand.
 SAMPLE = [("2022-08-01", 384.6392, 713.3383, 1076.6603, 451.3),
           ("2022-08-02", 355.8891, 712.8617, 1040.2156, 742.6),
           ("2022-08-03", 366.0699, 715.1817, 1061.4113, 1031.1),
@@ -195,14 +196,14 @@ def _sample(spark):
     return spark.createDataFrame(rows)
 
 
-def test_accuracy_of_published_sample(spark):
+def test_accuracy_of_hand_checked_sample(spark):
     r = ev.accuracy(_sample(spark), ["request_id"]).collect()[0]
     assert r.n == 7 and r.mae == pytest.approx(254.618, abs=1e-3)
     assert r.rmse == pytest.approx(280.958, abs=1e-3) and r.mape == pytest.approx(0.33858, abs=1e-5)
     assert r.coverage == pytest.approx(6 / 7)
 
 
-def test_running_errors_of_published_sample(spark):
+def test_running_errors_of_hand_checked_sample(spark):
     r = sorted(ev.running_errors(_sample(spark)).collect(), key=lambda x: x.lead)
     assert [round(x.running_mae, 3) for x in r[:3]] == [262.038, 145.888, 202.565]
 
