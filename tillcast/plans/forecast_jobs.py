@@ -1,8 +1,10 @@
 """Forecast jobs: the 16-day, 7-day and hourly forecasts and the request router.
 
-Each valid request is one group: its training rows (the shop's history
-before the origin) and its horizon rows travel together to one fit.  Only
-weather forecast vintages issued before the origin feed the horizon.  Results
+Each distinct shop and origin among the valid requests is one group: its
+training rows (the shop's history before the origin) and its horizon rows
+travel together to one fit, and every request for that shop and origin is
+joined back to the result.  Only weather forecast vintages issued before the
+origin feed the horizon.  Results
 are written to tables under the shared folder, which also cuts the lineage
 of the expensive fitting stage.
 """
