@@ -24,7 +24,7 @@ from tillcast.operators.features import add_daily_covariates, daily_features_fro
 from tillcast.operators.requests import origin_check
 from tillcast.operators.revenue import (daily_from_cube, daily_revenue, hourly_from_cube,
                                        hourly_revenue, in_bounds, revenue_cube)
-from tillcast.session import run_location, stable_location
+from tillcast.session import code_version, run_location, stable_location
 from tillcast.sources.files import write_table
 from tillcast.sources.tables import Tables
 
@@ -254,11 +254,21 @@ def serve_requests(spark: SparkSession, source_dir: str, where: str) -> DataFram
 
 
 def serve_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Entry point: validate, route and answer all forecast requests into one table."""
+    """Entry point: validate, route and answer all forecast requests into one table.
+
+    The result table lives at a location fixed by the source folder and the
+    code version, so a rerun (after a stop, or with more requests) answers
+    only what is still open.
+    """
+    return serve_requests(spark, source_dir, stable_location(
+        spark, "serve_forecast_requests", source_dir, code_version()))
+
+
+def serve_forecast_requests_fresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The router answering every request again into a new result table."""
     return serve_requests(spark, source_dir, run_location(spark, "serve_forecast_requests"))
 
 
 def serve_forecast_requests_resumable(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The router writing to a stable location per source folder, resuming earlier runs."""
-    return serve_requests(spark, source_dir,
-                          stable_location(spark, "serve_forecast_requests-v1", source_dir))
+    """The router resuming the result table of this source folder and code version."""
+    return serve_forecast_requests(spark, source_dir)

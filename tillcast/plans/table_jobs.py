@@ -15,7 +15,7 @@ from tillcast.models.trend import Regressor, TrendSpec
 from tillcast.operators.lines import clean_line_table, typed_lines, unique_lines, validate_lines
 from tillcast.operators.revenue import daily_revenue
 from tillcast.plans.forecast_jobs import Inputs
-from tillcast.session import run_location, stable_location
+from tillcast.session import code_version, run_location, stable_location
 from tillcast.sources.cache import cached_result, exists
 from tillcast.sources.models import save_models
 from tillcast.sources.tables import Tables
@@ -72,8 +72,8 @@ def cached_daily_revenue_at(spark: SparkSession, source_dir: str, where: str) ->
 
 def cached_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue served from a saved result for this source folder when present."""
-    return cached_daily_revenue_at(spark, source_dir,
-                                   stable_location(spark, "cached_daily_revenue-v1", source_dir))
+    return cached_daily_revenue_at(spark, source_dir, stable_location(
+        spark, "cached_daily_revenue", source_dir, code_version()))
 
 
 def _cents_by_day(lines: DataFrame) -> DataFrame:
@@ -201,14 +201,14 @@ def train_and_log(spark: SparkSession, source_dir: str, history: str, run_id: st
 
 def train_and_log_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """One training run: per-shop models, held-out MAE, saved models and a logged run."""
-    hist = stable_location(spark, "run_history", source_dir)
+    hist = stable_location(spark, "run_history", source_dir, code_version())
     return train_and_log(spark, source_dir, hist).select("run_id", "shop_id", "n_train", "n_test",
                                                          "mae", "status")
 
 
 def run_history_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log a new training run and return the whole run history of this source folder."""
-    hist = stable_location(spark, "run_history", source_dir)
+    hist = stable_location(spark, "run_history", source_dir, code_version())
     train_and_log(spark, source_dir, hist)
     return spark.read.schema(RUN_SCHEMA).parquet(f"{hist}/runs")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import os
 import tempfile
 import uuid
 
@@ -66,3 +68,22 @@ def stable_location(spark: SparkSession, purpose: str, *parts: str) -> str:
     """
     digest = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/tillcast/{purpose}/{digest}"
+
+
+@functools.lru_cache(maxsize=1)
+def code_version() -> str:
+    """A digest of this library's source files.
+
+    Stable locations include it, so results saved by one version of the
+    code are never served as results of another.
+    """
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1()
+    for base, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                path = os.path.join(base, f)
+                h.update(os.path.relpath(path, root).encode())
+                with open(path, "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
