@@ -193,7 +193,12 @@ def _write_rejected(inp: Inputs, where: str, granularity: str | None) -> None:
 
 
 def forecast_daily_16d(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flagship: each daily16 request's next 16 days, with weather known at the origin."""
+    """Flagship: each daily16 request's next 16 days, with weather known at the origin.
+
+    Every request gets the model fitted on its shop's history before its
+    origin; requests for the same shop and origin share that one fit.
+    Rejected requests are listed next to the written forecasts.
+    """
     inp = Inputs(spark, source_dir)
     where = run_location(spark, "forecast_daily_16d")
     _write_rejected(inp, where, "daily16")
