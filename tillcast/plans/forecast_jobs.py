@@ -277,3 +277,19 @@ def serve_forecast_requests_fresh(spark: SparkSession, source_dir: str) -> DataF
 def serve_forecast_requests_resumable(spark: SparkSession, source_dir: str) -> DataFrame:
     """The router resuming the result table of this source folder and code version."""
     return serve_forecast_requests(spark, source_dir)
+
+
+def forecast_interval_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of actual days inside the 80% interval of the 16-day forecast, per shop and lead.
+
+    Also the number of scored days and the mean interval width, so a too
+    narrow or too wide interval shows per lead.
+    """
+    where = run_location(spark, "forecast_interval_coverage")
+    inp = Inputs(spark, source_dir).prepare(where)
+    fc = write_table(daily16_forecasts(inp, inp.valid("daily16")), f"{where}/forecasts")
+    scored = fc.where(F.col("y_true").isNotNull() & F.col("yhat").isNotNull())
+    inside = ((F.col("yhat_lower") <= F.col("y_true")) & (F.col("y_true") <= F.col("yhat_upper")))
+    return scored.groupBy("shop_id", "lead").agg(
+        F.count("*").alias("n"), F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.col("yhat_upper") - F.col("yhat_lower")).alias("mean_width"))
