@@ -108,8 +108,15 @@ def _ds(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def spread(df: DataFrame, keys: list[str], per_core: int = 3) -> DataFrame:
-    """Hash partition by ``keys`` into a fixed number of partitions for CPU-heavy groups."""
-    n = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
+    """Hash partition by ``keys`` into a fixed number of partitions for CPU-heavy groups.
+
+    At least ``per_core`` partitions per core, and no fewer than the
+    session's shuffle partitions, which a large cluster sets to match its
+    data.  An explicit count keeps adaptive execution from merging them.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = max(spark.sparkContext.defaultParallelism * per_core, shuffle, 1)
     return df.repartition(n, *keys)
 
 
