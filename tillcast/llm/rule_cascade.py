@@ -1,7 +1,7 @@
 """Quality rules run as a short-circuit cascade.
 
 Rules differ in cost and in how much they reject.  Each rule is timed on a
-small sample, and the rules then run in the order of rejections per second:
+sample of SAMPLE_ROWS documents, and the rules then run in the order of rejections per second:
 a document that one rule rejects is never shown to the later ones.  The order
 changes only the time taken, not which documents stay, because a document
 stays only if no rule rejects it.
@@ -16,12 +16,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.llm.text_arrays import TextSlice, slices, text_of_word, windows
 
 REPEAT_WINDOW = 5
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 _UPPER = np.zeros(256, bool)
@@ -144,31 +143,16 @@ RULES = (
 )
 
 
-def rule_costs(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Seconds, texts and rejections of each rule, run alone on ``sample_rows`` documents."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            took, failed = np.zeros(len(rules)), np.zeros(len(rules), np.int64)
-            for _, part in slices(batch.column("text")):
-                for i, rule in enumerate(rules):
-                    alone = TextSlice(part.data, part.offsets)
-                    began = time.perf_counter()
-                    failed[i] += rule.rejects(alone).sum()
-                    took[i] += time.perf_counter() - began
-            yield pa.RecordBatch.from_pydict({"rule": [r.name for r in rules], "seconds": took,
-                                              "texts": np.full(len(rules), len(batch)), "rejected": failed})
-
-    sample = documents.select("text").limit(sample_rows)
-    return (sample.mapInArrow(measure, "rule string, seconds double, texts long, rejected long")
-            .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("texts").alias("texts"),
-                                 F.sum("rejected").alias("rejected")))
-
-
-def cascade_order(costs: DataFrame, rules: Sequence[Rule] = RULES) -> tuple[Rule, ...]:
-    """The rules by rejections per second, highest first; rules that were never measured keep their order, last."""
-    rate = {r["rule"]: r["rejected"] / max(r["seconds"], 1e-9) for r in costs.collect()}  # one row per rule
-    return tuple(sorted(rules, key=lambda r: -rate.get(r.name, -1.0)))
+def cascade_order(sample: pa.Array, rules: Sequence[Rule] = RULES) -> tuple[Rule, ...]:
+    """The rules in the order of rejections per second on a sample of texts, each rule timed alone."""
+    took, failed = dict.fromkeys(rules, 1e-9), dict.fromkeys(rules, 0)
+    for _, part in slices(sample):
+        for rule in rules:
+            alone = TextSlice(part.data, part.offsets)
+            began = time.perf_counter()
+            failed[rule] += int(rule.rejects(alone).sum())
+            took[rule] += time.perf_counter() - began
+    return tuple(sorted(rules, key=lambda r: -failed[r] / took[r]))
 
 
 def run_cascade(texts: pa.Array, rules: Sequence[Rule], alive: np.ndarray) -> np.ndarray:
@@ -191,7 +175,8 @@ def filter_by_rules(documents: DataFrame, rules: Sequence[Rule] = RULES) -> Data
     cascade.  Null and empty texts have zero words and fail.  Returns doc_id,
     the figures, ``base_failed`` and ``kept``; other columns are ignored.
     """
-    ordered = cascade_order(rule_costs(documents, rules), rules)
+    sample = documents.select("text").limit(SAMPLE_ROWS).toArrow().column("text").combine_chunks()
+    ordered = cascade_order(sample, rules)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
