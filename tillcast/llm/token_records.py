@@ -26,14 +26,13 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.array_store import open_store
 from tillcast.llm.word_ids import WordIds
 from tillcast.session import run_location
 
@@ -69,13 +68,6 @@ def unframe(data: memoryview, at: int) -> tuple[int, np.ndarray, int]:
     return doc_id, np.frombuffer(payload[12:], f"<u{width}").astype(np.uint32), end + 4
 
 
-def open_store(location: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and path of a folder or file given as a path or a URI."""
-    if urlparse(location).scheme in ("", "file"):
-        return pafs.LocalFileSystem(), urlparse(location).path
-    return pafs.FileSystem.from_uri(location)
-
-
 def write_records(documents: DataFrame, folder: str, encoder: Callable[[], WordIds], end_id: int) -> DataFrame:
     """Encode all texts and write them to record files in ``folder``, in ascending order of doc_id.
 
