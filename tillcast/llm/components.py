@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.session import run_location
@@ -46,6 +46,33 @@ def components(links: DataFrame) -> DataFrame:
         edges.select("b", "b").distinct())
 
 
+def meetings(keys: DataFrame) -> DataFrame:
+    """Groups of ids that have a key in common: ``meeting`` (the group) and ``id``.
+
+    ``keys`` has an id and its array of keys.  Keys that bring the same ids
+    together make one group, known by its size and the sum of its ids' hashes.
+    """
+    same_key = Window.partitionBy("key")
+    return (keys.select("id", F.explode("keys").alias("key"))
+            .withColumn("n", F.count("*").over(same_key))
+            .withColumn("members", F.sum(F.shiftright(F.xxhash64("id"), 24)).over(same_key))
+            .where("n > 1").select(F.xxhash64("n", "members").alias("meeting"), "id").distinct())
+
+
+def chunk_pairs(members: DataFrame, chunk: int) -> DataFrame:
+    """Cut groups into blocks of bounded size so that any two members share exactly one block.
+
+    ``members`` has a ``cluster`` and its number of members ``n`` next to each
+    id.  A group of up to ``chunk`` members is one block; members of a larger
+    one are dealt to chunks, and every pair of chunks is a block.  Adds
+    ``block``, the member's chunk ``own`` and the block's chunk ``other``.
+    """
+    chunks = F.ceil(F.col("n") / chunk).cast("int")
+    return (members.withColumn("own", F.pmod(F.xxhash64("id"), chunks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+            .withColumn("block", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))))
+
+
 def local_components(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """Component number of each of ``n`` items: the lowest number in it.
 

@@ -22,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.components import components, local_components
+from tillcast.llm.components import chunk_pairs, components, local_components, meetings
 from tillcast.llm.grouped_batches import groups
 from tillcast.llm.text_arrays import TextSlice, mix, slices, text_of_word, windows
 from tillcast.session import run_location
@@ -212,9 +212,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, part in slices(batch.column("text")):
             hashes, counts = shingles(part)
             each = np.split(hashes, np.cumsum(counts)[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(part)), batch.column("cluster").slice(at, len(part)),
-                                              pa.array([s.tobytes() for s in each], pa.binary())],
-                                             names=["id", "cluster", "shingles"])
+            kept = [batch.column(c).slice(at, len(part)) for c in ("id", "cluster", "n")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array([s.tobytes() for s in each], pa.binary())],
+                                             names=["id", "cluster", "n", "shingles"])
 
 
 def similar_documents(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
@@ -239,25 +239,17 @@ def similar_documents(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
     copies = written(sketches.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("id")), "copies")
     distinct = sketches.join(copies.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
 
-    # Keys that bring the same documents together are one: a group is known by its size and the sum of its ids' hashes.
-    same_key = Window.partitionBy("key")
-    met = (distinct.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-           .withColumn("n", F.count("*").over(same_key))
-           .withColumn("meeting", F.sum(F.shiftright(F.xxhash64("id"), 24)).over(same_key))
-           .where("n > 1").select(F.xxhash64("n", "meeting").alias("meeting"), "id").distinct())
-    pairs = (met.join(distinct.select(F.col("doc_id").alias("id"), "n_shingles", "point"), "id")
+    points = distinct.select(F.col("doc_id").alias("id"), "n_shingles", "point")
+    pairs = (meetings(distinct.select(F.col("doc_id").alias("id"), "keys")).join(points, "id")
              .repartition("meeting").sortWithinPartitions("meeting", "id").mapInArrow(_candidates, "a long, b long"))
     near = components(pairs)
     clusters = written(near.join(near.groupBy("component").agg(F.count("*").alias("n")), "component")
-                       .select("id", F.col("component").alias("cluster"), F.ceil(F.col("n") / chunk).alias("chunks")), "clusters")
-
-    sets = (documents.select(F.col("doc_id").alias("id"), "text").join(clusters, "id").select("id", "cluster", "text")
-            .mapInArrow(_sets, "id long, cluster long, shingles binary").join(clusters.select("id", "chunks"), "id"))
-    own = F.pmod(F.xxhash64("id"), F.col("chunks"))
-    blocks = (sets.withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .select("id", "shingles", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
-    links = blocks.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_verify, "a long, b long")
+                       .select("id", F.col("component").alias("cluster"), "n"), "clusters")
+
+    sets = (documents.select(F.col("doc_id").alias("id"), "text").join(clusters, "id").select("id", "cluster", "n", "text")
+            .mapInArrow(_sets, "id long, cluster long, n long, shingles binary"))
+    links = (chunk_pairs(sets, chunk).select("block", "id", "shingles")
+             .repartition("block").sortWithinPartitions("block", "id").mapInArrow(_verify, "a long, b long"))
     found = components(links)
     return (sketches.select("doc_id", *digest).join(copies, digest, "left")
             .join(found, "id", "left")
