@@ -97,8 +97,8 @@ def meeting_keys(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
 
 
 def group_counts(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """The point of each set: shingles in each of a power of two of groups, about four in each."""
-    width = 1 << np.clip(np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64) - 2, 4, 16)
+    """The point of each set: shingles in each of a power of two of groups, one to two in each on average."""
+    width = 1 << np.clip(np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64), 4, 16)
     place = np.cumsum(width) - width
     owner = text_of_word(counts)
     group = (mix(hashes, 99) >> np.uint64(48)).astype(np.int64) * width[owner] >> 16
@@ -212,9 +212,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, part in slices(batch.column("text")):
             hashes, counts = shingles(part)
             each = np.split(hashes, np.cumsum(counts)[:-1])
-            kept = [batch.column(c).slice(at, len(part)) for c in ("id", "cluster", "n")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array([s.tobytes() for s in each], pa.binary())],
-                                             names=["id", "cluster", "n", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(part)),
+                                              pa.array([s.tobytes() for s in each], pa.binary())], names=["id", "shingles"])
 
 
 def similar_documents(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
@@ -246,9 +245,11 @@ def similar_documents(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
     clusters = written(near.join(near.groupBy("component").agg(F.count("*").alias("n")), "component")
                        .select("id", F.col("component").alias("cluster"), "n"), "clusters")
 
-    sets = (documents.select(F.col("doc_id").alias("id"), "text").join(clusters, "id").select("id", "cluster", "n", "text")
-            .mapInArrow(_sets, "id long, cluster long, n long, shingles binary"))
-    links = (chunk_pairs(sets, chunk).select("block", "id", "shingles")
+    # Few texts are in a cluster.  They are picked by a table of bare ids, which is most often small enough to broadcast.
+    picked = written(clusters.select("id"), "picked")
+    sets = (documents.select(F.col("doc_id").alias("id"), "text").join(picked, "id", "left_semi")
+            .mapInArrow(_sets, "id long, shingles binary"))
+    links = (chunk_pairs(sets.join(clusters, "id"), chunk).select("block", "id", "shingles")
              .repartition("block").sortWithinPartitions("block", "id").mapInArrow(_verify, "a long, b long"))
     found = components(links)
     return (sketches.select("doc_id", *digest).join(copies, digest, "left")
