@@ -30,7 +30,8 @@ from tillcast.llm.word_ids import WordIds, gather
 
 NEVER = 1 << 40
 WORDS_AT_ONCE = 4096
-KEPT_PIECES = 600_000
+KEPT_PIECES = 250_000
+KEPT_PAIRS = 300_000
 
 
 def _split_pattern(spec: dict | None) -> regex.Pattern | None:
@@ -184,7 +185,7 @@ class TrieEncoder:
         if len(pieces) + len(new) > KEPT_PIECES:  # forget and start again, to bound memory
             pieces.clear()
             new = sorted({p for parts in split for p in parts if p.__class__ is str})
-        if len(self.follows) > 2_000_000:
+        if len(self.follows) > KEPT_PAIRS:
             self.follows.clear()
         pieces.update(zip(new, self.encode_sorted(new)))
         flat: list[int] = []

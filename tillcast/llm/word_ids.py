@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from tillcast.llm.text_arrays import slices
 
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
