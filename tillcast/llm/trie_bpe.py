@@ -34,13 +34,13 @@ KEPT_PIECES = 250_000
 KEPT_PAIRS = 300_000
 
 
-def _split_pattern(spec: dict | None) -> regex.Pattern | None:
-    """The pattern of splitting rules that keep its matches and spell them in bytes; None for any other rules."""
+def _split_pattern(spec: dict | None) -> regex.Pattern:
+    """The pattern of splitting rules that keep its matches, drop white space and spell the rest in bytes."""
     match (spec or {}).get("pretokenizers"):
         case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
               {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]:
             return regex.compile(pattern)
-    return None
+    raise ValueError("only tokenizers that drop white space give a word the same ids wherever it stands")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -56,8 +56,8 @@ BYTE_LETTERS = _byte_letters()
 class TrieEncoder:
     """Encodes words with the vocabulary and merges of a ``tokenizers`` BPE file.
 
-    The file's own normalizer and splitting rules are used as they are; they
-    must split at white space and must not depend on what stands beyond it.
+    The file's own normalizer and split pattern are used as they are.  Files
+    whose tokens hold white space are refused with a ValueError.
     """
 
     def __init__(self, path: str):
@@ -164,17 +164,10 @@ class TrieEncoder:
             some = plain[at:at + WORDS_AT_ONCE]
             joined = " ".join([words[i] for i in some])
             clean = self.normalizer.normalize_str(joined) if self.normalizer else joined
-            if self.pattern:
-                find = self.pattern.findall
-                for i, word in zip(some, clean.split(" "), strict=True):
-                    out[i] = find(word) if word.isascii() else [
-                        p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in find(word)]
-                continue
-            gaps = np.flatnonzero(np.frombuffer(clean.encode("utf-32-le"), np.uint32) == 32)
-            split = self.splitter.pre_tokenize_str(clean)
-            owner = np.searchsorted(gaps, [span[0] for _, span in split]).tolist()
-            for k, (piece, _) in zip(owner, split):
-                out[some[k]].append(piece)
+            find = self.pattern.findall
+            for i, word in zip(some, clean.split(" "), strict=True):
+                out[i] = find(word) if word.isascii() else [
+                    p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in find(word)]
         return out
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
