@@ -109,3 +109,15 @@ def test_revenue_cube_gives_daily_and_hourly_revenue(spark, data_root):
     cube = rev.revenue_cube(t)
     assert_same(rev.daily_from_cube(cube), rev.daily_revenue(t).toPandas())
     assert_same(rev.hourly_from_cube(cube), rev.hourly_revenue(t).toPandas())
+
+
+def test_repeated_ingestion_adds_nothing(spark, data_root, tmp_path):
+    where = str(tmp_path / "ingest")
+    counts = set()
+    for turn in range(3):
+        n = tbj.ingest_lines(spark, f"{data_root}/sf0.001", where).count()
+        counts.add((n, spark.read.parquet(f"{where}/quarantine").count()))
+        if turn == 1:  # as after a write that was stopped before it was marked complete
+            os.remove(f"{where}/lines/_SUCCESS")
+            os.remove(f"{where}/quarantine/_SUCCESS")
+    assert len(counts) == 1

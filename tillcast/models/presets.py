@@ -15,7 +15,7 @@ HOURLY_REGRESSORS = ("temp", "humidity", "wind_speed", "rain_1h", "clouds_all")
 # The 16-day forecast: saturating growth capped at 1.2 x the largest training
 # revenue, multiplicative yearly (order 12) and weekly seasonality, priors 0.1.
 DAILY16 = TrendSpec(growth="logistic", changepoint_prior=0.1, seasonality_prior=0.1,
-                    seasonality_mode="multiplicative", yearly=12, cap_factor=1.2,
+                    seasonality_mode="multiplicative", yearly=12, weekly=3, cap_factor=1.2,
                     regressors=tuple(Regressor(r, 10.0) for r in DAILY_REGRESSORS))
 
 # The 7-day baseline: library defaults, no regressors.
@@ -28,7 +28,8 @@ TUNED_REGRESSORS = (
     Regressor("holiday", 0.1, "additive"), Regressor("rain", 0.5, "multiplicative"),
     Regressor("inflation_rate", 0.1, "multiplicative"))
 DAILY_TUNED = TrendSpec(changepoint_prior=0.1, seasonality_prior=0.1,
-                        seasonality_mode="multiplicative", yearly=12, regressors=TUNED_REGRESSORS)
+                        seasonality_mode="multiplicative", yearly=12, weekly=3,
+                       regressors=TUNED_REGRESSORS)
 
 # The hourly forecast: linear trend, priors 0.5 / 0.1, five weather regressors.
 HOURLY = TrendSpec(changepoint_prior=0.5, seasonality_prior=0.1,
@@ -38,4 +39,4 @@ HOURLY = TrendSpec(changepoint_prior=0.5, seasonality_prior=0.1,
 MULTIPLICATIVE = TrendSpec(changepoint_prior=0.1, seasonality_prior=0.1,
                            seasonality_mode="multiplicative", yearly=12, weekly=3)
 LOGISTIC = TrendSpec(growth="logistic", changepoint_prior=0.1, seasonality_prior=0.1,
-                     seasonality_mode="multiplicative", yearly=12, cap_factor=1.2)
+                     seasonality_mode="multiplicative", yearly=12, weekly=3, cap_factor=1.2)

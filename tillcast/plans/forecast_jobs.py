@@ -274,11 +274,6 @@ def serve_forecast_requests_fresh(spark: SparkSession, source_dir: str) -> DataF
     return serve_requests(spark, source_dir, run_location(spark, "serve_forecast_requests"))
 
 
-def serve_forecast_requests_resumable(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The router resuming the result table of this source folder and code version."""
-    return serve_forecast_requests(spark, source_dir)
-
-
 def forecast_interval_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of actual days inside the 80% interval of the 16-day forecast, per shop and lead.
 

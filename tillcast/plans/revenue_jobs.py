@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import covariates as cov
 from tillcast.operators import revenue as rev
+from tillcast.operators.lines import shop_days
 from tillcast.operators.profile import first_n
 from tillcast.operators.requests import capacity_ceiling, origin_check
 from tillcast.plans.sql_common import LINES_CTE
@@ -109,9 +110,8 @@ GROUP BY 1, 2, 3"""
 def lockdown_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lockdown flags of every shop-day with sales, overall and by severity."""
     t = Tables(spark, source_dir)
-    days = rev.daily_revenue(t.till_lines).select("shop_id", "ds")
     geo = t.shops.select("shop_id", "region_code")
-    d = cov.lockdown_flags(days.join(geo, "shop_id", "left"), t.lockdowns)
+    d = cov.lockdown_flags(shop_days(t.till_lines).join(geo, "shop_id", "left"), t.lockdowns)
     return d.select("shop_id", "ds", "lockdown", "hard", "partial")
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,21 +48,26 @@ def ingest_lines(spark: SparkSession, source_dir: str, where: str,
     checked = validate_lines(raw, t.shops)
     table, quarantine = f"{where}/lines", f"{where}/quarantine"
     fresh = clean_line_table(checked)
-    if exists(spark, table):
+    if exists(spark, table, complete=False):
         have = spark.read.schema(LINE_TABLE_SCHEMA).parquet(table).select("sale_day", "line_id")
         fresh = fresh.join(have, ["sale_day", "line_id"], "left_anti")
     bad = checked.where(F.col("reason").isNotNull()).drop("ds", "hour", "cents").dropDuplicates()
-    if exists(spark, quarantine):
-        bad = bad.join(spark.read.schema(bad.schema).parquet(quarantine), bad.columns, "left_anti")
+    if exists(spark, quarantine, complete=False):
+        held = spark.read.schema(bad.schema).parquet(quarantine).select([F.col(c).alias(f"held_{c}") for c in bad.columns])
+        same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in bad.columns]
+        bad = bad.join(held, functools.reduce(operator.and_, same), "left_anti")
     bad.write.mode("append").parquet(quarantine)
-    (fresh.repartition("sale_day").write.mode("append").partitionBy("sale_day")
+    (fresh.repartitionByRange("sale_day", "line_id").write.mode("append").partitionBy("sale_day")
      .option("maxRecordsPerFile", max_records_per_file).parquet(table))
     return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table).select(*LINE_COLUMNS)
 
 
 def ingest_till_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean, typed till lines without repeats; invalid rows are quarantined with a reason."""
-    return ingest_lines(spark, source_dir, run_location(spark, "ingest_till_lines"))
+    """Clean, typed till lines without repeats; invalid rows are quarantined with a reason.
+
+    The table stays where it is, so a later call adds only lines that are new.
+    """
+    return ingest_lines(spark, source_dir, stable_location(spark, "ingest_till_lines", source_dir, code_version()))
 
 
 def cached_daily_revenue_at(spark: SparkSession, source_dir: str, where: str) -> DataFrame:

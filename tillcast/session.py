@@ -35,13 +35,17 @@ def get_session(app: str = "tillcast", master: str | None = None,
     return spark
 
 
+#: Folders made here for local sessions without the setting, by application.
+_own_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir``.  Only a local session without the
     setting gets a fresh folder of its own; a cluster session must name one.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or _own_dirs.get(spark.sparkContext.applicationId)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
@@ -49,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="tillcast-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        _own_dirs[spark.sparkContext.applicationId] = base
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
