@@ -1,7 +1,7 @@
 """Quality rules run as a short-circuit cascade.
 
 Rules differ in cost and in how much they reject.  Each rule is timed on a
-sample of SAMPLE_ROWS documents, and the rules then run in the order of rejections per second:
+few hundred documents, and the rules then run in the order of rejections per second:
 a document that one rule rejects is never shown to the later ones.  The order
 changes only the time taken, not which documents stay, because a document
 stays only if no rule rejects it.
@@ -175,7 +175,8 @@ def filter_by_rules(documents: DataFrame, rules: Sequence[Rule] = RULES) -> Data
     cascade.  Null and empty texts have zero words and fail.  Returns doc_id,
     the figures, ``base_failed`` and ``kept``; other columns are ignored.
     """
-    sample = documents.select("text").limit(SAMPLE_ROWS).toArrow().column("text").combine_chunks()
+    # take() reads partitions only until it has enough rows.
+    sample = pa.array([row["text"] for row in documents.select("text").take(SAMPLE_ROWS)], pa.string())
     ordered = cascade_order(sample, rules)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
