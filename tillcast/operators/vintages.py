@@ -87,3 +87,28 @@ def daily_vintages(weather_forecasts: DataFrame, run_time: str = "00:00:00",
         int_mean("wind_deg").alias("wind_deg"),
         round_half_even(exact_sum(expected_rain()), 2).alias("rain"),
         F.count("*").alias("n_slices")))
+
+
+def forecast_errors(weather_forecasts: DataFrame, weather_obs: DataFrame) -> DataFrame:
+    """Error of forecast weather per station, day ahead and measure.
+
+    A forecast slice meets the observation of its station and instant.  Exact
+    copies count once; differing rows for one slice or one instant are
+    averaged, nulls skipped.  ``lead_day`` 1 is the first 24 hours after issue.
+    """
+    measures = ("temp", "humidity", "wind_speed", "clouds", "rain")
+    ahead = F.col("slice_dt_unixtime") - F.col("forecast_dt_unixtime")
+    f = (weather_forecasts.where(ahead >= 0).dropDuplicates()
+         .groupBy("station_id", F.col("slice_dt_unixtime").alias("dt"),
+                  (F.floor(ahead / 86400) + 1).cast("int").alias("lead_day"), "forecast_dt_unixtime")
+         .agg(*[F.avg(v).alias(f"f_{m}") for m, v in zip(
+             measures, ("temperature", "humidity", "wind_speed", "clouds", expected_rain()))]))
+    o = weather_obs.dropDuplicates().groupBy("station_id", "dt").agg(*[
+        F.avg(v).alias(f"o_{m}") for m, v in zip(
+            measures, ("temp", "humidity", "wind_speed", "clouds_all", F.coalesce("rain_1h", F.lit(0.0))))])
+    miss = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), (F.col(f"f_{m}") - F.col(f"o_{m}")).alias("miss"))
+                              for m in measures]))
+    return (f.join(o, ["station_id", "dt"]).select("station_id", "lead_day", miss)
+            .groupBy("station_id", "lead_day", "measure")
+            .agg(F.count("miss").alias("n"), F.avg("miss").alias("bias"), F.avg(F.abs("miss")).alias("mae"),
+                 F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("rmse")))

@@ -169,3 +169,30 @@ r AS (SELECT r.request_id, r.shop_id, s.station_id, h.lead::INTEGER AS lead,
 SELECT r.request_id, r.shop_id, r.ds, r.lead, p.temperature AS temp, p.humidity, p.wind_speed,
        p.clouds AS clouds_all, p.rain * p.probability AS rain_1h, p.station_id IS NOT NULL AS vintage_found
 FROM r LEFT JOIN p ON p.station_id = r.station_id AND p.run_wall = r.run_wall AND p.ds = r.ds"""
+
+
+def weather_forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far forecast weather misses the observed weather, per station, day ahead and measure."""
+    t = Tables(spark, source_dir)
+    return vt.forecast_errors(t.weather_forecasts, t.weather_obs)
+
+
+WEATHER_FORECAST_ERROR_SQL = """
+WITH f AS (
+  SELECT station_id, slice_dt_unixtime AS dt, (slice_dt_unixtime - forecast_dt_unixtime) // 86400 + 1 AS lead_day,
+         avg(temperature) AS temp, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed,
+         avg(clouds) AS clouds, avg(rain * probability) AS rain
+  FROM (SELECT DISTINCT * FROM weather_forecasts) WHERE slice_dt_unixtime >= forecast_dt_unixtime
+  GROUP BY station_id, forecast_dt_unixtime, slice_dt_unixtime),
+o AS (
+  SELECT station_id, dt, avg(temp) AS temp, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed,
+         avg(clouds_all) AS clouds, avg(coalesce(rain_1h, 0)) AS rain
+  FROM (SELECT DISTINCT * FROM weather_obs) GROUP BY station_id, dt),
+e AS (
+  SELECT f.station_id, f.lead_day, unnest(['temp', 'humidity', 'wind_speed', 'clouds', 'rain']) AS measure,
+         unnest([f.temp - o.temp, f.humidity - o.humidity, f.wind_speed - o.wind_speed,
+                 f.clouds - o.clouds, f.rain - o.rain]) AS miss
+  FROM f JOIN o USING (station_id, dt))
+SELECT station_id, lead_day::INTEGER AS lead_day, measure, count(miss) AS n, avg(miss) AS bias,
+       avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
+FROM e GROUP BY ALL"""

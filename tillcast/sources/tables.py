@@ -37,6 +37,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "forecast_requests": _schema(("request_id", _L), ("shop_id", _L),
                                  ("origin", T.DateType()), ("granularity", _S),
                                  ("requested_at", T.TimestampNTZType())),
+    "day_closings": _schema(("shop_id", _L), ("business_day", T.DateType()), ("total_cents", _L),
+                            ("printed_at", T.TimestampNTZType())),
+    "export_lines": _schema(("row_id", _L), ("file_id", _L), ("shop_id", _L), ("file_year", _I),
+                            ("line_text", _S)),
     "holiday_sheet": _schema(("line_no", _L), ("line_text", _S)),
     "econ_readings": _schema(("indicator", _S), ("region_code", _S), ("reported_on", _S),
                              ("value_text", _S), ("published_at", T.TimestampNTZType())),
