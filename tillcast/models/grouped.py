@@ -50,12 +50,18 @@ def term_label(name: str, mode: str, period: float, center: float) -> str:
 
 
 def model_record(m: tr.Model) -> dict:
-    """A fitted model as one row of the model table."""
+    """A fitted model as one row of the model table; a group without a fit has no parameters.
+
+    A saturating trend is stored as ``cap / (1 + exp(-k (t - m)))``, so ``m``
+    is the time at which the first segment reaches half the cap.
+    """
+    if m.status != "ok":
+        return dict.fromkeys(MODEL_COLUMNS) | {"status": m.status, "n_train": int(m.n_train), "growth": m.growth}
     cp_dates = [np.datetime64(int(np.floor(d)), "D").astype(object) for d in m.cp_days]
     return {
         "status": m.status, "n_train": int(m.n_train), "growth": m.growth,
         "t_start": m.t_start, "t_scale": m.t_scale, "y_scale": m.y_scale, "floor": m.floor,
-        "cap": m.cap, "k": m.k, "m": m.m, "sigma": m.sigma,
+        "cap": m.cap, "k": m.k, "m": -m.m / m.k if m.growth == "logistic" else m.m, "sigma": m.sigma,
         "cp_t": [float(x) for x in m.cp_t], "changepoints": cp_dates,
         "delta": [float(x) for x in m.delta], "beta": [float(x) for x in m.beta],
         "terms": [term_label(n, md, p, c) for n, md, p, c in
@@ -84,7 +90,7 @@ def model_from_record(r) -> tr.Model:
     return tr.Model(
         status=g("status"), n_train=int(g("n_train")), growth=g("growth"), t_start=g("t_start"),
         t_scale=g("t_scale"), y_scale=g("y_scale"), floor=g("floor"), cap=g("cap"), k=g("k"),
-        m=g("m"), sigma=g("sigma"), cp_t=np.asarray(_seq(g("cp_t")), float),
+        m=-g("k") * g("m") if g("growth") == "logistic" else g("m"), sigma=g("sigma"), cp_t=np.asarray(_seq(g("cp_t")), float),
         delta=np.asarray(_seq(g("delta")), float), beta=np.asarray(_seq(g("beta")), float),
         terms=names, term_group=_seq(g("term_group")), term_mode=_seq(g("term_mode")),
         term_period=[float(x) for x in _seq(g("term_period"))],
@@ -143,7 +149,7 @@ def fit_table(df: DataFrame, keys: list[str], spec: tr.TrendSpec,
 
 
 def forecast(df: DataFrame, keys: list[str], spec: tr.TrendSpec, cap_col: str | None = None,
-             intervals: bool = True, seed_cols: list[str] | None = None) -> DataFrame:
+             intervals: bool = True, seed_cols: list[str] | None = None, trend: bool = False) -> DataFrame:
     """Fit each group on its past rows and forecast its future rows.
 
     ``df`` holds, per group, training rows (``_future`` false, ``y`` set) and
@@ -151,12 +157,14 @@ def forecast(df: DataFrame, keys: list[str], spec: tr.TrendSpec, cap_col: str |
     regressor missing on a horizon row takes its training centre, so it adds
     nothing.  A group that cannot be fitted (fewer than two training rows)
     keeps its horizon rows with null forecasts.  Intervals are drawn
-    from a generator seeded by the group key, so reruns agree.
+    from a generator seeded by the group key, so reruns agree.  ``trend``
+    adds a column with the trend alone.
     """
     out_fields = _key_fields(df, keys) + [
         df.schema["ds"], T.StructField("lead", T.IntegerType()),
         T.StructField("yhat_lower", T.DoubleType()), T.StructField("yhat", T.DoubleType()),
         T.StructField("yhat_upper", T.DoubleType())]
+    out_fields += [T.StructField("trend", T.DoubleType())] if trend else []
     schema = T.StructType(out_fields)
     cols = [*keys, "ds", "y", "_future", "lead", *spec.regressor_names] + ([cap_col] if cap_col else [])
     seed_cols = seed_cols or keys
@@ -175,10 +183,11 @@ def forecast(df: DataFrame, keys: list[str], spec: tr.TrendSpec, cap_col: str |
         out = fut[[*keys, "ds", "lead"]].copy()
         out["lead"] = out["lead"].astype("int32")
         if m.status != "ok":
-            out["yhat_lower"] = out["yhat"] = out["yhat_upper"] = np.nan
+            out["yhat_lower"] = out["yhat"] = out["yhat_upper"] = out["trend"] = np.nan
             return out[schema.names]
         regs = _regs(fut, spec)
-        yhat = tr.predict(m, _ds(fut), regs)
+        parts = tr.components(m, _ds(fut), regs)
+        yhat, out["trend"] = parts["yhat"], parts["trend"]
         if intervals:
             rng = tr.seed_of(*[pdf[c].iloc[0] for c in seed_cols])
             lo, hi = tr.intervals(m, _ds(fut), regs, rng, spec.interval_width, spec.samples)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tillcast.models.trend import Regressor, TrendSpec
 
 # Daily weather and calendar regressors of the 16-day forecast.
@@ -34,6 +36,9 @@ DAILY_TUNED = TrendSpec(changepoint_prior=0.1, seasonality_prior=0.1,
 # The hourly forecast: linear trend, priors 0.5 / 0.1, five weather regressors.
 HOURLY = TrendSpec(changepoint_prior=0.5, seasonality_prior=0.1,
                    regressors=tuple(Regressor(r, 10.0) for r in HOURLY_REGRESSORS))
+# The same with a trend that saturates between 0 and 500, against negative forecasts.
+HOURLY_SATURATING = replace(HOURLY, growth="logistic")
+HOURLY_CAP = 500.0
 
 # Seasonality-only models fitted per shop.
 MULTIPLICATIVE = TrendSpec(changepoint_prior=0.1, seasonality_prior=0.1,

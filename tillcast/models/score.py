@@ -33,9 +33,10 @@ def with_yhat(joined: DataFrame, regressors: list[str], ds: str = "ds") -> DataF
     t = (d - F.col("t_start")) / F.col("t_scale")
     hinge = F.aggregate(F.zip_with("cp_t", "delta", lambda c, dl: dl * F.greatest(t - c, F.lit(0.0))),
                         F.lit(0.0), lambda a, x: a + x)
-    z = F.col("k") * t + F.col("m") + hinge
+    saturating = F.col("growth") == "logistic"
+    z = F.col("k") * t + F.when(saturating, -F.col("k") * F.col("m")).otherwise(F.col("m")) + hinge
     cap_s = (F.col("cap") - F.col("floor")) / F.col("y_scale")
-    g = F.when(F.col("growth") == "logistic", cap_s / (F.lit(1.0) + F.exp(-z))).otherwise(z)
+    g = F.when(saturating, cap_s / (F.lit(1.0) + F.exp(-z))).otherwise(z)
     regs = F.array(*[F.col(r).cast("double") for r in regressors]) if regressors else F.array().cast(
         "array<double>")
     n_season = F.size(F.filter("term_period", lambda p: p > 0))

@@ -362,7 +362,8 @@ def fit(ds, y, regs: np.ndarray | None, spec: TrendSpec, cap: float | None = Non
         th0[1] = ys[0] - th0[0] * t[0]
     th, sigma = _optimise(pb, th0)
     k, m, delta, beta = pb.split(th)
-    model.k, model.m, model.sigma = float(k), float(m), float(sigma)
+    # A saturating trend is stored by its offset -m / k, which a slope of exactly 0 doesn't have.
+    model.k, model.m, model.sigma = float(k) or 1e-12, float(m), float(sigma)
     model.delta, model.beta = np.asarray(delta, float), np.asarray(beta, float)
     return model
 

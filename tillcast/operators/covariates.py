@@ -110,6 +110,25 @@ def asof_indicator(days: DataFrame, econ_readings: DataFrame, indicator: str,
     return out if had_indicator else out.drop("indicator")
 
 
+def known_indicator(days: DataFrame, econ_readings: DataFrame, indicator: str, known_by: str) -> DataFrame:
+    """Attach the national ``indicator`` as it was known at the start of each row's ``known_by`` day.
+
+    That is the reading with the latest date on or before ``ds`` among those
+    published by then, in its latest revision at that time.  All readings of
+    one indicator (a few per month) travel as one array.
+    """
+    r = econ_readings.where((F.col("indicator") == indicator) & F.col("region_code").isNull()).select(
+        day_first_date("reported_on").alias("reported"), "published_at", decimal_comma("value_text").alias("value"))
+    # A global aggregate: exactly one row.
+    readings = r.where(F.col("reported").isNotNull()).agg(
+        F.collect_set(F.struct("reported", "published_at", "value")).alias("_readings"))
+    moments = days.select("ds", known_by).distinct().join(F.broadcast(readings))
+    known = F.filter("_readings", lambda x: (x["reported"] <= F.col("ds"))
+                     & (x["published_at"] < F.col(known_by).cast("timestamp_ntz")))
+    moments = moments.select("ds", known_by, F.array_max(known)["value"].alias(indicator))
+    return days.join(moments, ["ds", known_by], "left")
+
+
 def period_day_flags(lockdowns: DataFrame) -> DataFrame:
     """Lockdown periods expanded to days: ``(region_code, ds, hard, partial)``.
 

@@ -20,11 +20,14 @@ from tillcast.models import grouped, presets
 from tillcast.models.trend import TrendSpec
 from tillcast.operators import evaluate as ev
 from tillcast.operators import horizon as hz
-from tillcast.operators.features import add_daily_covariates, daily_features_from, hourly_features_from
+from tillcast.operators.covariates import holiday_calendar, known_indicator
+from tillcast.operators.features import (add_daily_covariates, daily_features_from, hourly_features_from,
+                                         noon_weather)
 from tillcast.operators.requests import origin_check
 from tillcast.operators.revenue import (daily_from_cube, daily_revenue, hourly_from_cube,
                                        hourly_revenue, in_bounds, revenue_cube)
 from tillcast.session import code_version, run_location, stable_location
+from tillcast.sources.cache import complete_parts
 from tillcast.sources.files import write_table
 from tillcast.sources.tables import Tables
 
@@ -148,7 +151,7 @@ def finish(fc: DataFrame, requests: DataFrame, actuals: DataFrame, clip: float |
         f = f.withColumn("y_true", F.coalesce("y_true", F.lit(fill_actual)))
     if clip is not None:
         f = ev.clip_forecast(f, clip)
-    return ev.error_columns(f).select(*FORECAST_COLUMNS)
+    return ev.error_columns(f).select(*FORECAST_COLUMNS, *[c for c in fc.columns if c == "trend"])
 
 
 def daily16_forecasts(inp: Inputs, requests: DataFrame, spec: TrendSpec = presets.DAILY16,
@@ -172,16 +175,23 @@ def baseline_forecasts(inp: Inputs, requests: DataFrame, horizon: int = 7) -> Da
     return finish(fc, requests, inp.daily(), None)
 
 
-def hourly_forecasts(inp: Inputs, requests: DataFrame) -> DataFrame:
-    """Hours 12-22 of the origin day from hourly history and the previous morning's run."""
+def hourly_forecasts(inp: Inputs, requests: DataFrame, spec: TrendSpec = presets.HOURLY,
+                     cap: float | None = None) -> DataFrame:
+    """Hours 12-22 of the origin day from hourly history and the previous morning's run.
+
+    A saturating ``spec`` grows towards ``cap``; its trend is a column of the result.
+    """
     t = inp.t
-    regs = presets.HOURLY.regressor_names
+    regs = spec.regressor_names
     origins = fit_origins(requests)
     series = inp.hourly_features().where(F.hour("ds").between(12, 23) & (F.col("y") <= 500.0))
     before = F.col("ds") < F.col("_origin").cast("timestamp_ntz")
     train = history_rows(origins, series, regs, before=before, keys=FIT_KEYS)
     fut = horizon_rows(hz.hourly_frame(origins, t.shops, t.weather_forecasts), regs, keys=FIT_KEYS)
-    fc = grouped.forecast(train.unionByName(fut), list(FIT_KEYS), presets.HOURLY)
+    rows = train.unionByName(fut)
+    if cap is not None:
+        rows = rows.withColumn("cap", F.lit(cap))
+    fc = grouped.forecast(rows, list(FIT_KEYS), spec, cap_col=None if cap is None else "cap", trend=cap is not None)
     return finish(fc, requests, inp.hourly(), 0.0, fill_actual=0.0)
 
 
@@ -221,6 +231,65 @@ def forecast_hourly_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(hourly_forecasts(inp, inp.valid("hourly")), f"{where}/forecasts")
 
 
+def forecast_hourly_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each hourly request's hours 12-22 of the origin day, with growth that saturates between 0 and 500."""
+    inp = Inputs(spark, source_dir)
+    where = run_location(spark, "forecast_hourly_logistic")
+    _write_rejected(inp, where, "hourly")
+    fc = hourly_forecasts(inp, inp.valid("hourly"), presets.HOURLY_SATURATING, presets.HOURLY_CAP)
+    return write_table(fc.select("request_id", "shop_id", "ds", "lead", "trend", "yhat_lower", "yhat", "yhat_upper",
+                                 "y_true", "error"), f"{where}/forecasts")
+
+
+def closing_revenue(day_closings: DataFrame) -> DataFrame:
+    """Revenue per shop and day by the day's last closing that has a total; ties go to the larger total."""
+    last = F.max_by("total_cents", F.struct("printed_at", "total_cents"))
+    return (day_closings.where(F.col("total_cents").isNotNull()).groupBy("shop_id", F.col("business_day").alias("ds"))
+            .agg((last / 100.0).alias("y")))
+
+
+def future_forecasts(closings: DataFrame, t: Tables, horizon: int = 16, lo: float = 60.0, hi: float = 2300.0,
+                     clip: float = 200.0) -> DataFrame:
+    """Forecast the days after each shop's last closing, from what was known on the morning after it.
+
+    ``closings`` has ``shop_id``, ``ds`` and ``y``.  No actual revenue is needed
+    on the days ahead.  A shop with fewer than two days within ``lo``..``hi``
+    keeps its rows, without a forecast.
+    """
+    spec, keys = presets.DAILY16, list(FIT_KEYS)
+    shops = t.shops.select("shop_id", "station_id", "region_code").dropDuplicates(["shop_id"])
+    counts = closings.groupBy("shop_id").agg(
+        F.date_add(F.max("ds"), 1).alias("origin"), F.count_if(F.col("y").between(lo, hi)).alias("n_train"))
+    origins = counts.join(shops.select("shop_id"), "shop_id")
+    days = in_bounds(closings, lo, hi).join(origins.select(*keys), "shop_id").join(shops, "shop_id")
+    days = days.join(noon_weather(t.weather_obs), ["station_id", "ds"], "left").withColumn("_future", F.lit(False))
+    ahead = hz.daily_frame(origins.select(*keys), t.shops, t.weather_forecasts, horizon)
+    ahead = ahead.join(shops.select("shop_id", "region_code"), "shop_id").withColumn("_future", F.lit(True))
+    rows = days.unionByName(ahead, allowMissingColumns=True)
+    rows = rows.join(holiday_calendar(t.holiday_sheet), ["region_code", "ds"], "left")
+    rows = rows.withColumn("holiday", F.coalesce("holiday", F.lit(0)))
+    rows = known_indicator(rows, t.econ_readings, "inflation_rate", "origin")
+    # A gap counts as 0 in the history; ahead it stays null and takes the training mean.
+    regs = [F.when(F.col("_future"), F.col(c)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast("double").alias(c)
+            for c in spec.regressor_names]
+    fc = grouped.forecast(rows.select(*keys, "ds", "y", "_future", "lead", *regs), keys, spec)
+    found = ahead.select("shop_id", "ds", F.col("vintage_found").alias("weather_found"))
+    out = ev.clip_forecast(fc.join(found, ["shop_id", "ds"]).join(counts.drop("origin"), "shop_id"), clip)
+    return out.select("shop_id", "origin", "ds", "lead", "n_train", "weather_found", "yhat_lower", "yhat", "yhat_upper")
+
+
+def forecast_next_16d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The real future: each shop's revenue for the 16 days after its last closing.
+
+    Shops with too few training days are listed next to the written forecasts.
+    """
+    t, where = Tables(spark, source_dir), run_location(spark, "forecast_next_16d")
+    closings = write_table(closing_revenue(t.day_closings), f"{where}/closings")
+    out = write_table(future_forecasts(closings, t), f"{where}/forecasts")
+    out.where(F.col("n_train") < 2).select("shop_id", "n_train").distinct().write.parquet(f"{where}/too_few_days")
+    return out
+
+
 SERVE_COLUMNS = ["request_id", "granularity", "ds", "lead", "yhat_lower", "yhat", "yhat_upper",
                  "y_true", "error"]
 
@@ -230,19 +299,16 @@ def serve_requests(spark: SparkSession, source_dir: str, where: str) -> DataFram
 
     Rejected requests are listed with their reason.  Requests already in the
     result table at ``where`` are skipped, so a rerun after a stop finishes
-    the rest without answering anything twice.
+    the rest without answering anything twice.  Each run writes a part of the
+    table, which counts only once it is complete.
     """
-    inp = Inputs(spark, source_dir)
-    inp.prepare(f"{where}/run-{uuid.uuid4().hex[:8]}", hourly=True)
+    inp, run = Inputs(spark, source_dir), uuid.uuid4().hex
+    inp.prepare(f"{where}/run-{run}", hourly=True)
     inp.checked().where(~F.col("valid")).write.mode("overwrite").parquet(f"{where}/rejected")
-    table = f"{where}/answers"
     valid = inp.checked().where("valid").select("request_id", "shop_id", "origin", "granularity")
-    try:
-        done = spark.read.parquet(table).select("request_id").distinct()
-        valid = valid.join(done, "request_id", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    done = complete_parts(spark, f"{where}/answers")
+    if done:
+        valid = valid.join(spark.read.parquet(*done).select("request_id").distinct(), "request_id", "left_anti")
     parts = [
         (daily16_forecasts(inp, valid.where(F.col("granularity") == "daily16")), "daily16"),
         (baseline_forecasts(inp, valid.where(F.col("granularity") == "daily7")), "daily7"),
@@ -254,8 +320,8 @@ def serve_requests(spark: SparkSession, source_dir: str, where: str) -> DataFram
                        F.col("ds").cast("timestamp_ntz").alias("ds"), "lead", "yhat_lower", "yhat",
                        "yhat_upper", "y_true", "error")
         out = df if out is None else out.unionByName(df)
-    out.write.mode("append").parquet(table)
-    return spark.read.parquet(table).select(*SERVE_COLUMNS)
+    out.write.parquet(f"{where}/answers/{run}")
+    return spark.read.parquet(*done, f"{where}/answers/{run}").select(*SERVE_COLUMNS)
 
 
 def serve_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tillcast.models import grouped, presets
 from tillcast.models.score import score
 from tillcast.models.trend import Regressor, TrendSpec
+from tillcast.operators.exports import export_line_table, validate_exports
 from tillcast.operators.lines import clean_line_table, typed_lines, unique_lines, validate_lines
 from tillcast.operators.revenue import daily_revenue
 from tillcast.plans.forecast_jobs import Inputs
@@ -46,12 +47,21 @@ def ingest_lines(spark: SparkSession, source_dir: str, where: str,
     if file_years:
         raw = raw.where(F.col("file_year").isin(file_years))
     checked = validate_lines(raw, t.shops)
-    table, quarantine = f"{where}/lines", f"{where}/quarantine"
-    fresh = clean_line_table(checked)
-    if exists(spark, table, complete=False):
-        have = spark.read.schema(LINE_TABLE_SCHEMA).parquet(table).select("sale_day", "line_id")
-        fresh = fresh.join(have, ["sale_day", "line_id"], "left_anti")
     bad = checked.where(F.col("reason").isNotNull()).drop("ds", "hour", "cents").dropDuplicates()
+    return add_lines(clean_line_table(checked), bad, where, ["sale_day", "line_id"], max_records_per_file)
+
+
+def add_lines(fresh: DataFrame, bad: DataFrame, where: str, keys: list[str],
+              max_records_per_file: int = 5_000_000) -> DataFrame:
+    """Add the lines and quarantined rows that the tables at ``where`` don't hold yet.
+
+    Lines are the same if they agree in ``keys``, quarantined rows if they
+    agree in every column, nulls included.
+    """
+    spark, table, quarantine = fresh.sparkSession, f"{where}/lines", f"{where}/quarantine"
+    if exists(spark, table, complete=False):
+        have = spark.read.schema(LINE_TABLE_SCHEMA).parquet(table).select(*keys)
+        fresh = fresh.join(have, keys, "left_anti")
     if exists(spark, quarantine, complete=False):
         held = spark.read.schema(bad.schema).parquet(quarantine).select([F.col(c).alias(f"held_{c}") for c in bad.columns])
         same = [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in bad.columns]
@@ -62,6 +72,29 @@ def ingest_lines(spark: SparkSession, source_dir: str, where: str,
     return spark.read.schema(LINE_TABLE_SCHEMA).parquet(table).select(*LINE_COLUMNS)
 
 
+def ingest_exports(lines: DataFrame, shops: DataFrame, where: str) -> DataFrame:
+    """Load lines of delimited exports into the clean line table at ``where``.
+
+    ``lines`` comes from a table of raw lines or from ``read_export_folder``.
+    Invalid lines go to the quarantine with a reason; equal ones of a file
+    appear there once.  Exports may correct a line's day, so a line is known
+    by ``line_id`` alone, and a rerun repeats none.
+    """
+    checked = validate_exports(lines, shops)
+    bad = checked.where(F.col("reason").isNotNull()).select("file_id", "shop_id", "file_year", "line_text", "reason")
+    return add_lines(export_line_table(checked), bad.distinct(), where, ["line_id"])
+
+
+def ingest_delimited_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly ``;``-separated till exports in the clean line table; invalid lines are quarantined.
+
+    The table stays where it is, so a later call adds only lines that are new.
+    """
+    t = Tables(spark, source_dir)
+    return ingest_exports(t.export_lines, t.shops, stable_location(
+        spark, "ingest_delimited_exports", source_dir, code_version()))
+
+
 def ingest_till_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean, typed till lines without repeats; invalid rows are quarantined with a reason.
 
@@ -187,7 +220,10 @@ def train_and_log(spark: SparkSession, source_dir: str, history: str, run_id: st
     model_path = f"{history}/models/run_id={run_id}"
     models = save_models(grouped.fit_table(train, ["shop_id"], TRAIN_SPEC), model_path)
     scored = score(models, test.select("shop_id", "ds", "y", *regs), ["shop_id"], regs)
-    mae = scored.groupBy("shop_id").agg(F.avg(F.abs(F.col("yhat") - F.col("y"))).alias("_mae"))
+    # A single training day has no trend: it is its own forecast.
+    only = train.groupBy("shop_id").agg(F.avg("y").alias("_only"))
+    yhat = F.coalesce("yhat", "_only")
+    mae = scored.join(only, "shop_id").groupBy("shop_id").agg(F.avg(F.abs(yhat - F.col("y"))).alias("_mae"))
     counts = (f.groupBy("shop_id").agg(
         F.count_if(F.col("ds") < F.lit(split)).alias("n_train"),
         F.count_if((F.col("ds") >= F.lit(split)) & (F.col("ds") <= F.lit(end))).alias("n_test")))
