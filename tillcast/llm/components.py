@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.session import run_location
@@ -47,7 +47,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def meetings(keys: DataFrame) -> DataFrame:
-    """Groups of ids that have a key in common: ``meeting`` (the group) and ``id``.
+    """Groups of ids that have a key in common: ``cluster`` (the group), its size ``n`` and ``id``.
 
     ``keys`` has an id and its array of keys.  Keys that bring the same ids
     together make one group, known by its size and the sum of its ids' hashes.
@@ -56,7 +56,7 @@ def meetings(keys: DataFrame) -> DataFrame:
     return (keys.select("id", F.explode("keys").alias("key"))
             .withColumn("n", F.count("*").over(same_key))
             .withColumn("members", F.sum(F.shiftright(F.xxhash64("id"), 24)).over(same_key))
-            .where("n > 1").select(F.xxhash64("n", "members").alias("meeting"), "id").distinct())
+            .where("n > 1").select(F.xxhash64("n", "members").alias("cluster"), "n", "id").distinct())
 
 
 def chunk_pairs(members: DataFrame, chunk: int) -> DataFrame:
@@ -73,6 +73,51 @@ def chunk_pairs(members: DataFrame, chunk: int) -> DataFrame:
             .withColumn("block", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))))
 
 
+def group_components(members: DataFrame, values: DataFrame, compare: Callable, chunk: int) -> DataFrame:
+    """Components of the links that ``compare`` finds within groups; a task holds about two chunks of a group at most.
+
+    ``members`` has a ``cluster`` and its number of members ``n`` next to each
+    id, and ``values`` what is compared of each id.  ``compare`` gets batches
+    in the order of ``block`` and returns links a and b.
+
+    Every chunk of a group first meets the group's first chunk.  That joins
+    near copies at a cost that grows with their number.  Those left outside
+    the group's largest component then meet all others.
+    """
+    spark = members.sparkSession
+    folder = run_location(spark, "group_components")
+
+    def links(blocks: DataFrame) -> DataFrame:
+        return (blocks.select("block", "id").join(values, "id").repartition("block").sortWithinPartitions("block", "id")
+                .mapInArrow(compare, "a long, b long"))
+
+    def chunks(n: str) -> Column:
+        return F.ceil(F.col(n) / chunk).cast("int")
+
+    def dealt(n: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), n).cast("int")
+
+    every = F.sequence(F.lit(0), chunks("n") - 1)
+    found = components(links(members.withColumn("own", dealt(chunks("n")))
+                             .withColumn("other", F.explode(F.when(F.col("own") == 0, every).otherwise(F.array("own"))))
+                             .withColumn("block", F.xxhash64("cluster", "other"))))
+    large = members.where(F.col("n") > chunk)
+    if large.isEmpty():
+        return found
+    parts = large.join(found, "id", "left").select("cluster", "n", "id", F.coalesce("component", "id").alias("part"))
+    parts.write.parquet(f"{folder}/parts")
+    parts = spark.read.schema(parts.schema).parquet(f"{folder}/parts")
+    largest = (parts.groupBy("cluster", "part").agg(F.count("*").alias("size"))
+               .groupBy("cluster").agg(F.max(F.struct("size", "part")).alias("largest"))
+               .select("cluster", F.col("largest.part").alias("main"), F.col("largest.size").alias("inside")))
+    outside = F.col("part") != F.col("main")
+    blocks = (parts.join(largest, "cluster").withColumn("outside", F.col("n") - F.col("inside")).where("outside > 0")
+              .withColumn("own", F.when(outside, dealt(chunks("outside"))).otherwise(chunks("outside") + dealt(chunks("inside"))))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), chunks("outside") - 1 + F.when(outside, chunks("inside")).otherwise(0))))
+              .withColumn("block", F.xxhash64("cluster", F.least("own", "other"), F.greatest("own", "other"))))
+    return components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links(blocks)))
+
+
 def local_components(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """Component number of each of ``n`` items: the lowest number in it.
 

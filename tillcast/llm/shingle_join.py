@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.components import chunk_pairs, components, local_components, meetings
+from tillcast.llm.components import group_components, local_components, meetings
 from tillcast.llm.grouped_batches import groups
 from tillcast.llm.text_arrays import TextSlice, mix, slices, text_of_word, windows
 from tillcast.session import run_location
@@ -189,7 +189,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each document with the first of those it could be similar to, group by group."""
-    for table in groups(batches, "meeting"):
+    for table in groups(batches, "block"):
         ids = table.column("id").to_numpy()
         points = same_width([np.frombuffer(p, np.uint8) for p in table.column("point").to_pylist()])
         tree = CountTree(points, table.column("n_shingles").to_numpy())
@@ -222,8 +222,8 @@ def similar_documents(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
     Returns doc_id, n_shingles and ``component_id``, the smallest doc_id that
     links reach.  A null text, or one without words, has no shingles and is
     linked with nothing.  Rows with the same doc_id count as one document if
-    their texts agree.  A cluster of more than ``chunk`` possibly similar
-    documents is compared in pairs of chunks, by many tasks.
+    their texts agree.  More than ``chunk`` possibly similar documents are
+    compared in pairs of chunks, by many tasks.
     """
     spark = documents.sparkSession
     folder = run_location(spark, "shingle_join")
@@ -239,9 +239,8 @@ def similar_documents(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
     distinct = sketches.join(copies.select("id"), F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])
 
     points = distinct.select(F.col("doc_id").alias("id"), "n_shingles", "point")
-    pairs = (meetings(distinct.select(F.col("doc_id").alias("id"), "keys")).join(points, "id")
-             .repartition("meeting").sortWithinPartitions("meeting", "id").mapInArrow(_candidates, "a long, b long"))
-    near = components(pairs)
+    met = written(meetings(distinct.select(F.col("doc_id").alias("id"), "keys")), "meetings")
+    near = group_components(met, points, _candidates, chunk)
     clusters = written(near.join(near.groupBy("component").agg(F.count("*").alias("n")), "component")
                        .select("id", F.col("component").alias("cluster"), "n"), "clusters")
 
@@ -249,9 +248,7 @@ def similar_documents(documents: DataFrame, chunk: int = CHUNK) -> DataFrame:
     picked = written(clusters.select("id"), "picked")
     sets = (documents.select(F.col("doc_id").alias("id"), "text").join(picked, "id", "left_semi")
             .mapInArrow(_sets, "id long, shingles binary"))
-    links = (chunk_pairs(sets.join(clusters, "id"), chunk).select("block", "id", "shingles")
-             .repartition("block").sortWithinPartitions("block", "id").mapInArrow(_verify, "a long, b long"))
-    found = components(links)
+    found = group_components(clusters, sets, _verify, chunk)
     return (sketches.select("doc_id", *digest).join(copies, digest, "left")
             .join(found, "id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "id", "doc_id").alias("component_id")))

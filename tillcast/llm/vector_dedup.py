@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm.components import chunk_pairs, components, local_components, meetings
+from tillcast.llm.components import chunk_pairs, group_components, local_components, meetings
 from tillcast.llm.grouped_batches import groups
 from tillcast.llm.text_arrays import mix
 from tillcast.session import run_location
@@ -73,7 +73,7 @@ def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each vector with the first one it reaches within a group, all checked exactly."""
-    for table in groups(batches, "meeting"):
+    for table in groups(batches, "block"):
         ids, vectors = table.column("id").to_numpy(), np.stack(unit_vectors(table.column("vector")))
         label = local_components(len(ids), lambda i, rest: vectors[rest] @ vectors[i] >= LEAST_COSINE)
         far = label != np.arange(len(ids))
@@ -122,9 +122,7 @@ def similar_vectors(embeddings: DataFrame, chunk: int = CHUNK) -> DataFrame:
                        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct")
 
     keys = distinct.select("id", "vector").mapInArrow(_hash, "id long, keys array<long>")
-    links = (meetings(keys).join(distinct.select("id", "vector"), "id")
-             .repartition("meeting").sortWithinPartitions("meeting", "id").mapInArrow(_close, "a long, b long"))
-    found = components(links)
+    found = group_components(written(meetings(keys), "meetings"), distinct.select("id", "vector"), _close, chunk)
     members = (found.join(found.groupBy("component").agg(F.count("*").alias("n")), "component")
                .withColumnRenamed("component", "cluster").join(distinct.select("id", "vector", "copies"), "id"))
     # With several chunks, a chunk's block with itself holds the links within it.
