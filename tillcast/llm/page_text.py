@@ -41,13 +41,18 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal",
                 "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "respond",
                 "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Those of them that comments and teasers have, which can be articles too.
+_TEASER_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "comment", "comments", "disqus", "promo",
+                 "related", "respond", "sponsor", "sponsored"}
+#: Why an element is beside the main text: a name for parts of a layout or a form, a name for teasers, or its tag.
+LAYOUT, TEASER, TAG = 1, 2, 3
 _WHOLE = {"html", "body", "main", "article"}
 
 
 class Element:
     __slots__ = ("tag", "start", "end", "aside", "within", "whole")
 
-    def __init__(self, tag: str, start: int, aside: bool, within: bool):
+    def __init__(self, tag: str, start: int, aside: int, within: bool):
         self.tag, self.start, self.end, self.aside, self.within = tag, start, start, aside, within
         self.whole = tag in _WHOLE
 
@@ -82,6 +87,7 @@ class Page:
                 self._start(tag, found[3])
         while self._open:
             self._end()
+        self._uncover()
 
     def _mark(self, mark: str, shown: str) -> None:
         self.marks.append(mark)
@@ -101,10 +107,13 @@ class Page:
         if tag in _TEXT:  # a paragraph, heading or item ends the one before it
             self._close(tag)
         within = any(e.tag == "article" for e in self._open)
-        aside = tag in _ASIDE or tag == "header" and not within
-        if not aside and attributes and tag not in ("html", "body", "main"):
+        aside = LAYOUT if tag == "form" else TAG if tag in _ASIDE or tag == "header" and not within else 0
+        if aside != TAG and attributes and tag not in ("html", "body", "main"):
             names = {n for m in _NAMES.finditer(attributes) for n in _NAME_PART.findall((m[1] or m[2] or m[3] or "").lower())}
-            aside = not names.isdisjoint(_ASIDE_NAMES)
+            if not names.isdisjoint(_TEASER_NAMES):
+                aside = TEASER
+            elif tag != "article" and not names.isdisjoint(_ASIDE_NAMES):
+                aside = LAYOUT
         element = Element(tag, len(self.marks), aside, within)
         self._mark("<" + tag, "")
         self.elements.append(element)
@@ -128,6 +137,26 @@ class Page:
         if self._open and (element.whole or element.tag == "h1"):
             self._open[-1].whole = True
 
+    def _uncover(self) -> None:
+        """Take nothing for an aside by its names or as a form that holds the page's article or main heading.
+
+        Names such as has-sidebar stand on what surrounds an article as well.
+        Comments and teasers can be articles, but have no main heading.
+        """
+        asides = [e for e in self.elements if e.aside]
+        if not asides:
+            return
+        articles, headings, mains = ([e for e in self.elements if e.tag == tag] for tag in ("article", "h1", "main"))
+        headed = [a for a in articles if any(a.start <= h.start < a.end for h in headings)]
+        for sought, most in ((headed, TEASER), (articles, LAYOUT), (headings, TEASER), (mains, TEASER)):
+            around = [[e for e in asides if e.start <= s.start and s.end <= e.end] for s in sought]
+            around = [held for held in around if all(e.aside <= most for e in held)]
+            if around:
+                least = min(map(len, around))
+                for e in [e for held in around if len(held) == least for e in held]:
+                    e.aside = 0
+                return
+
     def subtrees(self) -> Iterator[tuple[Element, int]]:
         """Elements that a template could own, with the hash of their tags and text.
 
