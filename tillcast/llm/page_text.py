@@ -1,7 +1,7 @@
 """Main text of web pages, with each site's template taken out.
 
 What a site puts around its articles recurs on its pages.  Every element
-subtree is hashed, and Spark counts on how many pages of its host it stands;
+subtree is hashed, and Spark counts on how many different pages of its host it stands;
 subtrees that many of them share are deleted.  What is left of menus, headers,
 adverts and the like goes by its element or by the names in its class, id and
 role.  The text is that of the page's articles, or of its main part or its
@@ -187,12 +187,17 @@ class Page:
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, found = [], []
-        for host, source in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            own = {h for _, h in Page(source).subtrees()}
-            hosts += [host] * len(own)
+        rows, contents, found = [], [], []
+        for i, source in enumerate(batch.column("html").to_pylist()):
+            page = Page(source)
+            own = {h for _, h in page.subtrees()}
+            rows += [i] * len(own)
+            contents += [xxhash.xxh3_64_intdigest(page.text()) - (1 << 63)] * len(own)
             found += own
-        yield pa.RecordBatch.from_pydict({"host": pa.array(hosts, pa.string()), "subtree": pa.array(found, pa.int64())})
+        at = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("page_id").take(at), batch.column("host").take(at),
+                                          pa.array(contents, pa.int64()), pa.array(found, pa.int64())],
+                                         names=["page_id", "host", "content", "subtree"])
 
 
 def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -200,10 +205,12 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
 
     A page has few subtrees, and each one listed stands on at least
     ``least_share`` of the host's pages, so the arrays are short at any size.
+    Pages with the same text count as one: copies don't make it a template.
     """
-    found = pages.where("html is not null").select("host", "html").mapInArrow(_hashes, "host string, subtree long")
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    return (found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    found = (pages.where("html is not null").select("page_id", "host", "html")
+             .mapInArrow(_hashes, "page_id long, host string, content long, subtree long"))
+    sizes = found.groupBy("host").agg(F.countDistinct("content").alias("pages"))
+    return (found.groupBy("host", "subtree").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= least_pages)
             .join(sizes, "host").where(F.col("n") >= F.lit(least_share) * F.col("pages"))
             .groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
