@@ -2,7 +2,7 @@
 
 What a site puts around its articles recurs on its pages.  Every element
 subtree is hashed, and Spark counts on how many different pages of its host it stands;
-subtrees that many of them share are deleted.  What is left of menus, headers,
+subtrees that several of them share are deleted.  What is left of menus, headers,
 adverts and the like goes by its element or by the names in its class, id and
 role.  The text is that of the page's articles, or of its main part or its
 body if it has none.
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from tillcast.session import run_location
 
-#: A subtree belongs to a template if it stands on this many pages of a host and on this share of them.
+#: A subtree belongs to a template if it stands on this many different pages of a host.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.1
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -36,6 +35,8 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
            "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
            "tt", "u", "var", "wbr", "img"}
 _TEXT = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dt", "dd", "td", "th", "figcaption"}
+#: Parts of lists and tables, and headings: pages with different texts have equal ones.
+_ITEMS = {"h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
 _ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "object", "canvas", "head"}
 _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
                 "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal",
@@ -161,10 +162,11 @@ class Page:
         """Elements that a template could own, with the hash of their tags and text.
 
         An element around a whole article or a main heading is not one, nor is
-        a paragraph of an article: authors quote and repeat themselves.
+        a paragraph of an article: authors quote and repeat themselves.  Items and
+        headings go only with the list, table or section that they are in.
         """
         for e in self.elements:
-            if not (e.whole or e.tag in _INLINE or e.within and (e.tag in _TEXT or e.tag == "header")):
+            if not (e.whole or e.tag in _INLINE or e.tag in _ITEMS or e.within and (e.tag in _TEXT or e.tag == "header")):
                 yield e, xxhash.xxh3_64_intdigest(" ".join("".join(self.marks[e.start:e.end]).split())) - (1 << 63)
 
     def text(self, template: frozenset[int] | set[int] = frozenset()) -> str:
@@ -200,19 +202,14 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["page_id", "host", "content", "subtree"])
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """The hashes of each host's template subtrees, as one array for each host that has any.
+def site_templates(found: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """``host`` and ``subtree`` of all templates among the subtrees of pages.
 
-    A page has few subtrees, and each one listed stands on at least
-    ``least_share`` of the host's pages, so the arrays are short at any size.
-    Pages with the same text count as one: copies don't make it a template.
+    The number of pages it takes is the same for hosts of any size.  Pages with
+    the same text count as one: copies don't make it a template.
     """
-    found = (pages.where("html is not null").select("page_id", "host", "html")
-             .mapInArrow(_hashes, "page_id long, host string, content long, subtree long"))
-    sizes = found.groupBy("host").agg(F.countDistinct("content").alias("pages"))
-    return (found.groupBy("host", "subtree").agg(F.countDistinct("content").alias("n")).where(F.col("n") >= least_pages)
-            .join(sizes, "host").where(F.col("n") >= F.lit(least_share) * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    return (found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
+            .where(F.col("n") >= least_pages).select("host", "subtree"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -225,10 +222,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", host.alias("host"), "html")
-    path = run_location(spark, "site_templates")
-    site_templates(pages).write.parquet(path)
-    # Read back, so that Spark knows the table's size and broadcasts it only if it is small.
-    templates = spark.read.schema("host string, template array<long>").parquet(path)
+    folder = run_location(spark, "site_templates")
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        # Read back, so that Spark knows the table's size and broadcasts it only if it is small.
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    found = written(pages.where("html is not null").select("page_id", "host", "html")
+                    .mapInArrow(_hashes, "page_id long, host string, content long, subtree long"), "subtrees")
+    templates = written(site_templates(found), "templates")
+    own = written(found.join(templates, ["host", "subtree"], "left_semi").groupBy("page_id", "host")
+                  .agg(F.collect_set("subtree").alias("template")), "pages")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,7 +243,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])
 
-    return (pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    own = own.select(F.col("page_id").alias("page"), F.col("host").alias("site"), "template")
+    return (pages.join(own, F.col("page_id").eqNullSafe(F.col("page")) & (F.col("host") == F.col("site")), "left")
+            .select("page_id", "url", "html", "template")
             .mapInArrow(extract, "page_id long, url string, text string, n_chars long"))
 
 
