@@ -64,9 +64,15 @@ def vocabulary(path: str) -> tiktoken.Encoding:
 
 
 def looks_random(string: bytes, count_tokens: Callable[[str], int]) -> bool:
-    """Whether an ASCII string of letters and digits takes so many tokens that no one can have written it."""
+    """Whether an ASCII string of letters and digits takes so many tokens that no one can have written it.
+
+    Without digits it must be letters for the most part, as short words with
+    strokes between them take many tokens too.
+    """
     digits = sum(c in _DIGITS for c in string)
-    if not digits or digits == len(string) or len(string) < LEAST_CHARS:
+    if digits == len(string) or len(string) < LEAST_CHARS:
+        return False
+    if not digits and 8 * sum(c in _LETTERS for c in string) < 7 * len(string):
         return False
     if _UUID.fullmatch(string) or len(string) in _DIGEST_CHARS and _HEX.fullmatch(string):
         return False
