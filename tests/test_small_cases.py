@@ -221,21 +221,31 @@ def test_horizon_with_closed_day_scores_by_date(spark):
     assert r.n == 2 and math.isclose(r.mae, 3.0)
 
 
-def test_cleaning_helpers(spark):
-    from tillcast.operators import clean
-    df = spark.createDataFrame([(1, 0.0, 0.0), (1, 0.0, 0.0), (2, 1.0, None), (3, 0.0, 2.0), (4, -1.0, 1.0)],
-                               "id long, a double, b double")
-    out = clean.clean_records(df, rules=[F.col("a") >= 0], not_all_zero=["a", "b"])
-    assert sorted(r.id for r in out.collect()) == [3]
-    named = clean.normalize_names(df.toDF(" id", "1a", "b "))
-    assert named.columns == ["id", "_1a", "b"]
-    periods = spark.createDataFrame([(dt.date(2020, 1, 1), dt.date(2020, 1, 3)),
-                                     (dt.date(2020, 1, 2), dt.date(2020, 1, 5))], "starts_on date, ends_on date")
-    days = spark.createDataFrame([(dt.date(2020, 1, d),) for d in range(1, 8)], "ds date")
-    kept = sorted(r.ds.day for r in clean.within_periods(days, periods).collect())
-    assert kept == [1, 2, 3, 4, 5]
-    both = clean.union_batches([df.select("id", "a"), df.select("id", "b")], allow_missing=True)
-    assert both.count() == 10 and set(both.columns) == {"id", "a", "b"}
+def test_tables_of_other_layouts_conform_to_a_schema(spark):
+    from pyspark.sql import types as T
+
+    from tillcast.operators.clean import conform
+    schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("_2nd", T.DoubleType()),
+                           T.StructField("paid_by", T.StringType()), T.StructField("day", T.DateType())])
+    df = spark.createDataFrame([("7", "x", "1,5", 3), ("8.x", None, "2.5", 4)], ["\ufeff Line_ID ", "PAID by", "2nd", "more"])
+    found = conform(df, schema)
+    assert found.schema == schema
+    assert [tuple(r) for r in found.collect()] == [(7, None, "x", None), (None, 2.5, None, None)]
+    with pytest.raises(ValueError, match="same name"):
+        conform(df.select(df.columns[1], F.lit(1).alias("paid_by")), schema)
+
+
+def test_rules_split_a_table_and_count_what_they_reject(spark, tmp_path):
+    from tillcast.operators.rules import Rule, clean_records
+    nan = float("nan")
+    rows = [(1, 5.0), (1, 5.0), (1, 5.0), (2, nan), (2, None), (3, 99.0), (None, 99.0), (None, None), (4, 10.0), (4, -0.1)]
+    df = spark.createDataFrame(rows, "a long, b double").repartition(3)
+    counts = clean_records(df, [Rule("b"), Rule("b", 0, 10), Rule("a")], str(tmp_path / "t"))
+    assert counts == {"repeat": 3, "null:b": 2, "range:b": 3, "null:a": 0, "clean": 2}
+    written = spark.read.parquet(str(tmp_path / "t"))
+    assert sorted((r.a, r.b) for r in written.where("rule = 'clean'").collect()) == [(1, 5.0), (4, 10.0)]
+    assert {(r.rule, r.a, r.n_rows) for r in written.where("rule = 'repeat'").collect()} == {("repeat", 1, 2), ("repeat", 2, 1)}
+    assert sum(clean_records(df.limit(0), [Rule("b")], str(tmp_path / "none")).values()) == 0
 
 
 def test_smoothed_horizon_metrics_against_row_level_window(spark):

@@ -1,10 +1,14 @@
 """Written tables: ingestion resumes without repeats, merges are idempotent, caches reuse."""
 
+import datetime as dt
 import os
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from tillcast.operators.ledger import LINES, RevenueLedger
 from tillcast.operators.profile import approx_quantiles
 from tillcast.operators.revenue import daily_revenue
 from tillcast.plans import model_jobs as mj
@@ -12,6 +16,8 @@ from tillcast.plans import revenue_jobs as rj
 from tillcast.plans import table_jobs as tbj
 from tillcast.plans.forecast_jobs import serve_requests
 from tillcast.sources.tables import Tables
+from tillcast.sources.warehouse import Version, WarehouseTable
+from tillcast.streaming.till_stream import run_daily_revenue_stream
 
 
 def _src(data_root, folder="sf0.01"):
@@ -32,6 +38,8 @@ def test_ingest_twice_and_in_parts_never_repeats_a_line(spark, data_root, tmp_pa
     assert n == raw.select("line_id").distinct().count()
     q = spark.read.parquet(f"{where}/quarantine")
     assert q.where("reason = 'null_price'").count() == q.count() > 0
+    counts = spark.read.parquet(f"{where}/rejected").groupBy("reason").agg(F.sum("n_rows").alias("n")).collect()
+    assert {r.reason: r.n for r in counts} == {"null_price": q.count(), "bad_sale_date": 0, "bad_sale_time": 0, "unknown_shop": 0}
 
 
 def test_upsert_equals_full_roll_up_and_second_merge_changes_nothing(spark, data_root, tmp_path):
@@ -41,12 +49,98 @@ def test_upsert_equals_full_roll_up_and_second_merge_changes_nothing(spark, data
     want = daily_revenue(Tables(spark, src).till_lines)
     assert_same(merged.drop("changed"), want.toPandas())
     assert merged.where("changed").count() > 0
-    lines = Tables(spark, src).till_lines
-    from tillcast.operators.lines import typed_lines
-    late = typed_lines(lines).where(F.col("loaded_at") >= F.to_timestamp_ntz(F.lit("2022-01-01 00:00:00")))
-    second = tbj.merge_lines(spark, late, where, "v1", "v2")
+    # The same job again, as after a stop, and the same lines under another label.
+    again = tbj.upsert_daily_revenue(spark, src, where)
+    assert_same(again, merged.toPandas())
+    ledger = RevenueLedger(spark, where)
+    second = ledger.daily(since=ledger.add(Tables(spark, src).till_lines, "all lines"))
     assert second.where("changed").count() == 0
     assert_same(second.drop("changed"), want.toPandas())
+    lines = ledger.table.read(LINES, kind="lines")
+    assert lines.count() == lines.select("line_id").distinct().count() == want.agg(F.sum("n_lines")).first()[0]
+
+
+def test_stopped_merge_adds_nothing_and_can_be_repeated(spark, data_root, tmp_path, monkeypatch):
+    lines = Tables(spark, _src(data_root, "sf0.001")).till_lines
+    ledger = RevenueLedger(spark, str(tmp_path / "revenue"))
+    ledger.add(lines.where("file_year < 2020"), "base")
+    before = ledger.daily().toPandas()
+    with monkeypatch.context() as m:  # the rows are written, but the version is never published
+        m.setattr(WarehouseTable, "_commit", lambda self, version: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            ledger.add(lines, "rest")
+    assert_same(ledger.daily(), before)
+    for _ in range(2):
+        ledger.add(lines, "rest")
+        assert_same(ledger.daily().drop("changed"), daily_revenue(lines).toPandas())
+
+
+def test_ledger_is_read_only_for_the_months_of_a_batch(spark, data_root, tmp_path):
+    ledger = RevenueLedger(spark, str(tmp_path / "revenue"))
+    ledger.add(Tables(spark, _src(data_root, "sf0.001")).till_lines, "all")
+    some = ledger.counted([dt.date(2019, 7, 1), dt.date(2019, 8, 1)])
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [month" in plan and "2019-07-01" in plan
+    files = ledger.table.read(LINES, kind="lines").inputFiles()
+    assert 0 < len({r.f for r in some.select(F.input_file_name().alias("f")).distinct().collect()}) <= 2 < len(files)
+
+
+def test_stopped_replacement_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    table = WarehouseTable(spark, str(tmp_path), "orders")
+    one, two = (spark.range(n).withColumnRenamed("id", "n") for n in (3, 5))
+    assert table.read(one.schema).count() == 0
+    table.publish(one)
+    with monkeypatch.context() as m:
+        m.setattr(WarehouseTable, "_commit", lambda self, version: (_ for _ in ()).throw(InterruptedError()))
+        with pytest.raises(InterruptedError):
+            table.publish(two)
+    assert table.read(one.schema).count() == 3
+    table.publish(two, "append")
+    table.publish(two)
+    assert [table.read(one.schema, v).count() for v in (1, 2, 3)] == [3, 8, 5] and table.read(one.schema).count() == 5
+    with pytest.raises(LookupError):
+        table.read(one.schema, 4)
+    with monkeypatch.context() as m:  # two writers start from the same version: the second one fails
+        m.setattr(WarehouseTable, "versions", lambda self: [Version(2, "append", "x")])
+        with pytest.raises(RuntimeError, match="published by someone else"):
+            table.publish(two)
+    assert table.read(one.schema).count() == 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_published_version_can_be_read(spark, data_root, folder):
+    src = _src(data_root, folder)
+    assert_same(tbj.publish_orders_table(spark, src), duck(src, tbj.PUBLISHED_VERSIONS_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_raw_table_rules_match_sql(spark, data_root, folder, tmp_path):
+    src = _src(data_root, folder)
+    found = {(r.table_name, r.rule): r.n_rows for r in tbj.clean_raw_tables(spark, src, str(tmp_path / folder)).collect()}
+    for name, rules in tbj.RAW_TABLE_RULES.items():
+        cases = " ".join(f"WHEN {r.column} IS NULL" f" THEN '{r.name}'" if r.low is None else
+                         f"WHEN {r.column} NOT BETWEEN {r.low} AND {r.high} THEN '{r.name}'" for r in rules)
+        path = f"'{src}/{name}.parquet'"
+        want = dict(duckdb.sql(f"SELECT CASE {cases} ELSE 'clean' END, count(*) FROM (SELECT DISTINCT * FROM {path}) GROUP BY 1").fetchall())
+        [(total,)] = duckdb.sql(f"SELECT count(*) FROM {path}").fetchall()
+        want["repeat"] = total - sum(want.values())
+        assert {k[1]: n for k, n in found.items() if k[0] == name} == {r: want.get(r, 0) for r in ["repeat", *(r.name for r in rules), "clean"]}
+
+
+def test_stream_restart_gives_the_same_result(spark, data_root, tmp_path):
+    lines = Tables(spark, _src(data_root, "sf0.001")).till_lines
+    years = [r.y for r in lines.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
+    arrive = lambda year, name: lines.where(F.year("loaded_at") == year).coalesce(1).write.parquet(str(tmp_path / "inbox" / name))
+    run = lambda: run_daily_revenue_stream(spark, str(tmp_path / "inbox/*"), str(tmp_path / "state"), files_per_batch=1)
+    for year in years[:4]:
+        arrive(year, f"load_{year}")
+    assert_same(run(), daily_revenue(lines.where(F.year("loaded_at") < years[4])).toPandas())
+    for year in years[4:]:
+        arrive(year, f"load_{year}")
+    arrive(years[0], "sent_again")
+    assert_same(run(), daily_revenue(lines).toPandas())
+    # A lost checkpoint replays every batch; the lines are known by then.
+    assert_same(run_daily_revenue_stream(spark, str(tmp_path / "inbox/*"), str(tmp_path / "state")), daily_revenue(lines).toPandas())
 
 
 def test_cached_result_is_reused_unchanged(spark, data_root, tmp_path):

@@ -1,98 +1,30 @@
-"""Generic cleaning operators: names, types, missing values, rules, periods and joins."""
+"""Brings tables that were exported in different layouts to one declared schema."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def conform(df: DataFrame, keep: list[str] | None = None, rename: Mapping[str, str] | None = None,
-            drop: list[str] | None = None) -> DataFrame:
-    """Select, drop and rename columns in one projection."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    if rename:
-        df = df.withColumnsRenamed(dict(rename))
-    return df
+def plain_name(name: str) -> str:
+    """A column name in lower case, trimmed, with ``_`` for what isn't a letter or digit and before a leading digit."""
+    name = re.sub(r"\W", "_", name.strip("﻿ \t\r\n").lower())
+    return name if re.match(r"[^\W\d]|_", name) else f"_{name}"
 
 
-def normalize_names(df: DataFrame) -> DataFrame:
-    """Strip white space from column names and prefix ``_`` unless a name starts with a letter or ``_``."""
-    names = []
-    for c in df.columns:
-        n = c.strip()
-        if not re.match(r"[A-Za-z_]", n):
-            n = "_" + n
-        names.append(n)
-    return df.toDF(*names)
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` in its order and types, found by name.
 
-
-def cast_schema(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast the named columns to the given Spark SQL types."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-def fill_missing(df: DataFrame, value: float = 0, cols: list[str] | None = None) -> DataFrame:
-    """Replace nulls (and NaN) in numeric columns with ``value``."""
-    return df.na.fill(value, subset=cols)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop exact duplicate rows."""
-    return df.distinct()
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """The distinct non-null values of one column."""
-    return df.select(col).where(F.col(col).isNotNull()).distinct()
-
-
-def clean_records(df: DataFrame, rules: list[Column] | None = None, not_all_zero: list[str] | None = None,
-                  types: Mapping[str, str] | None = None) -> DataFrame:
-    """Cast, drop exact copies and rows with any null, and keep rows passing every rule.
-
-    ``not_all_zero`` lists columns of which at least one must be non-zero.
-    """
-    if types:
-        df = cast_schema(df, types)
-    df = df.distinct().na.drop()
-    cond = F.lit(True)
-    for r in rules or []:
-        cond = cond & r
-    if not_all_zero:
-        any_nonzero = F.lit(False)
-        for c in not_all_zero:
-            any_nonzero = any_nonzero | (F.col(c) != 0)
-        cond = cond & any_nonzero
-    return df.where(cond)
-
-
-def within_periods(df: DataFrame, periods: DataFrame, day: str = "ds", start: str = "starts_on",
-                   end: str = "ends_on") -> DataFrame:
-    """Keep rows whose ``day`` lies inside any closed period.
-
-    Periods are expanded to their days and matched with a semi-join on the
-    day, so overlapping periods never duplicate rows and the join keeps an
-    equi-key.
+    Case, white space and marks in names don't matter.  Missing columns and
+    values that can't be read as their type are null; other columns are left
+    out.  Two columns with the same plain name are an error.
     """
-    days = periods.select(F.explode(F.sequence(F.col(start), F.col(end))).alias("_d")).distinct()
-    return df.join(days, F.col(day) == F.col("_d"), "left_semi")
-
-
-def natural_enrich(df: DataFrame, other: DataFrame) -> DataFrame:
-    """Left join on every column the two frames share."""
-    shared = [c for c in df.columns if c in other.columns]
-    return df.join(other, shared, "left")
-
-
-def union_batches(frames: list[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """Stack frames by column name; with ``allow_missing`` absent columns become null."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=allow_missing)
-    return out
+    own: dict[str, str] = {}
+    for name in df.columns:
+        if own.setdefault(plain_name(name), name) != name:
+            raise ValueError(f"columns {own[plain_name(name)]!r} and {name!r} have the same name")
+    return df.select(*((F.col(f"`{own[plain_name(f.name)]}`").try_cast(f.dataType) if plain_name(f.name) in own
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema))

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.parse import sale_day, sale_hour
+from tillcast.operators.rules import first_failure
 
+#: Why a line with the right number of fields is quarantined, in order, and the column that is null then.
+EXPORT_CHECKS = {"bad_line_id": "line_id", "bad_price": "item_price", "bad_sale_date": "sale_day", "bad_sale_time": "sale_hour",
+                 "unknown_shop": "_known"}
+EXPORT_REASONS = ("wrong_field_count", *EXPORT_CHECKS)
 BLANKS = " \t\r\n\f\v"
 # One field after its separator: quoted text, in which ; stands for itself and "" for a quote, or plain text.
 FIELD = r';(\s*"[^"]*+(?:""[^"]*+)*+"\s*(?=;|\z)|[^;]*)'
@@ -61,9 +66,8 @@ def validate_exports(lines: DataFrame, shops: DataFrame) -> DataFrame:
         *[F.when(named(c).rlike(whole), named(c).try_cast("long")).alias(c) for c in ("line_id", "item_price")],
         sale_day(named("date")).alias("sale_day"), sale_hour(named("time")).alias("sale_hour"),
         F.upper(named("product_code")).alias("product_code"), F.nullif(named("payment"), F.lit("")).alias("payment"))
-    reason = (F.when(F.col("_n") != F.col("_want"), "wrong_field_count").when(F.col("line_id").isNull(), "bad_line_id")
-              .when(F.col("item_price").isNull(), "bad_price").when(F.col("sale_day").isNull(), "bad_sale_date")
-              .when(F.col("sale_hour").isNull(), "bad_sale_time").when(F.col("_known").isNull(), "unknown_shop"))
+    failures = [("wrong_field_count", F.col("_n") != F.col("_want"))]
+    reason = first_failure(failures + [(name, F.col(c).isNull()) for name, c in EXPORT_CHECKS.items()])
     return rows.withColumn("reason", reason).drop("_known", "_n", "_want")
 
 

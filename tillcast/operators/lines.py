@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.parse import sale_day, sale_hour
+from tillcast.operators.rules import first_failure
 
 
 def typed_lines(till_lines: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def shop_days(till_lines: DataFrame) -> DataFrame:
             .select("shop_id", "ds").distinct())
 
 
-QUARANTINE_REASONS = ("bad_sale_date", "bad_sale_time", "null_price", "unknown_shop")
+#: Why a line is quarantined, in the order of the checks, and the column that is null then.
+LINE_CHECKS = {"bad_sale_date": "ds", "bad_sale_time": "hour", "null_price": "item_price", "unknown_shop": "_known"}
+LINE_REASONS = tuple(LINE_CHECKS)
 
 
 def validate_lines(till_lines: DataFrame, shops: DataFrame) -> DataFrame:
@@ -50,10 +53,7 @@ def validate_lines(till_lines: DataFrame, shops: DataFrame) -> DataFrame:
     """
     known = shops.select("shop_id", F.lit(True).alias("_known")).dropDuplicates(["shop_id"])
     t = typed_lines(till_lines).join(known, "shop_id", "left")
-    reason = (F.when(F.col("ds").isNull(), F.lit("bad_sale_date"))
-              .when(F.col("hour").isNull(), F.lit("bad_sale_time"))
-              .when(F.col("item_price").isNull(), F.lit("null_price"))
-              .when(F.col("_known").isNull(), F.lit("unknown_shop")))
+    reason = first_failure((name, F.col(c).isNull()) for name, c in LINE_CHECKS.items())
     return t.withColumn("reason", reason).drop("_known")
 
 

@@ -31,24 +31,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def read_folder(spark: SparkSession, uri: str, schema: T.StructType, glob: str = "*.csv",
-                sep: str = ",", recursive: bool = True) -> DataFrame:
-    """Read every matching delimited file under a folder or bucket URI, with one schema.
-
-    Files of different layouts must be read separately and stacked by name,
-    because a multi-file CSV read binds columns by position.
-    """
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("pathGlobFilter", glob).option("recursiveFileLookup", recursive).csv(uri))
-
-
-def read_table_by_name(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by name (``SELECT *`` from the warehouse)."""
-    return spark.table(name)
-
-
-def write_catalog_table(df: DataFrame, name: str, truncate: bool = True) -> None:
-    """Replace (``truncate``) or append to a catalog table."""
-    df.write.mode("overwrite" if truncate else "append").saveAsTable(name)

@@ -1,61 +1,49 @@
 """Daily revenue kept current from a stream of till-line files.
 
-Each micro-batch keeps only lines whose ``line_id`` is not yet in the line
-ledger and appends them to it; daily revenue is the ledger summed per shop
-and day.  The ledger is partitioned by sale month, and a copy of a line has
-the same sale month, so the anti-join reads only the months a batch
-touches.  No watermark is used: a late line updates its own, earlier day
-however late it comes.  Progress lives in the stream checkpoint; a batch
-replayed after a failure adds nothing, because its lines are then found in
-the ledger, and the final roll-up counts each ``line_id`` once in any case.
+Each micro-batch is added to a revenue ledger under its own label.  The ledger
+compares it only with lines of the sale months it touches, and adds its sums
+per shop and day.  No watermark is used: a late line updates its own, earlier
+day however late it comes.  Progress lives in the stream checkpoint; a batch
+replayed after a failure is either in the ledger as a whole or not at all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillcast.operators.lines import typed_lines, unique_lines
-from tillcast.sources.cache import exists
+from tillcast.operators.ledger import RevenueLedger
+from tillcast.session import code_version, stable_location
 from tillcast.sources.tables import SCHEMAS
 
 
-def _ledger(state_dir: str) -> str:
-    return f"{state_dir}/ledger"
-
-
-def add_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Append the batch's new lines (not yet in the ledger) to the ledger."""
-    lines = unique_lines(typed_lines(batch).where(F.col("ds").isNotNull()), "shop_id", "ds", "cents")
-    lines = lines.withColumn("month", F.trunc("ds", "month"))
-    path = _ledger(state_dir)
-    if exists(spark, path):
-        seen = spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("month", "line_id")
-        lines = lines.join(seen, ["month", "line_id"], "left_anti")
-    (lines.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("append").partitionBy("month").parquet(path))
-
-
-def current_daily_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Daily revenue per shop from every line counted so far."""
-    lines = spark.read.parquet(_ledger(state_dir)).dropDuplicates(["line_id"])
-    return (lines.groupBy("shop_id", "ds")
-            .agg((F.sum("cents").cast("double") / 100.0).alias("y"), F.count("*").alias("n_lines")))
-
-
 def run_daily_revenue_stream(spark: SparkSession, source_folder: str, state_dir: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = 100) -> DataFrame:
     """Process every till-line file available in ``source_folder`` and return daily revenue.
 
     Files are read as a stream with the declared till-line schema, oldest
     first, ``files_per_batch`` per micro-batch.  Stopping and restarting at
     any point gives the same final result.
     """
+    ledger = RevenueLedger(spark, state_dir)
+
+    def add(batch: DataFrame, number: int) -> None:
+        ledger.add(batch, f"batch {number}")
+
     stream = (spark.readStream.schema(SCHEMAS["till_lines"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_folder))
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: add_batch(spark, df, bid, state_dir))
+             .foreachBatch(add)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_daily_revenue(spark, state_dir)
+    return ledger.daily().drop("changed")
+
+
+def till_stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue kept current by the till-line stream, after all files present have arrived.
+
+    The stream's state stays where it is: a later call goes on from its
+    checkpoint and reads only files that are new.
+    """
+    state = stable_location(spark, "till_stream", source_dir, code_version())
+    return run_daily_revenue_stream(spark, f"{source_dir.rstrip('/')}/till_lines.parquet*", state)
