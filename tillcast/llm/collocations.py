@@ -231,8 +231,8 @@ def find_collocations(documents: DataFrame, least: int = LEAST_COUNT, top: int =
     words = WordTable.of(folder, "counts", write_blocks(block_rows(frequent, spread(n_blocks)), folder, "counts"))
     n_ranges = words.totals[-1] // RANGE_OCCURRENCES + 1
 
-    (shard_automata(texts, words, n_ranges).groupBy("range").applyInArrow(_united(least), "range int, automaton binary")
-     .write.parquet(f"{folder}/automata"))
+    (shard_automata(texts, words, n_ranges).repartition(n_ranges, "range")
+     .groupBy("range").applyInArrow(_united(least), "range int, automaton binary").write.parquet(f"{folder}/automata"))
     phrases = phrase_counts(spark.read.schema("range int, automaton binary").parquet(f"{folder}/automata"), words, n_ranges, least)
 
     second_cut = F.coalesce(F.col("score2") < F.col("score1"), F.lit(False))

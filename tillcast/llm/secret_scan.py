@@ -28,6 +28,8 @@ from tillcast.llm.text_arrays import slices
 KINDS = ("assign", "access", "hex", "random")
 LEAST_CHARS = 20
 MOST_CHARS_PER_TOKEN = 2.0
+#: Characters that must stand in runs of four or more letters and digits.
+LEAST_TELLING = 16
 #: The split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,6 +38,7 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 #: Characters of MD5, SHA-1 and SHA-2 digests in hexadecimal.
 _DIGEST_CHARS = {32, 40, 56, 64, 96, 128}
 _HEX = re.compile(rb"[0-9a-f]+|[0-9A-F]+")
+_RUN = re.compile(rb"[A-Za-z0-9]{4,}")
 _UUID = re.compile(rb"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}")
 
 
@@ -64,19 +67,19 @@ def vocabulary(path: str) -> tiktoken.Encoding:
 
 
 def looks_random(string: bytes, count_tokens: Callable[[str], int]) -> bool:
-    """Whether an ASCII string of letters and digits takes so many tokens that no one can have written it.
+    """Whether an ASCII string takes so many tokens that no one can have written it.
 
-    Without digits it must be letters for the most part, as short words with
-    strokes between them take many tokens too.
+    Only its runs of letters and digits count that are long enough to tell and
+    aren't numbers: dates, telephone and book numbers and paths take many
+    tokens too.
     """
-    digits = sum(c in _DIGITS for c in string)
-    if digits == len(string) or len(string) < LEAST_CHARS:
+    if len(string) < LEAST_CHARS or _UUID.fullmatch(string) or len(string) in _DIGEST_CHARS and _HEX.fullmatch(string):
         return False
-    if not digits and 8 * sum(c in _LETTERS for c in string) < 7 * len(string):
+    runs = [r for r in _RUN.findall(string) if not r.isdigit()]
+    size = sum(map(len, runs))
+    if size < LEAST_TELLING or 5 * sum(c in _LETTERS for r in runs for c in r) < size:
         return False
-    if _UUID.fullmatch(string) or len(string) in _DIGEST_CHARS and _HEX.fullmatch(string):
-        return False
-    return len(string) <= MOST_CHARS_PER_TOKEN * count_tokens(string.decode("ascii"))
+    return size <= MOST_CHARS_PER_TOKEN * sum(count_tokens(r.decode("ascii")) for r in runs)
 
 
 def _named(text: bytes) -> list[Span]:
