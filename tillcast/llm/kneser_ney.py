@@ -1,25 +1,26 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted and applied by Spark.
+"""An interpolated modified Kneser-Ney model of word triples, counted and applied by Spark.
 
 The model lives in files of the shared folder as sorted arrays of numbers:
 
-* words: 64-bit hashes of all training words in order, with their counts.  A
-  word's place in that order is its number.
-* pairs: (number of the first word, number of the second) in one 64-bit key,
-  in order, with their counts.
-* first words: how often each starts a pair, and how many of its pairs occur
-  once, twice, and three times or more.
-* second words: how many different words come before each.
-
-Each kind is cut into blocks.  A task makes one block from partial counts and
-writes it; the tasks that score texts memory-map all blocks, so the workers of
-a machine share one copy in its page cache.  Only block names and sums pass
-through the driver.  A word pair costs 12 bytes of disk.
+* words: hashes of all training words in order, with their counts.  A word's
+  place in that order is its number.
+* triples: for each pair of words in order, where it is followed by what, how
+  often, and by how many words once, twice, and in all.
+* pairs: in how many different words' company each pair of words is found,
+  that is, how many words come before it.
+* the same figures for single words, summed from those of the pairs.
+
+Each kind is cut into blocks that hold about equally many words, also where one
+word is very frequent.  A task makes one block from partial counts and writes
+it; the tasks that score texts memory-map all blocks, so the workers of a
+machine share one copy in its page cache.  Only block names and sums pass
+through the driver.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,13 +29,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.array_store import map_array, write_arrays
+from tillcast.llm.count_automaton import summed as summed_triples
+from tillcast.llm.sorted_counts import (
+    BLOCK, PARTIAL, SortedBlocks, Words, WordTable, count_keys, counts_of_counts, partial_counts, spread, summed, write_blocks, written_blocks,
+)
 from tillcast.llm.text_arrays import TextSlice, slices
 from tillcast.session import run_location
 
 END = np.uint64(0x5DEECE66D)
-HELD_KEYS = 4_000_000
-PARTIAL = "block int, keys binary, counts binary"
-BLOCK = "block int, file string, n long, total long, ones long, twos long, threes long, fours long"
+HELD_TOKENS = 3_000_000
+#: Texts are scored in larger slices than they are counted in, as each goes through all blocks.
+SCORED_BYTES = 4 << 20
+TRIPLES = "block int, pairs binary, sizes binary, thirds binary, counts binary"
+_LOW, _SHIFT = np.uint64(0xFFFFFFFF), np.uint64(32)
+#: What is kept for each word, at eight times its number: pairs that it begins by how often they are found, and pairs that it ends.
+_USES, _ONES, _TWOS, _MORE, _BEFORE = range(5)
 
 
 def tokens(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -44,228 +53,252 @@ def tokens(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(part.hashes(starts, ends), np.cumsum(counts), END), counts + 1
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with the sums of their counts."""
-    if len(keys) == 0:
-        return keys, counts
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts[order], first)
+def discounts(blocks: list) -> tuple[float, ...]:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2, and 3 or more."""
+    n1, n2, n3, n4 = (sum(b[k] for b in blocks) for k in ("ones", "twos", "threes", "fours"))
+    if not (n1 and n2 and n3 and n4):
+        return 0.0, 0.5, 0.75, 0.9  # too few counts to estimate from
+    y = n1 / (n1 + 2 * n2)
+    found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
+    return 0.0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1))
 
 
-def _partial(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys cut at ``starts`` into one row for each block that has any."""
-    cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
-    small = counts.astype("<u4")
-    rows = [(i, keys[a:b].tobytes(), small[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-    return pa.RecordBatch.from_pydict({"block": pa.array([r[0] for r in rows], pa.int32()),
-                                       "keys": pa.array([r[1] for r in rows], pa.binary()),
-                                       "counts": pa.array([r[2] for r in rows], pa.binary())})
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first.astype(np.uint64) << _SHIFT) | (second.astype(np.uint64) & _LOW)
 
 
-def _count(documents: DataFrame, keys_of: Callable[[], Callable[[TextSlice], np.ndarray]],
-           starts: np.ndarray) -> DataFrame:
-    """Partial counts of the keys of all texts, summed in each task before they are shuffled."""
+def before(number: np.ndarray, per_text: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers two places and one place before each token; before a text stands the number ``n_words``, twice."""
+    begins = np.cumsum(per_text) - per_text
+    one = np.concatenate([[n_words], number[:-1]])
+    one[begins] = n_words
+    two = np.concatenate([[n_words], one[:-1]])
+    two[begins] = n_words
+    return two, one
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make, held, size = keys_of(), [], 0
-        for batch in batches:
-            for _, part in slices(batch.column("text")):
-                held.append(np.unique(make(part), return_counts=True))
-                size += len(held[-1][0])
-                if size > HELD_KEYS:
-                    held = [summed(*map(np.concatenate, zip(*held)))]
-                    if len(held[0][0]) > HELD_KEYS // 2:
-                        yield _partial(*held.pop(), starts)
-                    size = sum(len(keys) for keys, _ in held)
-        if held:
-            yield _partial(*summed(*map(np.concatenate, zip(*held))), starts)
-
-    return documents.select("text").mapInArrow(count, PARTIAL)
 
+def by_block(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block that occurs, and where."""
+    order = np.argsort(blocks, kind="stable")
+    used, cuts = np.unique(blocks[order], return_index=True)
+    for block, a, b in zip(used.tolist(), cuts, [*cuts[1:], len(order)]):
+        yield block, order[a:b]
 
-def _blocks(partial: DataFrame, folder: str, kind: str,
-            more: Callable[[int, np.ndarray, np.ndarray], list[np.ndarray]] = lambda *_: []) -> list:
-    """Sum the partial counts of each block, write its arrays, and return one row for each block."""
 
-    def finish(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        keys, counts = summed(read("keys", "<u8"), read("counts", "<u4").astype(np.int64))
-        block = table.column("block")[0].as_py()
-        if len(counts) and counts.max() >= 1 << 32:
-            raise OverflowError(f"a count of {counts.max()} needs more than 32 bits")
-        name = write_arrays(f"{folder}/{kind}", keys.astype("<u8"), counts.astype("<u4"), *more(block, keys, counts))
-        few = np.bincount(np.minimum(counts, 5), minlength=6)
-        return pa.table({"block": pa.array([block], pa.int32()), "file": [name], "n": [len(keys)],
-                         "total": [int(counts.sum())], "ones": [int(few[1])], "twos": [int(few[2])],
-                         "threes": [int(few[3])], "fours": [int(few[4])]})
-
-    partial.groupBy("block").applyInArrow(finish, BLOCK).write.parquet(f"{folder}/{kind}_blocks")
-    return partial.sparkSession.read.schema(BLOCK).parquet(f"{folder}/{kind}_blocks").orderBy("block").collect()
+def _count_triples(documents: DataFrame, words: WordTable, n: int) -> DataFrame:
+    """Partial counts of all triples; those with the same two first words go to the same of ``n`` blocks.
 
+    Blocks are ranges of middle words, and of first words where one middle word is frequent.
+    """
 
-def discounts(blocks: list) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2, and 3 or more."""
-    n1, n2, n3, n4 = (sum(b[k] for b in blocks) for k in ("ones", "twos", "threes", "fours"))
-    if not (n1 and n2 and n3 and n4):
-        return np.array([0.0, 0.5, 0.75, 0.9])  # too few counts to estimate from
-    y = n1 / (n1 + 2 * n2)
-    found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    return np.array([0.0, *(min(max(d, 0.05), k - 0.05) for k, d in enumerate(found, 1))])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held, size = words.open(), [], 0
+
+        def counted() -> pa.RecordBatch:
+            pairs, thirds, counts = summed_triples(*map(np.concatenate, zip(*held)))
+            held.clear()
+            begins = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+            distinct, sizes = pairs[begins], np.diff(np.append(begins, len(pairs)))
+            rows = []
+            for block, at in by_block(known.ranges((distinct & _LOW).astype(np.int64), (distinct >> _SHIFT).astype(np.int64), n)):
+                own = np.zeros(len(begins), bool)
+                own[at] = True
+                of_own = np.repeat(own, sizes)
+                rows.append((block, *(a.tobytes() for a in (distinct[own], sizes[own].astype("<u4"), thirds[of_own], counts[of_own].astype("<u4")))))
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])],
+                                              names=["block", "pairs", "sizes", "thirds", "counts"])
 
+        for batch in batches:
+            for _, part in slices(batch.column("text")):
+                hashes, per_text = tokens(part)
+                number = known.look_up(hashes)[0]
+                held.append((pair_keys(*before(number, per_text, words.n_words)), number.astype(np.uint32), np.ones(len(number), np.int64)))
+                size += len(number)
+                if size > HELD_TOKENS:
+                    yield counted()
+                    size = 0
+        if size:
+            yield counted()
 
-class SortedBlocks:
-    """One sorted array kept as blocks; finds keys and reads the arrays that lie beside it."""
+    return documents.select("text").mapInArrow(run, TRIPLES)
 
-    def __init__(self, folder: str, names: Iterable[str], kinds: tuple[str, ...], skip: int = 0):
-        self.arrays = [[map_array(folder, name, i, kind) for i, kind in enumerate(kinds, skip)] for name in names]
-        self.before = np.cumsum([0, *(len(a[0]) for a in self.arrays)])
-        self.first = np.array([a[0][0] for a in self.arrays], np.uint64)
 
-    def find(self, keys: np.ndarray, value: int = 1) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each of the sorted ``keys`` in the whole array, -1 if it isn't there, and its value, else 0."""
-        place, found = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
-        cuts = [0, *np.searchsorted(keys, self.first[1:]).tolist(), len(keys)]
-        for arrays, before, a, b in zip(self.arrays, self.before.tolist(), cuts, cuts[1:]):
-            if a < b:
-                at = np.minimum(np.searchsorted(arrays[0], keys[a:b]), len(arrays[0]) - 1)
-                hit = arrays[0][at] == keys[a:b]
-                place[a:b] = np.where(hit, at + before, -1)
-                found[a:b] = np.where(hit, arrays[value][at], 0)
-        return place, found
+def _write_triples(folder: str) -> Callable[[pa.Table], pa.Table]:
+    def finish(table: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        pairs, thirds, counts = summed_triples(np.repeat(read("pairs", "<u8"), read("sizes", "<u4")), read("thirds", "<u4"),
+                                               read("counts", "<u4").astype(np.int64))
+        if counts.max() >= 1 << 32:
+            raise OverflowError(f"a count of {counts.max()} needs more than 32 bits")
+        begins = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        sums = [np.add.reduceat(x, begins, dtype=np.int64).astype("<u4") for x in (counts, counts == 1, counts == 2)]
+        name = write_arrays(folder, pairs[begins].astype("<u8"), np.append(begins, len(pairs)).astype("<u4"), *sums,
+                            thirds.astype("<u4"), counts.astype("<u1" if counts.max() < 256 else "<u4"))
+        return pa.table({"block": table.column("block").slice(0, 1), "file": [name], **counts_of_counts(counts)})
+    return finish
+
+
+class Triples:
+    """One mapped block of triples."""
+
+    def __init__(self, folder: str, name: str, n: int):
+        self.pairs, self.at, *self.sums, self.thirds = (
+            map_array(folder, name, i, kind) for i, kind in enumerate(("<u8", *["<u4"] * 5)))
+        wide = map_array(folder, name, 6, "<u1")
+        self.counts = wide if len(wide) == n else map_array(folder, name, 6, "<u4")
+
+    def find(self, pairs: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Count of each triple, and how often its first two words are followed by any word, by those seen once, twice, more often."""
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        hit = self.pairs[at] == pairs
+        low, end = (np.where(hit, self.at[at + k], 0).astype(np.int64) for k in (0, 1))
+        uses, ones, twos = (np.where(hit, s[at], 0).astype(np.int64) for s in self.sums)
+        more, high = end - low - ones - twos, end.copy()
+        while (open_ := low < high).any():  # bisection in the stretch of each pair
+            middle = (low + high) // 2
+            less = open_ & (self.thirds[np.minimum(middle, len(self.thirds) - 1)] < thirds)
+            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        place = np.minimum(low, len(self.thirds) - 1)
+        found = (low < end) & (self.thirds[place] == thirds)
+        return np.where(found, self.counts[place], 0).astype(np.int64), uses, ones, twos, more
 
 
 @dataclass(frozen=True)
-class PairModel:
+class TripleModel:
     """Where the model's blocks are, and its sums; small enough to send to every task."""
 
     folder: str
-    words: tuple[str, ...]
-    pairs: tuple[str, ...]
-    seconds: tuple[str, ...]
-    tokens: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    words: WordTable
+    n_blocks: int
+    triples: tuple[tuple[int, str, int], ...]
+    pairs: tuple[tuple[int, str], ...]
+    singles: tuple[str, ...]
+    discounts: tuple[tuple[float, ...], ...]
     distinct_pairs: int
     word_rest: float
 
+    @property
+    def tokens(self) -> int:
+        return self.words.totals[-1]
 
-def _names(blocks: list) -> tuple[str, ...]:
-    return tuple(b["file"] for b in blocks if b["n"])
 
+def _count_pairs(triples: DataFrame, folder: str, words: WordTable, n: int) -> DataFrame:
+    """How many different words come before each pair, from one block of triples at a time."""
 
-@functools.lru_cache(maxsize=2)
-def _mapped_words(folder: str, words: tuple[str, ...]) -> SortedBlocks:
-    return SortedBlocks(f"{folder}/words", words, ("<u8", "<u4"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = words.open()
+        for batch in batches:
+            for name, size in zip(batch.column("file").to_pylist(), batch.column("n").to_pylist()):
+                block = Triples(folder, name, size)
+                middle = np.repeat(block.pairs & _LOW, np.diff(block.at.astype(np.int64)))
+                keys, counts = np.unique(pair_keys(middle, block.thirds), return_counts=True)
+                for at, own in by_block(known.ranges((keys >> _SHIFT).astype(np.int64), (keys & _LOW).astype(np.int64), n)):
+                    yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int32()), "keys": pa.array([keys[own].tobytes()], pa.binary()),
+                                                      "counts": pa.array([counts[own].astype("<u4").tobytes()], pa.binary())})
 
+    return triples.mapInArrow(run, PARTIAL)
 
-def _numbered(hashes: np.ndarray, words: SortedBlocks) -> tuple[np.ndarray, np.ndarray]:
-    """Number (-1: unknown) and count of each word."""
-    distinct, place = np.unique(hashes, return_inverse=True)
-    number, count = words.find(distinct)
-    return number[place], count[place]
 
+def _count_singles(pairs: DataFrame, folder: str, starts: np.ndarray) -> DataFrame:
+    """The figures of single words, from one block of pairs at a time."""
 
-def _pair_keys(number: np.ndarray, per_text: np.ndarray, n_words: int) -> np.ndarray:
-    """Key of each token with the one before it; before a text's first token stands the number ``n_words``."""
-    before = np.concatenate([[n_words], number[:-1]])
-    before[np.cumsum(per_text) - per_text] = n_words
-    return (before.astype(np.uint64) << np.uint64(32)) | (number.astype(np.uint64) & np.uint64(0xFFFFFFFF))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch.column("file").to_pylist():
+                keys, counts = map_array(folder, name, 0, "<u8"), map_array(folder, name, 1, "<u4").astype(np.int64)
+                first, last, often = (keys >> _SHIFT) * np.uint64(8), (keys & _LOW) * np.uint64(8), np.minimum(counts, 3)
+                one = np.ones(len(keys), np.int64)
+                yield partial_counts(*summed(np.concatenate([first + np.uint64(_USES), first + often.astype(np.uint64), last + np.uint64(_BEFORE)]),
+                                             np.concatenate([counts, one, one])), starts)
 
+    return pairs.mapInArrow(run, PARTIAL)
 
-def fit_pairs(documents: DataFrame, blocks: int | None = None) -> PairModel:
-    """Count words and word pairs of all texts and write the model under the shared folder.
+
+def fit_triples(documents: DataFrame, blocks: int | None = None) -> TripleModel:
+    """Count the word triples of all texts and write the model under the shared folder.
 
     ``blocks`` defaults to the session's shuffle partitions.  Every text, null
     and empty ones too, ends with an end token.
     """
     spark = documents.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = run_location(spark, "word_pairs")
-    spread = np.array([(i << 64) // n for i in range(n)], np.uint64)
-    word_rows = _blocks(_count(documents, lambda: lambda part: tokens(part)[0], spread), folder, "words")
-    words, n_words = _names(word_rows), sum(b["n"] for b in word_rows)
-    if n_words >= (1 << 32) - 1:
+    folder = run_location(spark, "word_triples")
+    words = WordTable.of(folder, "words", write_blocks(count_keys(documents, lambda: lambda part: tokens(part)[0], spread(n)), folder, "words"))
+    if words.n_words >= (1 << 32) - 1:
         raise OverflowError("word numbers need more than 32 bits")
 
-    cuts = [i * (n_words + 1) // n for i in range(n + 1)]
-    firsts = np.array(cuts[:-1], np.uint64) << np.uint64(32)
-
-    def pair_keys() -> Callable[[TextSlice], np.ndarray]:
-        known = _mapped_words(folder, words)
-
-        def keys(part: TextSlice) -> np.ndarray:
-            hashes, per_text = tokens(part)
-            return _pair_keys(_numbered(hashes, known)[0], per_text, n_words)
-
-        return keys
-
-    def first_words(_: int, keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        """The distinct first words of a block with their uses and their pairs seen once, twice and more."""
-        first, at = np.unique(keys >> np.uint64(32), return_inverse=True)
-        often = np.minimum(counts, 3)
-        return [first.astype("<u8"), np.bincount(at, counts, len(first)).astype("<u8"),
-                *(np.bincount(at[often == k], minlength=len(first)).astype("<u4") for k in (1, 2, 3))]
-
-    pair_rows = _blocks(_count(documents, pair_keys, firsts), folder, "pairs", first_words)
-
-    def befores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many different words come before each second word, from one block of pairs at a time."""
-        ranges = np.array(cuts[:-1], np.uint64)
-        for batch in batches:
-            for name in batch.column("file").to_pylist():
-                second = np.asarray(map_array(f"{folder}/pairs", name, 0, "<u8")) & np.uint64(0xFFFFFFFF)
-                yield _partial(*np.unique(second, return_counts=True), ranges)
-
-    listed = spark.read.schema(BLOCK).parquet(f"{folder}/pairs_blocks").select("file")
-    second_rows = _blocks(listed.repartition(max(1, len(pair_rows))).mapInArrow(befores, PARTIAL), folder, "seconds")
-    total = sum(b["total"] for b in second_rows)
-    d = discounts(second_rows)
-    ones, twos, n_seconds = (sum(b[k] for b in second_rows) for k in ("ones", "twos", "n"))
-    rest = (d[1] * ones + d[2] * twos + d[3] * (n_seconds - ones - twos)) / total if total else 1.0
-    return PairModel(folder, words, _names(pair_rows), _names(second_rows), sum(b["total"] for b in word_rows),
-                     tuple(discounts(pair_rows)), tuple(d), total, rest / (n_words + 1))
-
-
-class PairScorer:
+    triples = written_blocks(_count_triples(documents, words, n).groupBy("block").applyInArrow(_write_triples(f"{folder}/triples"), BLOCK),
+                             f"{folder}/triple_blocks")
+    listed = lambda kind: spark.read.schema(BLOCK).parquet(f"{folder}/{kind}_blocks").select("file", "n").repartition(n, "file")
+    pairs = write_blocks(_count_pairs(listed("triple"), f"{folder}/triples", words, n), folder, "pairs", totals=False)
+    starts = np.array([i * (words.n_words + 1) // n * 8 for i in range(n)], np.uint64)
+    singles = write_blocks(_count_singles(listed("pairs"), f"{folder}/pairs", starts), folder, "singles", totals=False)
+
+    # The discounts of single words come from how many words come before each of them.
+    befores = [counts_of_counts(np.asarray(map_array(f"{folder}/singles", b["file"], 1, "<u4"))[
+        np.asarray(map_array(f"{folder}/singles", b["file"], 0, "<u8")) % np.uint64(8) == _BEFORE].astype(np.int64)) for b in singles if b["n"]]
+    befores = [{k: v[0] for k, v in b.items()} for b in befores]
+    d = discounts(befores)
+    total, ones, twos, ended = (sum(b[k] for b in befores) for k in ("total", "ones", "twos", "n"))
+    rest = (d[1] * ones + d[2] * twos + d[3] * (ended - ones - twos)) / total if total else 1.0
+    return TripleModel(folder, words, n, tuple((b["block"], b["file"], b["n"]) for b in triples), tuple((b["block"], b["file"]) for b in pairs),
+                       tuple(b["file"] for b in singles), (d, discounts(pairs), discounts(triples)), total, rest / (words.n_words + 1))
+
+
+class TripleScorer:
     """Scores tokens with a memory-mapped model."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: TripleModel):
         self.model = model
-        self.words = _mapped_words(model.folder, model.words)
-        self.n_words = int(self.words.before[-1])
-        self.pairs = SortedBlocks(f"{model.folder}/pairs", model.pairs, ("<u8", "<u4"))
-        # The first words of a block lie beside its pairs, from the third array on.
-        self.firsts = SortedBlocks(f"{model.folder}/pairs", model.pairs, ("<u8", "<u8", "<u4", "<u4", "<u4"), 2)
-        self.seconds = SortedBlocks(f"{model.folder}/seconds", model.seconds, ("<u8", "<u4"))
+        self.words: Words = model.words.open()
+        self.n_words = model.words.n_words
+        self.triples = {block: Triples(f"{model.folder}/triples", name, n) for block, name, n in model.triples}
+        self.pairs = {block: SortedBlocks(f"{model.folder}/pairs", [name], ("<u8", "<u4")) for block, name in model.pairs}
+        self.singles = SortedBlocks(f"{model.folder}/singles", model.singles, ("<u8", "<u4"))
+
+    def _single(self, number: np.ndarray, *figures: int) -> list[np.ndarray]:
+        distinct, back = np.unique(np.where(number < 0, self.n_words + 1, number), return_inverse=True)
+        return [self.singles.find(distinct.astype(np.uint64) * np.uint64(8) + np.uint64(f), 1)[1][back] for f in figures]
+
+    @staticmethod
+    def _mixed(count: np.ndarray, uses: np.ndarray, few: list[np.ndarray], d: tuple[float, ...], lower: np.ndarray) -> np.ndarray:
+        """A discounted share of what follows, and the rest by the lower order."""
+        d, used = np.array(d), np.maximum(uses, 1)
+        rest = np.where(uses > 0, sum(d[k] * n for k, n in enumerate(few, 1)) / used, 1.0)
+        return np.where(count > 0, (count - d[np.minimum(count, 3)]) / used, 0.0) + rest * lower
+
+    def chances(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Probability of each third word after the other two, by their numbers; -1 stands for unknown words."""
+        model, n = self.model, self.model.n_blocks
+        befores, = self._single(third, _BEFORE)
+        alone = np.where(befores > 0, befores - np.array(model.discounts[0])[np.minimum(befores, 3)], 0) / max(model.distinct_pairs, 1) + model.word_rest
+
+        count, keys = np.zeros(len(third), np.int64), pair_keys(second, third)
+        for block, at in by_block(self.words.ranges(second, third, n)):
+            if block in self.pairs:
+                distinct, back = np.unique(keys[at], return_inverse=True)
+                count[at] = self.pairs[block].find(distinct, 1)[1][back]
+        uses, *few = self._single(second, _USES, _ONES, _TWOS, _MORE)
+        paired = self._mixed(count, uses, few, model.discounts[1], alone)
+
+        found, keys = np.zeros((5, len(third)), np.int64), pair_keys(first, second)
+        for block, at in by_block(self.words.ranges(second, first, n)):
+            if block in self.triples:
+                found[:, at] = self.triples[block].find(keys[at], third[at].astype(np.uint32))
+        return self._mixed(found[0], found[1], list(found[2:]), model.discounts[2], paired)
 
     def log10(self, number: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token after the one before it; ``number`` is -1 for unknown words."""
-        model = self.model
-        keys, place = np.unique(_pair_keys(number, per_text, self.n_words), return_inverse=True)
-        first, second = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
-        seconds, again = np.unique(second, return_inverse=True)
-        befores = self.seconds.find(seconds)[1]
-        d = np.array(model.word_discounts)
-        alone = ((befores - d[np.minimum(befores, 3)]) / max(model.distinct_pairs, 1) + model.word_rest)[again]
-
-        firsts, again = np.unique(first, return_inverse=True)
-        uses, *few = (self.firsts.find(firsts, k)[1] for k in (1, 2, 3, 4))
-        d = np.array(model.pair_discounts)
-        rest = np.where(uses > 0, sum(d[k] * n for k, n in enumerate(few, 1)) / np.maximum(uses, 1), 1.0)
-        count = self.pairs.find(keys)[1]
-        together = np.where(count > 0, (count - d[np.minimum(count, 3)]) / np.maximum(uses, 1)[again], 0.0)
-        return np.log10(together + rest[again] * alone)[place]
+        """Log10 probability of each token after the two before it."""
+        return np.log10(self.chances(*before(number, per_text, self.n_words), number))
 
 
 @functools.lru_cache(maxsize=1)
-def _scorer(model: PairModel) -> PairScorer:
+def _scorer(model: TripleModel) -> TripleScorer:
     """One scorer for each Python worker, kept from task to task."""
-    return PairScorer(model)
+    return TripleScorer(model)
 
 
-def score_texts(documents: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: TripleModel) -> DataFrame:
     """Log10 probability of every text, next to that of a smoothed model of single words.
 
     Null and empty texts have one token, the end.  Returns doc_id, n_tokens,
@@ -278,10 +311,10 @@ def score_texts(documents: DataFrame, model: PairModel) -> DataFrame:
         for batch in batches:
             n, known = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
             base, score = np.zeros(len(batch)), np.zeros(len(batch))
-            for at, part in slices(batch.column("text")):
+            for at, part in slices(batch.column("text"), SCORED_BYTES):
                 rows = slice(at, at + len(part))
                 hashes, per_text = tokens(part)
-                number, count = _numbered(hashes, scorer.words)
+                number, count = scorer.words.look_up(hashes)
                 begin = np.cumsum(per_text) - per_text
                 n[rows] = per_text
                 known[rows] = np.add.reduceat(count > 0, begin, dtype=np.int64)
@@ -301,5 +334,5 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score all ``documents`` with a model of four fifths of them; the rest is held out."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    model = fit_pairs(documents.where(~held_out))
+    model = fit_triples(documents.where(~held_out))
     return score_texts(documents, model).withColumn("held_out", held_out)

@@ -54,7 +54,7 @@ def counts_of_counts(counts: np.ndarray) -> dict[str, list[int]]:
             "threes": [int(few[3])], "fours": [int(few[4])]}
 
 
-def write_blocks(partial: DataFrame, folder: str, kind: str) -> list:
+def write_blocks(partial: DataFrame, folder: str, kind: str, totals: bool = True) -> list:
     """Sum the partial counts of each block and write its keys, counts and running totals; one row for each block."""
 
     def finish(table: pa.Table) -> pa.Table:
@@ -62,7 +62,8 @@ def write_blocks(partial: DataFrame, folder: str, kind: str) -> list:
         keys, counts = summed(read("keys", "<u8"), read("counts", "<u4").astype(np.int64))
         if len(counts) and counts.max() >= 1 << 32:
             raise OverflowError(f"a count of {counts.max()} needs more than 32 bits")
-        name = write_arrays(f"{folder}/{kind}", keys.astype("<u8"), counts.astype("<u4"), (np.cumsum(counts) - counts).astype("<u8"))
+        running = [(np.cumsum(counts) - counts).astype("<u8")] if totals else []
+        name = write_arrays(f"{folder}/{kind}", keys.astype("<u8"), counts.astype("<u4"), *running)
         return pa.table({"block": pa.array([table.column("block")[0].as_py()], pa.int32()), "file": [name], **counts_of_counts(counts)})
 
     return written_blocks(partial.groupBy("block").applyInArrow(finish, BLOCK), f"{folder}/{kind}_blocks")
@@ -145,11 +146,17 @@ class Words:
         return number[back], count[back]
 
     def shares(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Share of all occurrences that come before a word in the order of numbers, and its own share."""
+        """Share of all occurrences that come before a word in the order of numbers, and its own share.
+
+        Numbers of no word have no share and come after all others.
+        """
+        known = (numbers >= 0) & (numbers < self.table.n_words)
+        numbers = np.where(known, numbers, 0)
         count, before = (x.astype(np.int64) for x in self.blocks.take(numbers, 1, 2))
         block = np.searchsorted(self.blocks.before, numbers, "right") - 1
         total = max(self.table.totals[-1], 1)
-        return (self.totals[np.minimum(block, len(self.totals) - 1)] + before) / total, count / total
+        return (np.where(known, (self.totals[np.minimum(block, len(self.totals) - 1)] + before) / total, 1.0),
+                np.where(known, count / total, 0.0))
 
     def ranges(self, first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
         """Which of ``n`` ranges of word pairs, in order of first and then second word, each pair is in.
