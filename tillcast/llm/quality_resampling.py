@@ -29,7 +29,11 @@ BITS = 16
 BUCKETS = 1 << BITS
 #: N-grams that one document counts for; noise is small next to the weight of this many.
 SHARPNESS = 400.0
+#: Log weight of a text without words.
+WORTHLESS = -1e6
 EXAMPLES = 20_000
+#: Held-out examples of each kind that it takes to find the cut; with fewer, all examples find it.
+LEAST_HELD_OUT = 20
 SEED = 29
 
 
@@ -74,13 +78,13 @@ class Weights:
     least: float = -np.inf
 
     def of(self, texts: pa.Array) -> np.ndarray:
-        """Log importance weight of each text; 0 for a text without n-grams, which is as likely under both models."""
+        """Log importance weight of each text; ``WORTHLESS`` for one without words."""
         out = np.zeros(len(texts))
         for at, part in slices(texts):
             bucket, text = ngrams(part)
-            n = np.bincount(text, minlength=len(part))
+            n = np.where(part.words()[2] > 0, np.bincount(text, minlength=len(part)), 0)
             total = np.bincount(text, self.ratios[bucket], len(part))
-            out[at:at + len(part)] = SHARPNESS * total / np.maximum(n, 1)
+            out[at:at + len(part)] = np.where(n > 0, SHARPNESS * total / np.maximum(n, 1), WORTHLESS)
         return out
 
 
@@ -102,14 +106,17 @@ def fit_weights(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLE
 
     ``labels`` has doc_id and quality, 1 for good.  At most ``examples`` of
     them are used, those with the smallest hashed ids, for the model of good
-    text and for the cut; the model of all text is counted over all documents.
+    text and for the cut; a quarter of them is held out from the model and
+    finds the cut, as a model thinks too well of texts that it was made from.
+    The model of all text is counted over all documents.
     Without good or without bad examples no document is rejected.
     """
     known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
              .agg(F.max("quality").cast("int").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
     labelled = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # ``examples`` rows at most
-    target, raw = ngram_counts(labelled.where("quality = 1")), ngram_counts(documents)
+    held_out = F.xxhash64("doc_id", F.lit("cut")) % 4 == 0
+    target, raw = ngram_counts(labelled.where((F.col("quality") == 1) & ~held_out)), ngram_counts(documents)
     ratios = np.zeros(2 * BUCKETS)
     for kind in (slice(0, BUCKETS), slice(BUCKETS, None)):
         p, q = target[kind] + 1, raw[kind] + 1
@@ -118,10 +125,14 @@ def fit_weights(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLE
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"good": pc.equal(batch.column("quality"), 1),
+            yield pa.RecordBatch.from_pydict({"good": pc.equal(batch.column("quality"), 1), "held_out": batch.column("held_out"),
                                               "weight": weights.of(batch.column("text"))})
 
-    found = labelled.select("text", "quality").mapInArrow(weigh, "good boolean, weight double").toPandas()
+    found = (labelled.select("text", "quality", held_out.alias("held_out"))
+             .mapInArrow(weigh, "good boolean, held_out boolean, weight double").toPandas())
+    apart = found[found.held_out]
+    if min(apart.good.sum(), (~apart.good).sum()) >= LEAST_HELD_OUT:
+        found = apart
     return Weights(ratios, best_cut(found.weight[found.good].to_numpy(), found.weight[~found.good].to_numpy()))
 
 
@@ -175,7 +186,7 @@ def gumbel(ids: pa.Array, seed: int) -> np.ndarray:
 def classify_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, log importance weight and whether the draw keeps the document.
 
-    Null and empty texts have no n-grams and a log weight of 0.
+    Null and empty texts are rejected, unless there are no examples to judge by.
     """
     scored, least = resample(documents, fit_weights(documents, labels))
     return scored.select("doc_id", "weight", (F.col("drawn_by") >= least).alias("kept"))

@@ -16,11 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillcast.llm.text_arrays import TextSlice, slices, text_of_word, windows
+from tillcast.llm.text_arrays import WHITE, TextSlice, slices, text_of_word, windows
 
 REPEAT_WINDOW = 5
 SAMPLE_ROWS = 500
+#: Longer texts are left out of the sample, to bound what reaches the driver.
+SAMPLE_BYTES = 100_000
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
 _UPPER = np.zeros(256, bool)
@@ -109,7 +112,7 @@ def _capitals(part: TextSlice) -> np.ndarray:
 
 
 def _digits(part: TextSlice) -> np.ndarray:
-    return part.count(_DIGIT[part.data]) * 2 > np.maximum(part.count(~_UPPER[part.data]), 1)
+    return part.count(_DIGIT[part.data]) * 2 > np.maximum(part.count(~WHITE[part.data]), 1)
 
 
 def _word_length(part: TextSlice) -> np.ndarray:
@@ -155,6 +158,21 @@ def cascade_order(sample: pa.Array, rules: Sequence[Rule] = RULES) -> tuple[Rule
     return tuple(sorted(rules, key=lambda r: -failed[r] / took[r]))
 
 
+def rule_sample(documents: DataFrame) -> pa.Array:
+    """Texts to time the rules on: from all over the table, of moderate length, and past the first check."""
+    texts = documents.select("text")
+    share = min(1.0, 2 * SAMPLE_ROWS / max(texts.count(), 1))
+    # take() reads partitions only until it has enough rows.
+    rows = texts.sample(share, seed=5).where(F.octet_length("text") <= SAMPLE_BYTES).take(SAMPLE_ROWS)
+    sample = pa.array([row["text"] for row in rows], pa.string())
+    return sample.filter(pa.array(~base_failed(text_figures(sample))))
+
+
+def base_failed(figures: dict[str, np.ndarray]) -> np.ndarray:
+    """Under 10 words, or over a fifth of the words in repeated five-word windows."""
+    return (figures["n_words"] < 10) | (100 * figures["n_repeat_words"] > 20 * figures["n_words"])
+
+
 def run_cascade(texts: pa.Array, rules: Sequence[Rule], alive: np.ndarray) -> np.ndarray:
     """Which of the ``alive`` texts no rule rejects; each rule sees only what the ones before it kept."""
     alive = alive.copy()
@@ -175,16 +193,14 @@ def filter_by_rules(documents: DataFrame, rules: Sequence[Rule] = RULES) -> Data
     cascade.  Null and empty texts have zero words and fail.  Returns doc_id,
     the figures, ``base_failed`` and ``kept``; other columns are ignored.
     """
-    # take() reads partitions only until it has enough rows.
-    sample = pa.array([row["text"] for row in documents.select("text").take(SAMPLE_ROWS)], pa.string())
-    ordered = cascade_order(sample, rules)
+    ordered = cascade_order(rule_sample(documents), rules)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
             made = text_figures(texts)
-            made["base_failed"] = (made["n_words"] < 10) | (100 * made["n_repeat_words"] > 20 * made["n_words"])
+            made["base_failed"] = base_failed(made)
             made["kept"] = run_cascade(texts, ordered, ~made["base_failed"])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(made[n]) for n in names)],
                                              names=["doc_id", *names])

@@ -36,6 +36,7 @@ KEYS = 64
 PART, WHOLE = 75, 100
 CHUNK = 4096
 LEAF = 32
+BRANCHES = 16
 
 
 def shingles(part: TextSlice, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
@@ -98,22 +99,32 @@ def meeting_keys(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np
 
 def group_counts(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     """The point of each set: shingles in each of a power of two of groups, one to two in each on average."""
-    width = 1 << np.clip(np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64), 4, 16)
+    width = 1 << np.maximum(np.floor(np.log2(np.maximum(counts, 1))).astype(np.int64), 4)
     place = np.cumsum(width) - width
     owner = text_of_word(counts)
-    group = (mix(hashes, 99) >> np.uint64(48)).astype(np.int64) * width[owner] >> 16
-    flat = np.minimum(np.bincount(place[owner] + group, minlength=int(width.sum())), 255).astype(np.uint8)
+    group = ((mix(hashes, 99) >> np.uint64(32)) * width[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    flat = np.bincount(place[owner] + group, minlength=int(width.sum()))
+    if len(flat) and flat.max() > 255:  # beyond any chance for distinct hashes
+        raise OverflowError("a group of shingles needs more than one byte")
+    flat = flat.astype(np.uint8)
     return np.split(flat, place[1:]) if len(counts) else []
 
 
 def same_width(points: list[np.ndarray]) -> np.ndarray:
     """Points as one matrix, with the groups of wider ones added up to the width of the narrowest."""
-    least = min(map(len, points))
-    return np.stack([p if len(p) == least else p.reshape(least, -1).sum(1, dtype=np.uint16) for p in points]).astype(np.uint16)
+    least, most = min(map(len, points)), max(map(len, points))
+    kind = np.uint16 if most < 1 << 14 else np.uint32  # a set has less than two shingles for each of its groups
+    return np.stack([p if len(p) == least else p.reshape(least, -1).sum(1, dtype=kind) for p in points]).astype(kind)
 
 
 class CountTree:
-    """An R-tree over count points that finds those which could share enough with a given one."""
+    """An R-tree over count points that finds those which could share enough with a given one.
+
+    Leaves hold up to ``LEAF`` neighbouring points and inner nodes up to
+    ``BRANCHES`` neighbouring nodes.  Each has the largest counts and the
+    smallest set below it, so a search goes on only below nodes that could
+    share enough.
+    """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.points, self.sizes = points, sizes
@@ -130,7 +141,21 @@ class CountTree:
                 self.leaf[part] = len(tops)
                 tops.append(points[part].max(0))
                 least.append(sizes[part].min())
-        self.tops, self.least = np.stack(tops), np.array(least)
+        self.levels = [(np.stack(tops), np.array(least))]
+        while len(self.levels[-1][0]) > BRANCHES:
+            tops, least = self.levels[-1]
+            first = np.arange(0, len(tops), BRANCHES)
+            self.levels.append((np.maximum.reduceat(tops, first), np.minimum.reduceat(least, first)))
+
+    def _leaves(self, i: int) -> np.ndarray:
+        """Which leaves could hold a point similar to point i, from the top of the tree down."""
+        open_ = np.ones(len(self.levels[-1][0]), bool)
+        for tops, least in reversed(self.levels):
+            if len(open_) < len(tops):
+                open_ = np.repeat(open_, BRANCHES)[:len(tops)]
+            at = np.flatnonzero(open_)
+            open_[at] = self._enough(i, tops[at], least[at])
+        return open_
 
     def _enough(self, i: int, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         common = np.minimum(others, self.points[i]).sum(1, dtype=np.int64)
@@ -139,8 +164,8 @@ class CountTree:
     def near(self, i: int, rest: np.ndarray) -> np.ndarray:
         """Which of the points ``rest`` could be similar to point i."""
         out = np.ones(len(rest), bool)
-        if len(self.tops) > 1:
-            out = self._enough(i, self.tops, self.least)[self.leaf[rest]]
+        if len(self.levels[0][0]) > 1:
+            out = self._leaves(i)[self.leaf[rest]]
         left = np.flatnonzero(out)
         out[left] = self._enough(i, self.points[rest[left]], self.sizes[rest[left]])
         return out

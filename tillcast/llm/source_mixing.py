@@ -123,10 +123,9 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     taken = (mix_sources(documents, **options).where("taken > 0")
              .groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times"))
              .where("times > 0").select(F.col("doc_id").alias("taken_id"), "times"))
-    columns = [F.col(f"`{c}`") for c in documents.columns]
-    return (documents.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-            .withColumn("taken_again", F.explode(F.sequence(F.lit(1), F.col("times"))))
-            .select(*columns))
+    # Rows travel as one column, so that names can't clash.
+    return (documents.select(F.struct("*").alias("row")).join(taken, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*"))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
