@@ -31,13 +31,17 @@ from pyspark.sql import functions as F
 from tillcast.llm.array_store import map_array, write_arrays
 from tillcast.llm.count_automaton import summed as summed_triples
 from tillcast.llm.sorted_counts import (
-    BLOCK, PARTIAL, SortedBlocks, Words, WordTable, count_keys, counts_of_counts, partial_counts, spread, summed, write_blocks, written_blocks,
+    BLOCK, PARTIAL, SortedBlocks, Words, WordTable, count_keys, counts_of_counts, pack, partial_counts, spread, summed, unpack,
+    write_blocks, written_blocks,
 )
 from tillcast.llm.text_arrays import TextSlice, slices
+from tillcast.llm.word_ids import gather
 from tillcast.session import run_location
 
 END = np.uint64(0x5DEECE66D)
 HELD_TOKENS = 3_000_000
+#: Pairs with more different words after them have the sums over those stored.
+SHORT = 8
 #: Texts are scored in larger slices than they are counted in, as each goes through all blocks.
 SCORED_BYTES = 4 << 20
 TRIPLES = "block int, pairs binary, sizes binary, thirds binary, counts binary"
@@ -99,13 +103,15 @@ def _count_triples(documents: DataFrame, words: WordTable, n: int) -> DataFrame:
             held.clear()
             begins = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
             distinct, sizes = pairs[begins], np.diff(np.append(begins, len(pairs)))
-            rows = []
-            for block, at in by_block(known.ranges((distinct & _LOW).astype(np.int64), (distinct >> _SHIFT).astype(np.int64), n)):
-                own = np.zeros(len(begins), bool)
-                own[at] = True
-                of_own = np.repeat(own, sizes)
-                rows.append((block, *(a.tobytes() for a in (distinct[own], sizes[own].astype("<u4"), thirds[of_own], counts[of_own].astype("<u4")))))
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), [pa.int32(), *[pa.binary()] * 4])],
+            blocks = known.ranges((distinct & _LOW).astype(np.int64), (distinct >> _SHIFT).astype(np.int64), n)
+            order = np.argsort(blocks, kind="stable")
+            distinct, sizes, begins = distinct[order], sizes[order], begins[order]
+            thirds, counts = gather(thirds, begins, sizes), gather(counts, begins, sizes).astype("<u4")
+            used, cuts = np.unique(blocks[order], return_index=True)
+            cuts, ends = np.append(cuts, len(order)), np.concatenate([[0], np.cumsum(sizes)])
+            rows = [(pack(distinct[a:b], True), pack(sizes[a:b].astype("<u4")), pack(thirds[ends[a]:ends[b]]), pack(counts[ends[a]:ends[b]]))
+                    for a, b in zip(cuts, cuts[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(c, pa.binary()) for c in zip(*rows))],
                                               names=["block", "pairs", "sizes", "thirds", "counts"])
 
         for batch in batches:
@@ -125,42 +131,73 @@ def _count_triples(documents: DataFrame, words: WordTable, n: int) -> DataFrame:
 
 def _write_triples(folder: str) -> Callable[[pa.Table], pa.Table]:
     def finish(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        pairs, thirds, counts = summed_triples(np.repeat(read("pairs", "<u8"), read("sizes", "<u4")), read("thirds", "<u4"),
+        read = lambda name, kind, rising=False: unpack(table.column(name).to_pylist(), kind, rising)
+        pairs, thirds, counts = summed_triples(np.repeat(read("pairs", "<u8", True), read("sizes", "<u4")), read("thirds", "<u4"),
                                                read("counts", "<u4").astype(np.int64))
         if counts.max() >= 1 << 32:
             raise OverflowError(f"a count of {counts.max()} needs more than 32 bits")
         begins = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-        sums = [np.add.reduceat(x, begins, dtype=np.int64).astype("<u4") for x in (counts, counts == 1, counts == 2)]
-        name = write_arrays(folder, pairs[begins].astype("<u8"), np.append(begins, len(pairs)).astype("<u4"), *sums,
-                            thirds.astype("<u4"), counts.astype("<u1" if counts.max() < 256 else "<u4"))
+        sizes = np.diff(np.append(begins, len(pairs)))
+        wide = np.flatnonzero(sizes > SHORT)
+        sums = [np.add.reduceat(x, begins, dtype=np.int64)[wide].astype("<u4") for x in (counts, counts == 1, counts == 2)]
+        name = write_arrays(folder, pairs[begins].astype("<u8"), np.append(begins, len(pairs)).astype("<u4"), thirds.astype("<u4"),
+                            *small_counts(counts), wide.astype("<u4"), *sums)
         return pa.table({"block": table.column("block").slice(0, 1), "file": [name], **counts_of_counts(counts)})
     return finish
 
 
+def small_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts in a byte each; of those from 255 on, the places and the counts."""
+    large = np.flatnonzero(counts >= 255)
+    return np.minimum(counts, 255).astype("<u1"), large.astype("<u4"), counts[large].astype("<u4")
+
+
+def _at(places: np.ndarray, known: np.ndarray, values: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """The values of those places that are among the sorted ``known`` ones."""
+    if len(known) == 0:
+        return otherwise
+    at = np.minimum(np.searchsorted(known, places), len(known) - 1)
+    return np.where(known[at] == places, values[at], otherwise).astype(np.int64)
+
+
 class Triples:
     """One mapped block of triples."""
 
-    def __init__(self, folder: str, name: str, n: int):
-        self.pairs, self.at, *self.sums, self.thirds = (
-            map_array(folder, name, i, kind) for i, kind in enumerate(("<u8", *["<u4"] * 5)))
-        wide = map_array(folder, name, 6, "<u1")
-        self.counts = wide if len(wide) == n else map_array(folder, name, 6, "<u4")
+    def __init__(self, folder: str, name: str):
+        kinds = ("<u8", "<u4", "<u4", "<u1", "<u4", "<u4", "<u4", "<u4", "<u4", "<u4")
+        (self.pairs, self.at, self.thirds, self.small, self.large, self.large_counts, self.wide, *self.sums) = (
+            map_array(folder, name, i, kind) for i, kind in enumerate(kinds))
+
+    def counts(self, places: np.ndarray) -> np.ndarray:
+        return _at(places, self.large, self.large_counts, self.small[places])
 
     def find(self, pairs: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, ...]:
         """Count of each triple, and how often its first two words are followed by any word, by those seen once, twice, more often."""
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         hit = self.pairs[at] == pairs
         low, end = (np.where(hit, self.at[at + k], 0).astype(np.int64) for k in (0, 1))
-        uses, ones, twos = (np.where(hit, s[at], 0).astype(np.int64) for s in self.sums)
-        more, high = end - low - ones - twos, end.copy()
+        uses, ones, twos = self._followers(at, low, end)
+        more, high, last = end - low - ones - twos, end.copy(), len(self.thirds) - 1
         while (open_ := low < high).any():  # bisection in the stretch of each pair
             middle = (low + high) // 2
-            less = open_ & (self.thirds[np.minimum(middle, len(self.thirds) - 1)] < thirds)
+            less = open_ & (self.thirds[np.minimum(middle, last)] < thirds)
             low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        place = np.minimum(low, len(self.thirds) - 1)
+        place = np.minimum(low, last)
         found = (low < end) & (self.thirds[place] == thirds)
-        return np.where(found, self.counts[place], 0).astype(np.int64), uses, ones, twos, more
+        return np.where(found, self.counts(place), 0), uses, ones, twos, more
+
+    def _followers(self, at: np.ndarray, low: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+        """Sums over the words that follow each pair: stored for pairs with many of them, else added up here."""
+        out = [np.zeros(len(at), np.int64) for _ in range(3)]
+        few = end - low <= SHORT
+        for step in range(SHORT):
+            here = np.flatnonzero(few & (low + step < end))
+            if len(here) == 0:
+                break
+            counts = self.counts(low[here] + step)
+            for total, more in zip(out, (counts, counts == 1, counts == 2)):
+                total[here] += more
+        return [np.where(few, total, _at(at, self.wide, stored, total)) for total, stored in zip(out, self.sums)]
 
 
 @dataclass(frozen=True)
@@ -170,7 +207,7 @@ class TripleModel:
     folder: str
     words: WordTable
     n_blocks: int
-    triples: tuple[tuple[int, str, int], ...]
+    triples: tuple[tuple[int, str], ...]
     pairs: tuple[tuple[int, str], ...]
     singles: tuple[str, ...]
     discounts: tuple[tuple[float, ...], ...]
@@ -188,13 +225,13 @@ def _count_pairs(triples: DataFrame, folder: str, words: WordTable, n: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = words.open()
         for batch in batches:
-            for name, size in zip(batch.column("file").to_pylist(), batch.column("n").to_pylist()):
-                block = Triples(folder, name, size)
+            for name in batch.column("file").to_pylist():
+                block = Triples(folder, name)
                 middle = np.repeat(block.pairs & _LOW, np.diff(block.at.astype(np.int64)))
                 keys, counts = np.unique(pair_keys(middle, block.thirds), return_counts=True)
                 for at, own in by_block(known.ranges((keys >> _SHIFT).astype(np.int64), (keys & _LOW).astype(np.int64), n)):
-                    yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int32()), "keys": pa.array([keys[own].tobytes()], pa.binary()),
-                                                      "counts": pa.array([counts[own].astype("<u4").tobytes()], pa.binary())})
+                    yield pa.RecordBatch.from_pydict({"block": pa.array([at], pa.int32()), "keys": pa.array([pack(keys[own], True)], pa.binary()),
+                                                      "counts": pa.array([pack(counts[own].astype("<u4"))], pa.binary())})
 
     return triples.mapInArrow(run, PARTIAL)
 
@@ -229,7 +266,7 @@ def fit_triples(documents: DataFrame, blocks: int | None = None) -> TripleModel:
 
     triples = written_blocks(_count_triples(documents, words, n).groupBy("block").applyInArrow(_write_triples(f"{folder}/triples"), BLOCK),
                              f"{folder}/triple_blocks")
-    listed = lambda kind: spark.read.schema(BLOCK).parquet(f"{folder}/{kind}_blocks").select("file", "n").repartition(n, "file")
+    listed = lambda kind: spark.read.schema(BLOCK).parquet(f"{folder}/{kind}_blocks").select("file").repartition(n, "file")
     pairs = write_blocks(_count_pairs(listed("triple"), f"{folder}/triples", words, n), folder, "pairs", totals=False)
     starts = np.array([i * (words.n_words + 1) // n * 8 for i in range(n)], np.uint64)
     singles = write_blocks(_count_singles(listed("pairs"), f"{folder}/pairs", starts), folder, "singles", totals=False)
@@ -241,7 +278,7 @@ def fit_triples(documents: DataFrame, blocks: int | None = None) -> TripleModel:
     d = discounts(befores)
     total, ones, twos, ended = (sum(b[k] for b in befores) for k in ("total", "ones", "twos", "n"))
     rest = (d[1] * ones + d[2] * twos + d[3] * (ended - ones - twos)) / total if total else 1.0
-    return TripleModel(folder, words, n, tuple((b["block"], b["file"], b["n"]) for b in triples), tuple((b["block"], b["file"]) for b in pairs),
+    return TripleModel(folder, words, n, tuple((b["block"], b["file"]) for b in triples), tuple((b["block"], b["file"]) for b in pairs),
                        tuple(b["file"] for b in singles), (d, discounts(pairs), discounts(triples)), total, rest / (words.n_words + 1))
 
 
@@ -252,14 +289,10 @@ class TripleScorer:
         self.model = model
         self.words: Words = model.words.open()
         self.n_words = model.words.n_words
-        self.triples = {block: Triples(f"{model.folder}/triples", name, n) for block, name, n in model.triples}
+        self.triples = {block: Triples(f"{model.folder}/triples", name) for block, name in model.triples}
         self.pairs = {block: SortedBlocks(f"{model.folder}/pairs", [name], ("<u8", "<u4")) for block, name in model.pairs}
         self.singles = SortedBlocks(f"{model.folder}/singles", model.singles, ("<u8", "<u4"))
 
-    def _single(self, number: np.ndarray, *figures: int) -> list[np.ndarray]:
-        distinct, back = np.unique(np.where(number < 0, self.n_words + 1, number), return_inverse=True)
-        return [self.singles.find(distinct.astype(np.uint64) * np.uint64(8) + np.uint64(f), 1)[1][back] for f in figures]
-
     @staticmethod
     def _mixed(count: np.ndarray, uses: np.ndarray, few: list[np.ndarray], d: tuple[float, ...], lower: np.ndarray) -> np.ndarray:
         """A discounted share of what follows, and the rest by the lower order."""
@@ -267,29 +300,40 @@ class TripleScorer:
         rest = np.where(uses > 0, sum(d[k] * n for k, n in enumerate(few, 1)) / used, 1.0)
         return np.where(count > 0, (count - d[np.minimum(count, 3)]) / used, 0.0) + rest * lower
 
-    def chances(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-        """Probability of each third word after the other two, by their numbers; -1 stands for unknown words."""
-        model, n = self.model, self.model.n_blocks
-        befores, = self._single(third, _BEFORE)
-        alone = np.where(befores > 0, befores - np.array(model.discounts[0])[np.minimum(befores, 3)], 0) / max(model.distinct_pairs, 1) + model.word_rest
+    def chances(self, words: np.ndarray, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Probability of each third word after the other two.
 
-        count, keys = np.zeros(len(third), np.int64), pair_keys(second, third)
-        for block, at in by_block(self.words.ranges(second, third, n)):
+        ``words`` are different numbers, -1 for unknown words; the others are places in it.
+        """
+        model, n = self.model, self.model.n_blocks
+        # What is known of single words is looked up once for each.
+        order = np.argsort(words.astype(np.uint64))
+        keys = words[order].astype(np.uint64) * np.uint64(8)
+        figures = np.zeros((5, len(words)), np.int64)
+        for f in range(5):
+            figures[f, order] = np.where(words[order] >= 0, self.singles.find(keys + np.uint64(f), 1)[1], 0)
+        shares = self.words.shares(words)
+
+        befores = figures[_BEFORE]
+        alone = (np.where(befores > 0, befores - np.array(model.discounts[0])[np.minimum(befores, 3)], 0) / max(model.distinct_pairs, 1)
+                 + model.word_rest)[third]
+        count, keys = np.zeros(len(third), np.int64), pair_keys(words[second], words[third])
+        for block, at in by_block(self.words.ranges_of(*shares, second, third, n)):
             if block in self.pairs:
                 distinct, back = np.unique(keys[at], return_inverse=True)
                 count[at] = self.pairs[block].find(distinct, 1)[1][back]
-        uses, *few = self._single(second, _USES, _ONES, _TWOS, _MORE)
-        paired = self._mixed(count, uses, few, model.discounts[1], alone)
+        paired = self._mixed(count, figures[_USES][second], [figures[f][second] for f in (_ONES, _TWOS, _MORE)], model.discounts[1], alone)
 
-        found, keys = np.zeros((5, len(third)), np.int64), pair_keys(first, second)
-        for block, at in by_block(self.words.ranges(second, first, n)):
+        found, keys, last = np.zeros((5, len(third)), np.int64), pair_keys(words[first], words[second]), words[third].astype(np.uint32)
+        for block, at in by_block(self.words.ranges_of(*shares, second, first, n)):
             if block in self.triples:
-                found[:, at] = self.triples[block].find(keys[at], third[at].astype(np.uint32))
+                found[:, at] = self.triples[block].find(keys[at], last[at])
         return self._mixed(found[0], found[1], list(found[2:]), model.discounts[2], paired)
 
     def log10(self, number: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token after the two before it."""
-        return np.log10(self.chances(*before(number, per_text, self.n_words), number))
+        """Log10 probability of each token after the two before it; ``number`` is -1 for unknown words."""
+        words, place = np.unique(number, return_inverse=True)
+        return np.log10(self.chances(np.append(words, self.n_words), *before(place, per_text, len(words)), place))
 
 
 @functools.lru_cache(maxsize=1)

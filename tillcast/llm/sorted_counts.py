@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from tillcast.llm.array_store import map_array, write_arrays
@@ -22,6 +23,23 @@ PARTIAL = "block int, keys binary, counts binary"
 BLOCK = "block int, file string, n long, total long, ones long, twos long, threes long, fours long"
 
 
+def pack(values: np.ndarray, rising: bool = False) -> bytes:
+    """An array of whole numbers compressed for the shuffle; ``rising`` ones by their steps."""
+    if rising:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    # The high bytes of neighbours are alike, so they are put side by side.
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes(), 1)
+
+
+def unpack(parts: list[bytes], kind: str, rising: bool = False) -> np.ndarray:
+    """The arrays that were packed, one after another."""
+    width, out = np.dtype(kind).itemsize, []
+    for part in parts:
+        values = np.ascontiguousarray(np.frombuffer(zstandard.decompress(part), np.uint8).reshape(width, -1).T).view(kind).ravel()
+        out.append(np.cumsum(values, dtype=kind) if rising else values)
+    return np.concatenate(out)
+
+
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order with the sums of their counts."""
     if len(keys) == 0:
@@ -41,7 +59,8 @@ def partial_counts(keys: np.ndarray, counts: np.ndarray, starts: np.ndarray) ->
     """Sorted keys cut at ``starts`` into one row for each block that has any."""
     cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
     small = counts.astype("<u4")
-    rows = [(i, keys[a:b].tobytes(), small[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    keys = keys.astype("<u8")
+    rows = [(i, pack(keys[a:b], True), pack(small[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return pa.RecordBatch.from_pydict({"block": pa.array([r[0] for r in rows], pa.int32()),
                                        "keys": pa.array([r[1] for r in rows], pa.binary()),
                                        "counts": pa.array([r[2] for r in rows], pa.binary())})
@@ -58,8 +77,8 @@ def write_blocks(partial: DataFrame, folder: str, kind: str, totals: bool = True
     """Sum the partial counts of each block and write its keys, counts and running totals; one row for each block."""
 
     def finish(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        keys, counts = summed(read("keys", "<u8"), read("counts", "<u4").astype(np.int64))
+        keys, counts = summed(unpack(table.column("keys").to_pylist(), "<u8", True),
+                              unpack(table.column("counts").to_pylist(), "<u4").astype(np.int64))
         if len(counts) and counts.max() >= 1 << 32:
             raise OverflowError(f"a count of {counts.max()} needs more than 32 bits")
         running = [(np.cumsum(counts) - counts).astype("<u8")] if totals else []
@@ -165,8 +184,11 @@ class Words:
         by chance; a very frequent first word is divided among several.
         """
         distinct, back = np.unique(np.concatenate([first, second]), return_inverse=True)
-        before, own = self.shares(distinct)
-        first, second = back[:len(first)], back[len(first):]
+        return self.ranges_of(*self.shares(distinct), back[:len(first)], back[len(first):], n)
+
+    @staticmethod
+    def ranges_of(before: np.ndarray, own: np.ndarray, first: np.ndarray, second: np.ndarray, n: int) -> np.ndarray:
+        """The same from the shares of some words and the places of the pairs' words among them."""
         return np.clip(((before[first] + own[first] * before[second]) * n).astype(np.int64), 0, n - 1)
 
 
