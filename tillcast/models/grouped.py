@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.models import trend as tr
@@ -200,54 +201,54 @@ def forecast(df: DataFrame, keys: list[str], spec: tr.TrendSpec, cap_col: str |
     return spread(df.select(*cols), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
-def forecast_configs(df: DataFrame, keys: list[str], configs: list[tuple[int, tr.TrendSpec]],
-                     intervals: bool = False) -> DataFrame:
-    """Like ``forecast``, for several model configurations per group in one pass.
+def forecast_folds(series: DataFrame, folds: DataFrame, keys: list[str], horizon: int,
+                   configs: list[tuple[int, tr.TrendSpec]], intervals: bool = False, parts: int = 4) -> DataFrame:
+    """Forecast the ``horizon`` days after each cutoff from the days up to it, with every configuration.
 
-    The group's rows are shipped to Python once and fitted once per
-    configuration, instead of once per configuration.  The output has a
-    ``config_id`` column and the actual ``y`` of each horizon row.
+    ``series`` has ``keys``, ``ds``, ``y`` and regressors, ``folds`` has ``keys``
+    and ``cutoff``.  A series' folds are dealt to ``parts`` tasks.  Each gets
+    the series once and cuts its folds from it, so what is shipped doesn't grow
+    with the number of folds or configurations.  Returns keys, cutoff,
+    config_id, ds, lead, y and the forecast; a fold that can't be fitted has
+    null forecasts.
     """
     regs = sorted({r for _, s in configs for r in s.regressor_names})
-    out_fields = _key_fields(df, keys) + [
-        T.StructField("config_id", T.IntegerType()), df.schema["ds"],
+    schema = T.StructType(_key_fields(series, keys) + [
+        folds.schema["cutoff"], T.StructField("config_id", T.IntegerType()), series.schema["ds"],
         T.StructField("lead", T.IntegerType()), T.StructField("y", T.DoubleType()),
         T.StructField("yhat_lower", T.DoubleType()), T.StructField("yhat", T.DoubleType()),
-        T.StructField("yhat_upper", T.DoubleType())]
-    schema = T.StructType(out_fields)
-    cols = [*keys, "ds", "y", "_future", "lead", *regs]
+        T.StructField("yhat_upper", T.DoubleType())])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds", kind="stable")
-        fut_mask = pdf["_future"].astype(bool)
-        train = pdf[(~fut_mask) & pdf["y"].notna()]
-        fut = pdf[fut_mask]
-        if len(fut) == 0:
-            return pd.DataFrame(columns=schema.names)
-        parts = []
+    def fold(train: pd.DataFrame, fut: pd.DataFrame, seed: list) -> list[pd.DataFrame]:
+        out = []
         for cid, spec in configs:
             m = tr.fit(_ds(train), train["y"].to_numpy(float), _regs(train, spec), spec)
             r = _regs(fut, spec)
-            if m.status != "ok":
-                yhat = lo = hi = np.full(len(fut), np.nan)
-            elif intervals:
-                yhat = tr.predict(m, _ds(fut), r)
-                rng = tr.seed_of(*[pdf[k].iloc[0] for k in keys], cid)
-                lo, hi = tr.intervals(m, _ds(fut), r, rng, spec.interval_width, spec.samples)
-                lo, hi = np.minimum(lo, yhat), np.maximum(hi, yhat)
-            else:
+            yhat = lo = hi = np.full(len(fut), np.nan)
+            if m.status == "ok":
                 yhat = tr.predict(m, _ds(fut), r)
-                lo = hi = np.full(len(fut), np.nan)
-            o = fut[[*keys, "ds", "lead", "y"]].copy()
-            o["config_id"] = np.int32(cid)
-            o["lead"] = o["lead"].astype("int32")
-            o["yhat_lower"], o["yhat"], o["yhat_upper"] = lo, yhat, hi
-            parts.append(o[schema.names])
-        if not parts:
-            return pd.DataFrame(columns=schema.names)
-        return pd.concat(parts, ignore_index=True)
-
-    return spread(df.select(*cols), keys).groupBy(*keys).applyInPandas(run, schema)
+                if intervals:
+                    lo, hi = tr.intervals(m, _ds(fut), r, tr.seed_of(*seed, cid), spec.interval_width, spec.samples)
+                    lo, hi = np.minimum(lo, yhat), np.maximum(hi, yhat)
+            out.append(fut.assign(config_id=np.int32(cid), yhat_lower=lo, yhat=yhat, yhat_upper=hi))
+        return out
+
+    def run(rows: pd.DataFrame, cuts: pd.DataFrame) -> pd.DataFrame:
+        rows, out = rows.sort_values("ds", kind="stable"), []
+        days = _ds(rows).astype("datetime64[D]")
+        for cutoff in sorted(cuts["cutoff"]) if len(rows) else []:
+            lead = (days - np.datetime64(cutoff, "D")).astype(int)
+            train, fut = rows[(lead <= 0) & rows["y"].notna().to_numpy()], rows[(lead > 0) & (lead <= horizon)]
+            fut = fut.assign(cutoff=cutoff, lead=lead[(lead > 0) & (lead <= horizon)].astype("int32"))
+            if len(fut):
+                out += fold(train, fut, [*(rows[k].iloc[0] for k in keys), cutoff])
+        return pd.concat(out, ignore_index=True)[schema.names] if out else pd.DataFrame(columns=schema.names)
+
+    # Aliased, as folds are often made from the series itself.
+    dealt = folds.select(*(F.col(k).alias(k) for k in keys), "cutoff", F.pmod(F.xxhash64("cutoff"), F.lit(parts)).cast("int").alias("_part"))
+    each = series.select(*keys, "ds", "y", *regs, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    by = [*keys, "_part"]
+    return (spread(each, by).groupBy(*by).cogroup(spread(dealt, by).groupBy(*by)).applyInPandas(run, schema))
 
 
 def components_table(models: DataFrame, future: DataFrame, keys: list[str],

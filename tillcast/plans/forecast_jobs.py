@@ -92,10 +92,11 @@ class Inputs:
             return hourly_from_cube(self._cube).select("shop_id", "ds", "y")
         return hourly_revenue(self.t.till_lines).select("shop_id", "ds", "y")
 
-    def features(self) -> DataFrame:
+    def features(self, lo: float | None = 60.0, hi: float | None = 2300.0) -> DataFrame:
+        """Daily feature rows with revenue within ``lo``..``hi``; without bounds, of every day with lines."""
         t = self.t
         return daily_features_from(self.daily(), t.shops, t.weather_obs, t.holiday_sheet,
-                                   t.econ_readings, t.lockdowns)
+                                   t.econ_readings, t.lockdowns, lo, hi)
 
     def hourly_features(self) -> DataFrame:
         t = self.t
@@ -154,27 +155,45 @@ def finish(fc: DataFrame, requests: DataFrame, actuals: DataFrame, clip: float |
     return ev.error_columns(f).select(*FORECAST_COLUMNS, *[c for c in fc.columns if c == "trend"])
 
 
-def daily16_forecasts(inp: Inputs, requests: DataFrame, spec: TrendSpec = presets.DAILY16,
-                      horizon: int = 16, clip: float | None = 200.0) -> DataFrame:
-    """16-day forecasts of the given requests (``request_id``, ``shop_id``, ``origin``)."""
+def daily16_forecasts(inp: Inputs, requests: DataFrame, horizon: int = 16) -> DataFrame:
+    """16-day forecasts of the given requests (``request_id``, ``shop_id``, ``origin``) by the flagship model.
+
+    It learns from every day with lines, and no forecast is below 0.
+    """
+    return _daily_forecasts(inp, requests, inp.features(None, None), presets.DAILY16, horizon, 0.0)
+
+
+def tuned_forecasts(inp: Inputs, requests: DataFrame, horizon: int = 16) -> DataFrame:
+    """The same horizons by the tuned daily model, from the daily feature table."""
+    return _daily_forecasts(inp, requests, inp.features(), presets.DAILY_TUNED, horizon, None)
+
+
+def _daily_forecasts(inp: Inputs, requests: DataFrame, features: DataFrame, spec: TrendSpec, horizon: int,
+                     clip: float | None) -> DataFrame:
     regs = spec.regressor_names
     origins = fit_origins(requests)
-    train = history_rows(origins, inp.features(), regs, keys=FIT_KEYS)
+    train = history_rows(origins, features, regs, keys=FIT_KEYS)
     fut = horizon_rows(inp.daily_horizon(origins, horizon), regs, keys=FIT_KEYS)
     fc = grouped.forecast(train.unionByName(fut), list(FIT_KEYS), spec)
     return finish(fc, requests, inp.daily(), clip)
 
 
 def baseline_forecasts(inp: Inputs, requests: DataFrame, horizon: int = 7) -> DataFrame:
-    """Default-model forecasts without regressors, trained on in-bounds daily revenue."""
+    """Default-model forecasts without regressors, trained on every day with lines."""
     origins = fit_origins(requests)
-    series = in_bounds(inp.daily(), 60.0, 2300.0)
-    train = history_rows(origins, series, [], keys=FIT_KEYS)
+    train = history_rows(origins, inp.daily(), [], keys=FIT_KEYS)
     fut = horizon_rows(hz.future_days(origins, horizon), [], keys=FIT_KEYS)
     fc = grouped.forecast(train.unionByName(fut), list(FIT_KEYS), presets.BASELINE)
     return finish(fc, requests, inp.daily(), None)
 
 
+def too_few_days(inp: Inputs, requests: DataFrame, least: int = 2) -> DataFrame:
+    """Requests with fewer training days than a fit takes, and how many they have."""
+    days = history_rows(fit_origins(requests), inp.daily(), [], keys=FIT_KEYS).groupBy(*FIT_KEYS).agg(F.count("*").alias("n_train"))
+    return (requests.join(days, list(FIT_KEYS), "left").select("request_id", *FIT_KEYS, F.coalesce("n_train", F.lit(0)).alias("n_train"))
+            .where(F.col("n_train") < least))
+
+
 def hourly_forecasts(inp: Inputs, requests: DataFrame, spec: TrendSpec = presets.HOURLY,
                      cap: float | None = None) -> DataFrame:
     """Hours 12-22 of the origin day from hourly history and the previous morning's run.
@@ -207,11 +226,13 @@ def forecast_daily_16d(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Every request gets the model fitted on its shop's history before its
     origin; requests for the same shop and origin share that one fit.
-    Rejected requests are listed next to the written forecasts.
+    Rejected requests, and those with too few training days for a forecast,
+    are listed next to the written forecasts.
     """
     inp = Inputs(spark, source_dir)
     where = run_location(spark, "forecast_daily_16d")
     _write_rejected(inp, where, "daily16")
+    too_few_days(inp, inp.valid("daily16")).write.parquet(f"{where}/too_few_days")
     return write_table(daily16_forecasts(inp, inp.valid("daily16")), f"{where}/forecasts")
 
 
