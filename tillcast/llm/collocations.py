@@ -31,8 +31,8 @@ TOP = 2000
 #: A phrase goes if a longer one holds at least this percentage of its occurrences.
 COVERED = 50
 #: Occurrences that a task holds before it builds an automaton, and those that a range of prefixes should have.
-HELD = 2_000_000
-RANGE_OCCURRENCES = 4_000_000
+HELD = 1_000_000
+RANGE_OCCURRENCES = 2_000_000
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True

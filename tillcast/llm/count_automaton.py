@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import numpy as np
+import zstandard
 
 from tillcast.llm.text_arrays import mix
 from tillcast.llm.word_ids import gather
@@ -91,10 +92,11 @@ class CountAutomaton:
 
     def dumps(self) -> bytes:
         arrays = (self.first, self.first_at, self.second, self.state, self.state_at, self.third, self.count)
-        return np.array([len(a) for a in arrays], "<u8").tobytes() + b"".join(a.tobytes() for a in arrays)
+        return zstandard.compress(np.array([len(a) for a in arrays], "<u8").tobytes() + b"".join(a.tobytes() for a in arrays), 1)
 
     @classmethod
     def loads(cls, data: bytes) -> CountAutomaton:
+        data = zstandard.decompress(data)
         sizes, at, arrays = np.frombuffer(data, "<u8", len(_KINDS)).tolist(), 8 * len(_KINDS), []
         for n, kind in zip(sizes, _KINDS):
             arrays.append(np.frombuffer(data, kind, n, at))
