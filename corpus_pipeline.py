@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept.  ``run`` writes
 every stage's result as Parquet under the shared folder and reads it back, so
 a lost executor costs at most part of one stage.
+
+Null and empty texts are rejected by the first stage.  Repeated rows are near
+copies of each other.  Extra columns are kept until the last stage, and an
+empty table passes through all stages.
 """
 
 from __future__ import annotations
