@@ -175,3 +175,23 @@ def test_beats_seasonal_naive_on_structured_series():
         naive = y[cut + lead - 1 - 7 * np.ceil(lead / 7).astype(int)]
         errs_naive.append(np.abs(naive - y[h]))
     assert np.mean(errs_model) < np.mean(errs_naive)
+
+
+def test_folds_are_cut_from_one_history(spark):
+    days, rng = _days("2020-01-01", "2020-12-01"), np.random.default_rng(4)
+    rows = [(shop, d.astype(object), float(50 * shop + i / 9 + rng.normal()), float(i % 5)) for shop in (1, 2) for i, d in enumerate(days)]
+    series = spark.createDataFrame(rows, "shop_id long, ds date, y double, x double")
+    cuts = [dt.date(2020, 9, 1), dt.date(2020, 10, 1), dt.date(2020, 11, 28)]
+    folds = spark.createDataFrame([(1, c) for c in cuts] + [(2, cuts[0])], "shop_id long, cutoff date")
+    configs = [(0, tr.TrendSpec(regressors=(tr.Regressor("x"),))), (1, tr.TrendSpec(regressors=(tr.Regressor("x"),), seasonality=False))]
+    found = grouped.forecast_folds(series, folds, ["shop_id"], 7, configs).toPandas()
+    assert found.groupby(["shop_id", "cutoff", "config_id"]).size().to_dict() == {
+        (s, c, k): 2 if c == cuts[2] else 7 for s, c in [*((1, c) for c in cuts), (2, cuts[0])] for k in (0, 1)}
+    table = pd.DataFrame(rows, columns=["shop_id", "ds", "y", "x"])
+    for (shop, cutoff, config), fold in found.groupby(["shop_id", "cutoff", "config_id"]):
+        own = table[table.shop_id == shop]
+        train, ahead = own[own.ds <= cutoff], own[(own.ds > cutoff) & (own.ds <= cutoff + dt.timedelta(days=7))]
+        ds = lambda t: pd.to_datetime(t.ds).to_numpy("datetime64[us]")
+        model = tr.fit(ds(train), train.y.to_numpy(), train[["x"]].to_numpy(), configs[config][1])
+        fold = fold.sort_values("lead")
+        assert np.allclose(fold.yhat, tr.predict(model, ds(ahead), ahead[["x"]].to_numpy())) and np.allclose(fold.y, ahead.y)

@@ -178,34 +178,27 @@ def test_constant_column_has_null_correlation(spark):
     assert r.n == 3 and r.corr is None
 
 
-# Seven forecast rows with actuals, rounded to four places (ds, lower, yhat,
-# upper, actual); their MAE, RMSE, MAPE, coverage and running MAE were worked
-# out by hand.
-SAMPLE = [("2022-08-01", 384.6392, 713.3383, 1076.6603, 451.3),
-          ("2022-08-02", 355.8891, 712.8617, 1040.2156, 742.6),
-          ("2022-08-03", 366.0699, 715.1817, 1061.4113, 1031.1),
-          ("2022-08-04", 382.8897, 725.5122, 1079.7637, 967.3),
-          ("2022-08-05", 584.8975, 934.2738, 1303.7468, 772.5),
-          ("2022-08-06", 884.5777, 1223.9334, 1557.7601, 812.9),
-          ("2022-08-07", 734.5510, 1113.2383, 1443.8278, 753.2)]
+# Invented forecasts and actuals (lower, yhat, upper, actual), with errors that are easy to add up by hand.
+SAMPLE = [(80.0, 100.0, 130.0, 110.0), (90.0, 120.0, 150.0, 100.0), (100.0, 130.0, 160.0, 200.0), (50.0, 80.0, 110.0, 80.0),
+          (60.0, 90.0, 120.0, 75.0), (40.0, 70.0, 100.0, 50.0), (100.0, 150.0, 200.0, 125.0)]
 
 
 def _sample(spark):
-    rows = [Row(request_id=1, lead=i + 1, ds=dt.date.fromisoformat(d), yhat_lower=lo, yhat=y,
-                yhat_upper=hi, y_true=a) for i, (d, lo, y, hi, a) in enumerate(SAMPLE)]
+    rows = [Row(request_id=1, lead=i, ds=dt.date(2021, 5, i), yhat_lower=lo, yhat=y, yhat_upper=hi, y_true=a)
+            for i, (lo, y, hi, a) in enumerate(SAMPLE, 1)]
     return spark.createDataFrame(rows)
 
 
 def test_accuracy_of_hand_checked_sample(spark):
     r = ev.accuracy(_sample(spark), ["request_id"]).collect()[0]
-    assert r.n == 7 and r.mae == pytest.approx(254.618, abs=1e-3)
-    assert r.rmse == pytest.approx(280.958, abs=1e-3) and r.mape == pytest.approx(0.33858, abs=1e-5)
+    assert r.n == 7 and r.mae == pytest.approx(160 / 7)
+    assert r.rmse == pytest.approx(math.sqrt(950)) and r.mape == pytest.approx((1 / 11 + 1.35) / 7)
     assert r.coverage == pytest.approx(6 / 7)
 
 
 def test_running_errors_of_hand_checked_sample(spark):
     r = sorted(ev.running_errors(_sample(spark)).collect(), key=lambda x: x.lead)
-    assert [round(x.running_mae, 3) for x in r[:3]] == [262.038, 145.888, 202.565]
+    assert [x.running_mae for x in r[:3]] == pytest.approx([10, 15, 100 / 3])
 
 
 def test_horizon_with_closed_day_scores_by_date(spark):
