@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("till_lines", "shops", "weather_obs", "weather_forecasts", "foot_traffic",
-          "forecast_requests", "holiday_sheet", "econ_readings", "lockdowns")
+          "forecast_requests", "day_closings", "holiday_sheet", "econ_readings", "lockdowns")
 
 
 def duck(source_dir: str, sql: str) -> pd.DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.parse import day_first_date, decimal_comma, utc_wall_clock
@@ -63,7 +65,6 @@ def step_series(readings: DataFrame) -> DataFrame:
     after the last reading.  The window is partitioned by series, and a
     series is a few hundred readings, so no partition grows with the data.
     """
-    from pyspark.sql import Window
     w = Window.partitionBy("indicator", "region_code").orderBy("reported")
     nxt = F.lead("reported").over(w)
     spans = readings.withColumn("until", F.coalesce(F.date_sub(nxt, 1), F.col("reported")))
@@ -110,6 +111,24 @@ def asof_indicator(days: DataFrame, econ_readings: DataFrame, indicator: str,
     return out if had_indicator else out.drop("indicator")
 
 
+def steps_known_at(econ_readings: DataFrame, indicator: str, origin: dt.date, last: dt.date, by_region: bool) -> DataFrame:
+    """Daily values of ``indicator`` up to ``last`` as they were known at the start of ``origin``.
+
+    Only readings published before that day count, each in its latest revision
+    then; the last one holds on.  Columns are ``ds``, the indicator and, if
+    ``by_region``, ``region_code``; otherwise the national readings are taken.
+    """
+    region = F.col("region_code")
+    known = latest_readings(econ_readings.where(
+        (F.col("indicator") == indicator) & (F.col("published_at") < F.lit(origin).cast("timestamp_ntz"))
+        & (region.isNotNull() if by_region else region.isNull()))).where(F.col("reported") <= F.lit(last))
+    # A series is a few readings a month, so no window grows with the data.
+    following = F.lead("reported").over(Window.partitionBy("region_code").orderBy("reported"))
+    known = known.withColumn("until", F.coalesce(F.date_sub(following, 1), F.lit(last)))
+    days = known.select("region_code", F.explode(F.sequence("reported", "until")).alias("ds"), F.col("value").alias(indicator))
+    return days if by_region else days.drop("region_code")
+
+
 def known_indicator(days: DataFrame, econ_readings: DataFrame, indicator: str, known_by: str) -> DataFrame:
     """Attach the national ``indicator`` as it was known at the start of each row's ``known_by`` day.
 

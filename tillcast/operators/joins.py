@@ -17,3 +17,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def enrich(df: DataFrame, *others: DataFrame) -> DataFrame:
+    """Attach each of ``others`` by all the columns it shares with what is there so far.
+
+    Every row of ``df`` stays; one without a match, or with a null key, gets
+    nulls.  A table that repeats a key repeats rows.  One that shares no
+    column is an error, not a cross product.
+    """
+    for other in others:
+        keys = [c for c in df.columns if c in other.columns]
+        if not keys:
+            raise ValueError(f"no column of {other.columns} is among {df.columns}")
+        df = df.join(other, keys, "left")
+    return df

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numeric import exact_mean, exact_sum, round_half_even
@@ -89,6 +89,30 @@ def daily_vintages(weather_forecasts: DataFrame, run_time: str = "00:00:00",
         F.count("*").alias("n_slices")))
 
 
+#: Measures that both forecasts and observations have, and their columns in each.
+FORECAST_MEASURES = {"temp": "temperature", "humidity": "humidity", "wind_speed": "wind_speed", "clouds": "clouds"}
+OBSERVED_MEASURES = {"temp": "temp", "humidity": "humidity", "wind_speed": "wind_speed", "clouds": "clouds_all"}
+
+
+def slice_means(weather_forecasts: DataFrame, measures: dict) -> DataFrame:
+    """Forecast measures ``f_<name>`` per station, issue, slice and day ahead; a slice before its issue doesn't count.
+
+    Exact copies count once; differing rows for one slice are averaged, nulls
+    skipped.  ``lead_day`` 1 is the first 24 hours after issue.
+    """
+    ahead = F.col("slice_dt_unixtime") - F.col("forecast_dt_unixtime")
+    return (weather_forecasts.where(ahead >= 0).dropDuplicates()
+            .groupBy("station_id", "forecast_dt_unixtime", "slice_dt_unixtime",
+                     (F.floor(ahead / 86400) + 1).cast("int").alias("lead_day"))
+            .agg(*[F.avg(c).alias(f"f_{m}") for m, c in measures.items()]))
+
+
+def reading_means(weather_obs: DataFrame, measures: dict) -> DataFrame:
+    """Observed measures ``o_<name>`` per station and instant ``dt``, averaged in the same way."""
+    return weather_obs.dropDuplicates().groupBy("station_id", "dt").agg(*[
+        F.avg(c).alias(f"o_{m}") for m, c in measures.items()])
+
+
 def forecast_errors(weather_forecasts: DataFrame, weather_obs: DataFrame) -> DataFrame:
     """Error of forecast weather per station, day ahead and measure.
 
@@ -96,19 +120,47 @@ def forecast_errors(weather_forecasts: DataFrame, weather_obs: DataFrame) -> Dat
     copies count once; differing rows for one slice or one instant are
     averaged, nulls skipped.  ``lead_day`` 1 is the first 24 hours after issue.
     """
-    measures = ("temp", "humidity", "wind_speed", "clouds", "rain")
-    ahead = F.col("slice_dt_unixtime") - F.col("forecast_dt_unixtime")
-    f = (weather_forecasts.where(ahead >= 0).dropDuplicates()
-         .groupBy("station_id", F.col("slice_dt_unixtime").alias("dt"),
-                  (F.floor(ahead / 86400) + 1).cast("int").alias("lead_day"), "forecast_dt_unixtime")
-         .agg(*[F.avg(v).alias(f"f_{m}") for m, v in zip(
-             measures, ("temperature", "humidity", "wind_speed", "clouds", expected_rain()))]))
-    o = weather_obs.dropDuplicates().groupBy("station_id", "dt").agg(*[
-        F.avg(v).alias(f"o_{m}") for m, v in zip(
-            measures, ("temp", "humidity", "wind_speed", "clouds_all", F.coalesce("rain_1h", F.lit(0.0))))])
+    f = slice_means(weather_forecasts, FORECAST_MEASURES | {"rain": expected_rain()})
+    o = reading_means(weather_obs, OBSERVED_MEASURES | {"rain": F.coalesce("rain_1h", F.lit(0.0))})
+    f = f.withColumnRenamed("slice_dt_unixtime", "dt")
+    measures = (*FORECAST_MEASURES, "rain")
     miss = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), (F.col(f"f_{m}") - F.col(f"o_{m}")).alias("miss"))
                               for m in measures]))
     return (f.join(o, ["station_id", "dt"]).select("station_id", "lead_day", miss)
             .groupBy("station_id", "lead_day", "measure")
             .agg(F.count("miss").alias("n"), F.avg("miss").alias("bias"), F.avg(F.abs("miss")).alias("mae"),
                  F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("rmse")))
+
+
+def corrected_slices(weather_forecasts: DataFrame, weather_obs: DataFrame) -> DataFrame:
+    """Forecast slices less the station's mean error at the same day ahead, as known when the run was issued.
+
+    The error of a run's lead day is the mean over the station's slices of that
+    lead day, of any run, that were valid before the issue; without any it is 0.
+    One running sum per station and lead day serves all runs: it goes over the
+    errors and the issues in order of time, so no issue meets all earlier errors.
+    """
+    f = slice_means(weather_forecasts, FORECAST_MEASURES)
+    o = reading_means(weather_obs, OBSERVED_MEASURES).withColumnRenamed("dt", "slice_dt_unixtime")
+    names, series = list(FORECAST_MEASURES), ["station_id", "lead_day"]
+    misses = (f.join(o, ["station_id", "slice_dt_unixtime"])
+              .groupBy(*series, F.col("slice_dt_unixtime").alias("at"))
+              .agg(*[F.sum(F.col(f"f_{m}") - F.col(f"o_{m}")).alias(f"sum_{m}") for m in names],
+                   *[F.count(F.col(f"f_{m}") - F.col(f"o_{m}")).alias(f"n_{m}") for m in names]))
+    issues = f.select(*series, F.col("forecast_dt_unixtime").alias("at")).distinct().withColumn("issue", F.lit(True))
+    earlier = Window.partitionBy(*series).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    known = misses.unionByName(issues, allowMissingColumns=True).select(
+        *series, F.col("at").alias("forecast_dt_unixtime"), "issue",
+        *[F.sum(f"{part}_{m}").over(earlier).alias(f"{part}_{m}") for part in ("sum", "n") for m in names])
+    f = f.join(known.where("issue").drop("issue"), [*series, "forecast_dt_unixtime"])
+
+    def corrected(m: str) -> F.Column:
+        value = F.col(f"f_{m}") - F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}") / F.col(f"n_{m}")).otherwise(0.0)
+        if m != "temp":
+            value = F.when(value < 0, 0.0).otherwise(value)
+        if m in ("humidity", "clouds"):
+            value = F.when(value > 100, 100.0).otherwise(value)
+        return value.alias(m)
+
+    return f.select("station_id", "forecast_dt_unixtime", "slice_dt_unixtime", "lead_day", *[corrected(m) for m in names],
+                    F.coalesce("n_temp", F.lit(0)).cast("long").alias("n_pairs"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +92,24 @@ def temperature_range(weather_obs: DataFrame) -> DataFrame:
             .agg(F.min(F.least("temp", "feels_like")).alias("low"),
                  F.max(F.greatest("temp", "feels_like")).alias("high"),
                  F.count("*").alias("n_rows")))
+
+
+def observed_days(weather_obs: DataFrame, before: dt.date, first_hour: int = 8, last_hour: int = 22) -> DataFrame:
+    """Observed weather per station and day before ``before``: means, and the sum of rain, of the daytime hours."""
+    hour = F.substring("dt_iso", 12, 2).try_cast("int")
+    r = unique_readings(weather_obs, hour.between(first_hour, last_hour) & (F.substring("dt_iso", 1, 10) < F.lit(str(before))), NUMERIC)
+    return r.groupBy("station_id", F.to_date("wall_time").alias("ds")).agg(
+        *[F.avg(c).alias(c) for c in ("temp", "wind_speed", "wind_deg", "clouds_all")],
+        F.sum(F.coalesce("rain_1h", F.lit(0.0))).alias("rain_1h"))
+
+
+def forecast_days(weather_forecasts: DataFrame, issued: dt.date, first_hour: int = 8, last_hour: int = 22) -> DataFrame:
+    """The same from the run issued at ``issued`` 00:00 UTC, under the names that forecasts use."""
+    hour = F.pmod(F.floor(F.col("slice_dt_unixtime") / 3600), F.lit(24))
+    at = (issued - dt.date(1970, 1, 1)).days * 86400
+    f = weather_forecasts.where((F.col("forecast_dt_unixtime") == at) & (F.col("slice_dt_unixtime") >= at)
+                                & hour.between(first_hour, last_hour)).dropDuplicates()
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("slice_dt_unixtime") / 86400).cast("int"))
+    return f.groupBy("station_id", day.alias("ds")).agg(
+        *[F.avg(c).alias(c) for c in ("temperature", "wind_speed", "wind_deg", "clouds")],
+        F.sum(F.coalesce(F.col("rain") * F.col("probability"), F.lit(0.0))).alias("rain"))

@@ -196,3 +196,42 @@ e AS (
 SELECT station_id, lead_day::INTEGER AS lead_day, measure, count(miss) AS n, avg(miss) AS bias,
        avg(abs(miss)) AS mae, sqrt(avg(miss * miss)) AS rmse
 FROM e GROUP BY ALL"""
+
+
+def corrected_weather_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every weather forecast less what the station's earlier forecasts missed by, on which better revenue forecasts can rest."""
+    t = Tables(spark, source_dir)
+    return vt.corrected_slices(t.weather_forecasts, t.weather_obs)
+
+
+CORRECTED_WEATHER_FORECASTS_SQL = """
+WITH f AS (
+  SELECT station_id, forecast_dt_unixtime, slice_dt_unixtime,
+         (slice_dt_unixtime - forecast_dt_unixtime) // 86400 + 1 AS lead_day,
+         avg(temperature) AS temp, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed, avg(clouds) AS clouds
+  FROM (SELECT DISTINCT * FROM weather_forecasts) WHERE slice_dt_unixtime >= forecast_dt_unixtime GROUP BY ALL),
+o AS (
+  SELECT station_id, dt, avg(temp) AS temp, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed,
+         avg(clouds_all) AS clouds
+  FROM (SELECT DISTINCT * FROM weather_obs) GROUP BY ALL),
+misses AS (
+  SELECT f.station_id, f.lead_day, o.dt, f.temp - o.temp AS temp, f.humidity - o.humidity AS humidity,
+         f.wind_speed - o.wind_speed AS wind_speed, f.clouds - o.clouds AS clouds
+  FROM f JOIN o ON o.station_id = f.station_id AND o.dt = f.slice_dt_unixtime),
+bias AS (
+  SELECT i.station_id, i.lead_day, i.forecast_dt_unixtime, avg(m.temp) AS temp, avg(m.humidity) AS humidity,
+         avg(m.wind_speed) AS wind_speed, avg(m.clouds) AS clouds, count(m.temp) AS n_pairs
+  FROM (SELECT DISTINCT station_id, lead_day, forecast_dt_unixtime FROM f) i
+  JOIN misses m ON m.station_id = i.station_id AND m.lead_day = i.lead_day AND m.dt < i.forecast_dt_unixtime
+  GROUP BY ALL),
+c AS (
+  SELECT f.station_id, f.forecast_dt_unixtime, f.slice_dt_unixtime, f.lead_day::INTEGER AS lead_day,
+         f.temp - coalesce(b.temp, 0) AS temp, f.humidity - coalesce(b.humidity, 0) AS humidity,
+         f.wind_speed - coalesce(b.wind_speed, 0) AS wind_speed, f.clouds - coalesce(b.clouds, 0) AS clouds,
+         coalesce(b.n_pairs, 0) AS n_pairs
+  FROM f LEFT JOIN bias b USING (station_id, lead_day, forecast_dt_unixtime))
+SELECT station_id, forecast_dt_unixtime, slice_dt_unixtime, lead_day, temp,
+       CASE WHEN humidity < 0 THEN 0 WHEN humidity > 100 THEN 100 ELSE humidity END AS humidity,
+       CASE WHEN wind_speed < 0 THEN 0 ELSE wind_speed END AS wind_speed,
+       CASE WHEN clouds < 0 THEN 0 WHEN clouds > 100 THEN 100 ELSE clouds END AS clouds, n_pairs
+FROM c"""
