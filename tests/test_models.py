@@ -76,6 +76,29 @@ def test_noise_regressor_gets_small_coefficient():
     assert abs(m.beta[j] * m.y_scale / m.term_scale[j]) < 1.0
 
 
+def test_only_regressors_named_binary_are_left_unscaled():
+    ds, rng = _days(), np.random.default_rng(8)
+    x = (rng.random((len(ds), 2)) < 0.2).astype(float)
+    y = 300 + 40 * x[:, 0] + 40 * x[:, 1] + rng.normal(0, 5, len(ds))
+    spec = tr.TrendSpec(regressors=(tr.Regressor("flag", binary=True), tr.Regressor("share")))
+    m = tr.fit(ds, y, x, spec)
+    flag, share = m.terms.index("flag"), m.terms.index("share")
+    assert (m.term_center[flag], m.term_scale[flag]) == (0.0, 1.0)
+    assert m.term_center[share] == pytest.approx(x[:, 1].mean()) and m.term_scale[share] < 1
+    assert m.beta[flag] * m.y_scale == pytest.approx(40, abs=2)
+    assert m.beta[share] * m.y_scale / m.term_scale[share] == pytest.approx(40, abs=2)
+    assert m.converged
+
+
+def test_a_search_stopped_at_its_last_step_says_so(monkeypatch):
+    ds = _days()
+    y = 300 + 50 * np.sin(2 * np.pi * tr.epoch_days(ds) / 7)
+    search = tr._optimise
+    monkeypatch.setattr(tr, "_optimise", lambda pb, th: search(pb, th, max_iter=2))
+    m = tr.fit(ds, y, None, tr.TrendSpec())
+    assert m.status == "ok" and not m.converged
+
+
 def test_interval_coverage_near_width():
     rng = np.random.default_rng(4)
     ds = _days("2018-01-01", "2021-01-01")

@@ -41,6 +41,7 @@ MODEL_FIELDS = [
     T.StructField("term_order", T.ArrayType(T.IntegerType())),
     T.StructField("term_center", T.ArrayType(T.DoubleType())),
     T.StructField("term_scale", T.ArrayType(T.DoubleType())),
+    T.StructField("converged", T.BooleanType()),
 ]
 MODEL_COLUMNS = [f.name for f in MODEL_FIELDS]
 
@@ -72,6 +73,7 @@ def model_record(m: tr.Model) -> dict:
         "term_order": [int(x) for x in m.term_order],
         "term_center": [float(x) for x in m.term_center],
         "term_scale": [float(x) for x in m.term_scale],
+        "converged": m.converged,
     }
 
 
@@ -97,7 +99,7 @@ def model_from_record(r) -> tr.Model:
         term_period=[float(x) for x in _seq(g("term_period"))],
         term_order=[int(x) for x in _seq(g("term_order"))],
         term_center=[float(x) for x in _seq(g("term_center"))],
-        term_scale=[float(x) for x in _seq(g("term_scale"))])
+        term_scale=[float(x) for x in _seq(g("term_scale"))], converged=g("converged"))
 
 
 def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:

@@ -36,15 +36,15 @@ DAILY_PERIOD, DAILY_ORDER = 1.0, 4
 class Regressor:
     """An external regressor: its own prior scale and additive or multiplicative mode.
 
-    ``mode=None`` takes the model's seasonality mode.  Binary (0/1) columns
-    are left as they are; others are standardised with the training mean and
+    ``mode=None`` takes the model's seasonality mode.  A ``binary`` (0/1) column
+    is left as it is; others are standardised with the training mean and
     sample deviation.
     """
 
     name: str
     prior_scale: float = 10.0
     mode: str | None = None
-    standardize: str = "auto"
+    binary: bool = False
 
 
 @dataclass(frozen=True)
@@ -101,6 +101,8 @@ class Model:
     term_order: list[int] = field(default_factory=list)
     term_center: list[float] = field(default_factory=list)
     term_scale: list[float] = field(default_factory=list)
+    # False if the search was stopped at its last step, while it still improved the fit.
+    converged: bool | None = None
 
 
 def epoch_days(ds) -> np.ndarray:
@@ -248,7 +250,8 @@ def _solve(H, g):
         return np.linalg.lstsq(H, g, rcond=None)[0]
 
 
-def _optimise(pb: _Problem, th: np.ndarray, max_iter: int = 80) -> tuple[np.ndarray, float]:
+def _optimise(pb: _Problem, th: np.ndarray, max_iter: int = 80) -> tuple[np.ndarray, float, bool]:
+    """Parameters and noise of the posterior mode, and whether the search ended before its last step."""
     eps, eps_min = 0.1, 1e-6
     sigma = pb.best_sigma(pb.rss(th), pb.n)
     lam = 1e-6
@@ -285,7 +288,9 @@ def _optimise(pb: _Problem, th: np.ndarray, max_iter: int = 80) -> tuple[np.ndar
             eps = max(eps * 0.3, eps_min)
         elif moved < 1e-6 or obj - c_obj <= 1e-7 * (1.0 + abs(obj)):
             break
-    return th, sigma
+    else:
+        return th, sigma, False
+    return th, sigma, True
 
 
 def fit(ds, y, regs: np.ndarray | None, spec: TrendSpec, cap: float | None = None) -> Model:
@@ -328,8 +333,7 @@ def fit(ds, y, regs: np.ndarray | None, spec: TrendSpec, cap: float | None = Non
     for j, r in enumerate(spec.regressors):
         x = regs[:, j].astype(float)
         x = np.where(np.isnan(x), 0.0, x)
-        binary = set(np.unique(x)).issubset({0.0, 1.0})
-        if r.standardize is False or (r.standardize == "auto" and binary):
+        if r.binary:
             center, scale = 0.0, 1.0
         else:
             center = float(np.mean(x))
@@ -360,7 +364,7 @@ def fit(ds, y, regs: np.ndarray | None, spec: TrendSpec, cap: float | None = Non
     else:
         th0[0] = (ys[-1] - ys[0]) / max(t[-1] - t[0], 1e-12)
         th0[1] = ys[0] - th0[0] * t[0]
-    th, sigma = _optimise(pb, th0)
+    th, sigma, model.converged = _optimise(pb, th0)
     k, m, delta, beta = pb.split(th)
     # A saturating trend is stored by its offset -m / k, which a slope of exactly 0 doesn't have.
     model.k, model.m, model.sigma = float(k) or 1e-12, float(m), float(sigma)

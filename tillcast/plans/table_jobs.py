@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tillcast.models import grouped, presets
 from tillcast.models.score import score
-from tillcast.models.trend import Regressor, TrendSpec
+from tillcast.models.trend import TrendSpec
 from tillcast.operators.clean import conform
 from tillcast.operators.exports import EXPORT_REASONS, export_line_table, validate_exports
 from tillcast.operators.ledger import RevenueLedger
@@ -216,7 +216,7 @@ def clean_raw_tables(spark: SparkSession, source_dir: str, where: str | None = N
     return spark.createDataFrame(counts, "table_name string, rule string, n_rows long")
 
 
-TRAIN_SPEC = TrendSpec(regressors=tuple(Regressor(c, 10.0) for c in presets.ALL_DAILY_COVARIATES))
+TRAIN_SPEC = TrendSpec(regressors=presets.plain_regressors(presets.ALL_DAILY_COVARIATES))
 RUN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("shop_id", T.LongType()),
     T.StructField("n_train", T.LongType()), T.StructField("n_test", T.LongType()),
