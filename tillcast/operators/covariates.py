@@ -181,18 +181,25 @@ def lockdown_flags(days: DataFrame, lockdowns: DataFrame, region_col: str = "reg
             .drop("_nh", "_np", "_rh", "_rp"))
 
 
+def applicable_periods(shops: DataFrame, lockdowns: DataFrame) -> DataFrame:
+    """Each shop with each period of its region and each period without a region.
+
+    Regional periods meet their shops by region; only national ones, which
+    apply to every shop, are paired with all of them.
+    """
+    s = shops.select("shop_id", "region_code")
+    national = lockdowns.where(F.col("region_code").isNull()).drop("region_code")
+    return (s.join(lockdowns, "region_code").select("shop_id", *national.columns)
+            .unionByName(s.select("shop_id").crossJoin(broadcast_if_small(national))))
+
+
 def period_revenue(daily: DataFrame, shops: DataFrame, lockdowns: DataFrame) -> DataFrame:
     """Revenue of each shop inside each lockdown period that applies to it.
 
-    Shop-period pairs come from joining shops to the (small, fixed) period
-    list on the region rule; revenue days are matched to period days by an
-    equi-join on the day.
+    Revenue days are matched to period days by an equi-join on the day.
     """
-    periods = lockdowns.select("period_id", F.col("region_code").alias("p_region"),
-                               "severity", "starts_on", "ends_on")
-    pairs = shops.select("shop_id", "region_code").join(
-        broadcast_if_small(periods),
-        F.col("p_region").isNull() | (F.col("p_region") == F.col("region_code")))
+    periods = lockdowns.select("period_id", "region_code", "severity", "starts_on", "ends_on")
+    pairs = applicable_periods(shops, periods)
     pday = periods.select("period_id", F.explode(F.sequence("starts_on", "ends_on")).alias("ds"))
     sums = (daily.select("shop_id", "ds", "y").join(pday, "ds")
             .groupBy("shop_id", "period_id")

@@ -94,10 +94,12 @@ def temperature_range(weather_obs: DataFrame) -> DataFrame:
                  F.count("*").alias("n_rows")))
 
 
-def observed_days(weather_obs: DataFrame, before: dt.date, first_hour: int = 8, last_hour: int = 22) -> DataFrame:
-    """Observed weather per station and day before ``before``: means, and the sum of rain, of the daytime hours."""
-    hour = F.substring("dt_iso", 12, 2).try_cast("int")
-    r = unique_readings(weather_obs, hour.between(first_hour, last_hour) & (F.substring("dt_iso", 1, 10) < F.lit(str(before))), NUMERIC)
+def observed_days(weather_obs: DataFrame, before: dt.date | None = None, first_hour: int = 8, last_hour: int = 22) -> DataFrame:
+    """Observed weather per station and day, up to the day before ``before``: means, and the sum of rain, of the daytime hours."""
+    wanted = F.substring("dt_iso", 12, 2).try_cast("int").between(first_hour, last_hour)
+    if before is not None:
+        wanted &= F.substring("dt_iso", 1, 10) < F.lit(str(before))
+    r = unique_readings(weather_obs, wanted, NUMERIC)
     return r.groupBy("station_id", F.to_date("wall_time").alias("ds")).agg(
         *[F.avg(c).alias(c) for c in ("temp", "wind_speed", "wind_deg", "clouds_all")],
         F.sum(F.coalesce("rain_1h", F.lit(0.0))).alias("rain_1h"))

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.models.counterfactual import expected_in_periods
+from tillcast.models.trend import Regressor, TrendSpec
 from tillcast.operators import covariates as cov
 from tillcast.operators import revenue as rev
+from tillcast.operators import weather as wx
+from tillcast.operators.joins import enrich
 from tillcast.operators.lines import shop_days
 from tillcast.operators.profile import first_n
 from tillcast.operators.requests import capacity_ceiling, origin_check
 from tillcast.plans.sql_common import LINES_CTE
+from tillcast.session import run_location
+from tillcast.sources.files import write_table
 from tillcast.sources.tables import Tables
 
 
@@ -141,6 +147,44 @@ LEFT JOIN daily d ON d.shop_id = s.shop_id AND d.ds BETWEEN l.starts_on AND l.en
 GROUP BY 1, 2, 3"""
 
 
+#: Revenue outside lockdowns: growth, season, weekday, holidays and the day's weather.
+UNDISTURBED = TrendSpec(changepoint_prior=0.05, seasonality_prior=1.0, seasonality_mode="multiplicative", yearly=6, weekly=3,
+                        regressors=(Regressor("temp", 1.0), Regressor("rain_1h", 1.0), Regressor("holiday", 1.0, binary=True)))
+
+
+def lost_revenue(t: Tables, lockdowns: DataFrame) -> DataFrame:
+    """What each of ``lockdowns`` cost each shop it applied to.
+
+    A shop's days run from its first to its last day with lines; a day between
+    them without lines brought nothing.
+    """
+    daily = rev.daily_revenue(t.till_lines).select("shop_id", "ds", "y")
+    # Written once, as both the days and their span come from it.
+    daily = write_table(daily, run_location(t.spark, "lost_revenue_days"))
+    span = daily.groupBy("shop_id").agg(F.sequence(F.min("ds"), F.max("ds")).alias("ds"))
+    days = span.join(t.shops.select("shop_id", "station_id", "region_code"), "shop_id").withColumn("ds", F.explode("ds"))
+    days = enrich(days, daily, wx.observed_days(t.weather_obs).select("station_id", "ds", "temp", "rain_1h"),
+                  cov.holiday_calendar(t.holiday_sheet)).fillna(0, ["y", "holiday"])
+    return expected_in_periods(days, cov.applicable_periods(t.shops, lockdowns), UNDISTURBED)
+
+
+def lockdown_revenue_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate what each lockdown cost each shop: the revenue expected without it, against what the shop took."""
+    t = Tables(spark, source_dir)
+    return write_table(lost_revenue(t, t.lockdowns), run_location(spark, "lockdown_revenue_loss"))
+
+
+# The taken side of the losses; what was expected comes from a fitted model.
+LOCKDOWN_TAKINGS_SQL = f"""WITH {LINES_CTE},
+span AS (SELECT shop_id, min(ds) AS first_ds, max(ds) AS last_ds FROM daily GROUP BY 1),
+pairs AS (
+  SELECT s.shop_id, l.period_id, l.severity, greatest(l.starts_on, p.first_ds) AS a, least(l.ends_on, p.last_ds) AS b
+  FROM shops s JOIN span p USING (shop_id) JOIN lockdowns l ON l.region_code IS NULL OR l.region_code = s.region_code)
+SELECT p.shop_id, p.period_id, p.severity, (p.b - p.a + 1)::BIGINT AS n_days, coalesce(sum(d.y), 0) AS revenue
+FROM pairs p LEFT JOIN daily d ON d.shop_id = p.shop_id AND d.ds BETWEEN p.a AND p.b
+WHERE p.a <= p.b GROUP BY ALL"""
+
+
 def foot_traffic_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily pedestrian counts of each shop's counter next to its daily revenue."""
     t = Tables(spark, source_dir)
