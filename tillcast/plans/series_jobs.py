@@ -1,4 +1,4 @@
-"""Forecasts of many series at once: every product of every shop, and shops that add up to regions."""
+"""Forecasts of many series at once: products, shops that add up to regions, and newly opened shops."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.models.newcomer import newcomer_forecast
 from tillcast.models.recency import interval_columns, recency_forecast
 from tillcast.operators.revenue import daily_revenue, product_daily_revenue
+from tillcast.plans.forecast_jobs import closing_revenue
 from tillcast.session import run_location
 from tillcast.sources.files import write_table
 from tillcast.sources.tables import Tables
@@ -56,3 +58,24 @@ def region_forecast_daily(spark: SparkSession, source_dir: str, origin: dt.date
                  F.sum(F.coalesce("_y", F.lit(0.0))).alias("y_true")))
     return write_table(sums.select("level", F.col("node_region").alias("region_code"), F.col("node_shop").alias("shop_id"),
                                    "ds", "lead", *interval_columns(), "y_true"), f"{where}/forecasts")
+
+
+def forecast_new_shops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 16 days of each newly opened shop, from the takings of the other shops before that."""
+    t, where = Tables(spark, source_dir), run_location(spark, "forecast_new_shops")
+    takings = write_table(closing_revenue(t.day_closings), f"{where}/takings")
+    fc = newcomer_forecast(takings, t.shops)
+    return write_table(fc.join(takings.withColumnRenamed("y", "y_true"), ["shop_id", "ds"], "left").select(
+        *fc.columns, "y_true"), f"{where}/forecasts")
+
+
+# The rows to forecast, with the number of other shops known by then and the actual takings.
+NEW_SHOP_DAYS_SQL = """
+WITH y AS (
+  SELECT shop_id, business_day AS ds, arg_max(total_cents, (printed_at, total_cents)) / 100 AS y
+  FROM day_closings WHERE total_cents IS NOT NULL GROUP BY 1, 2),
+n AS (
+  SELECT s.shop_id, s.opened_on, count(DISTINCT y.shop_id) AS n_shops
+  FROM shops s JOIN y ON y.shop_id <> s.shop_id AND y.ds < s.opened_on GROUP BY 1, 2)
+SELECT n.shop_id, n.opened_on + (h.lead - 1)::INTEGER AS ds, h.lead::INTEGER AS lead, n.n_shops, y.y AS y_true
+FROM n CROSS JOIN range(1, 17) h(lead) LEFT JOIN y ON y.shop_id = n.shop_id AND y.ds = n.opened_on + (h.lead - 1)::INTEGER"""
