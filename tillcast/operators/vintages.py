@@ -98,10 +98,12 @@ def slice_means(weather_forecasts: DataFrame, measures: dict) -> DataFrame:
     """Forecast measures ``f_<name>`` per station, issue, slice and day ahead; a slice before its issue doesn't count.
 
     Exact copies count once; differing rows for one slice are averaged, nulls
-    skipped.  ``lead_day`` 1 is the first 24 hours after issue.
+    skipped.  ``lead_day`` 1 is the first 24 hours after issue.  Rows are
+    partitioned by station and slice, which serves the removal of copies, the
+    means and a join with readings, so forecasts are shuffled once for all.
     """
     ahead = F.col("slice_dt_unixtime") - F.col("forecast_dt_unixtime")
-    return (weather_forecasts.where(ahead >= 0).dropDuplicates()
+    return (weather_forecasts.where(ahead >= 0).repartition("station_id", "slice_dt_unixtime").dropDuplicates()
             .groupBy("station_id", "forecast_dt_unixtime", "slice_dt_unixtime",
                      (F.floor(ahead / 86400) + 1).cast("int").alias("lead_day"))
             .agg(*[F.avg(c).alias(f"f_{m}") for m, c in measures.items()]))
@@ -109,7 +111,7 @@ def slice_means(weather_forecasts: DataFrame, measures: dict) -> DataFrame:
 
 def reading_means(weather_obs: DataFrame, measures: dict) -> DataFrame:
     """Observed measures ``o_<name>`` per station and instant ``dt``, averaged in the same way."""
-    return weather_obs.dropDuplicates().groupBy("station_id", "dt").agg(*[
+    return weather_obs.repartition("station_id", "dt").dropDuplicates().groupBy("station_id", "dt").agg(*[
         F.avg(c).alias(f"o_{m}") for m, c in measures.items()])
 
 
