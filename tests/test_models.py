@@ -218,3 +218,27 @@ def test_folds_are_cut_from_one_history(spark):
         model = tr.fit(ds(train), train.y.to_numpy(), train[["x"]].to_numpy(), configs[config][1])
         fold = fold.sort_values("lead")
         assert np.allclose(fold.yhat, tr.predict(model, ds(ahead), ahead[["x"]].to_numpy())) and np.allclose(fold.y, ahead.y)
+
+
+@pytest.mark.parametrize("growth", ["linear", "logistic"])
+def test_search_sums_equal_those_over_every_row_and_parameter(growth):
+    rng = np.random.default_rng(3)
+    n, mult = 2011, np.array([False, True, True, False])
+    t = np.sort(np.append(rng.uniform(0, 1, n - 3), [0.0, 0.0, 1.0]))
+    cp_t, X, y = t[tr.changepoint_indexes(n)], rng.normal(size=(n, 4)), rng.normal(size=n)
+    pb = tr._Problem(t, y, cp_t, X, mult, growth, 1.3, 0.1, np.ones(4))
+    th = rng.normal(size=2 + len(cp_t) + 4) * 0.2
+    k, m, delta, beta = pb.split(th)
+    z = k * t + m + tr._hinges(t, cp_t) @ delta
+    s = 1 / (1 + np.exp(-z))
+    g, dz = (1.3 * s, 1.3 * s * (1 - s)) if growth == "logistic" else (z, np.ones(n))
+    scale = 1 + X[:, mult] @ beta[mult]
+    J = np.column_stack([(dz * scale)[:, None] * np.column_stack([t, np.ones(n), tr._hinges(t, cp_t)]),
+                         g[:, None] * X[:, mult], X[:, ~mult]])
+    r = y - g * scale - X[:, ~mult] @ beta[~mult]
+    rss, parts = pb.evaluate(th)
+    H, gradient = pb.normal(th, parts)
+    assert np.isclose(rss, r @ r)
+    assert np.allclose(H, J.T @ J) and np.allclose(gradient, J.T @ r)
+    # What an iteration reads is one value a row and term, whatever the number of changepoints.
+    assert max(v.size for v in vars(pb).values() if isinstance(v, np.ndarray)) < 5 * n
