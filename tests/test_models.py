@@ -242,3 +242,11 @@ def test_search_sums_equal_those_over_every_row_and_parameter(growth):
     assert np.allclose(H, J.T @ J) and np.allclose(gradient, J.T @ r)
     # What an iteration reads is one value a row and term, whatever the number of changepoints.
     assert max(v.size for v in vars(pb).values() if isinstance(v, np.ndarray)) < 5 * n
+
+
+def test_network_weights_are_updated_as_one_vector():
+    rng = np.random.default_rng(0)
+    X = rng.random((70, 3))
+    params = dense.train(X, X[:, 0], np.random.default_rng(1), epochs=40)
+    assert len({id(v.base) for layer in params for v in layer}) == 1
+    assert np.mean(np.abs(dense.predict(params, X) - X[:, 0])) < 0.1
