@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tillcast.plans import tuning_jobs
-from tillcast.plans.challenger_jobs import backtest_forecast_weather, boosted_forecasts
+from tillcast.plans.challenger_jobs import backtest_forecast_weather, boosted_forecasts, tree_rows
 from tillcast.plans.forecast_jobs import Inputs
 from tillcast.plans.profile_jobs import column_profile
 from tillcast.plans.table_jobs import logged_runs, train_and_log
@@ -60,3 +60,10 @@ def test_tuning_marks_the_lowest_error_of_each_shop(spark, data_root, monkeypatc
     for shop in scored:
         own = [r for r in rows if r.shop_id == shop]
         assert [r.mape for r in own if r.is_best] == [min(r.mape for r in own)]
+
+
+def test_few_training_rows_of_the_trees_lie_in_few_partitions(spark):
+    rows = spark.range(300).selectExpr("id % 7 AS shop_code", "date_add(DATE'2020-01-01', CAST(id AS INT)) AS ds", "id AS y").repartition(9)
+    assert tree_rows(rows).rdd.getNumPartitions() == 1
+    parts = tree_rows(rows, rows_per_part=100)
+    assert parts.rdd.getNumPartitions() == 3 and parts.count() == 300
