@@ -226,7 +226,7 @@ def test_search_sums_equal_those_over_every_row_and_parameter(growth):
     n, mult = 2011, np.array([False, True, True, False])
     t = np.sort(np.append(rng.uniform(0, 1, n - 3), [0.0, 0.0, 1.0]))
     cp_t, X, y = t[tr.changepoint_indexes(n)], rng.normal(size=(n, 4)), rng.normal(size=n)
-    pb = tr._Problem(t, y, cp_t, X, mult, growth, 1.3, 0.1, np.ones(4))
+    pb = tr._Problem(t, y, cp_t, X[None], mult, growth, 1.3, np.array([0.1]), np.ones((1, 4)))
     th = rng.normal(size=2 + len(cp_t) + 4) * 0.2
     k, m, delta, beta = pb.split(th)
     z = k * t + m + tr._hinges(t, cp_t) @ delta
@@ -236,10 +236,10 @@ def test_search_sums_equal_those_over_every_row_and_parameter(growth):
     J = np.column_stack([(dz * scale)[:, None] * np.column_stack([t, np.ones(n), tr._hinges(t, cp_t)]),
                          g[:, None] * X[:, mult], X[:, ~mult]])
     r = y - g * scale - X[:, ~mult] @ beta[~mult]
-    rss, parts = pb.evaluate(th)
-    H, gradient = pb.normal(th, parts)
-    assert np.isclose(rss, r @ r)
-    assert np.allclose(H, J.T @ J) and np.allclose(gradient, J.T @ r)
+    rss, parts = pb.evaluate(th[None], np.arange(1))
+    H, gradient = pb.normal(th[None], np.arange(1), parts)
+    assert np.isclose(rss[0], r @ r)
+    assert np.allclose(H[0], J.T @ J) and np.allclose(gradient[0], J.T @ r)
     # What an iteration reads is one value a row and term, whatever the number of changepoints.
     assert max(v.size for v in vars(pb).values() if isinstance(v, np.ndarray)) < 5 * n
 
@@ -250,3 +250,19 @@ def test_network_weights_are_updated_as_one_vector():
     params = dense.train(X, X[:, 0], np.random.default_rng(1), epochs=40)
     assert len({id(v.base) for layer in params for v in layer}) == 1
     assert np.mean(np.abs(dense.predict(params, X) - X[:, 0])) < 0.1
+
+
+def test_models_of_one_series_are_searched_together_and_equal_single_fits(monkeypatch):
+    rng = np.random.default_rng(4)
+    ds, temp = _days(end="2018-03-01"), rng.normal(size=(790, 1))
+    y = 100 + 20 * np.sin(2 * np.pi * np.arange(790) / 7) + 5 * temp[:, 0] + rng.normal(0, 3, 790)
+    base = tr.TrendSpec(seasonality_mode="multiplicative", regressors=(tr.Regressor("temp"),))
+    specs = [base.with_priors(c, s) for c in (0.01, 1.0) for s in (0.1, 10.0)] + [tr.TrendSpec()]
+    alone = [tr.fit(ds, y, temp if s.regressors else None, s) for s in specs]
+    sizes, search = [], tr._optimise
+    monkeypatch.setattr(tr, "_optimise", lambda pb, th: sizes.append(len(th)) or search(pb, th))
+    together = tr.fit_each(ds, y, [temp if s.regressors else None for s in specs], specs)
+    assert sizes == [4, 1]
+    for a, b in zip(alone, together):
+        regs = temp if "temp" in a.terms else None
+        assert a.converged == b.converged and np.allclose(tr.predict(a, ds, regs), tr.predict(b, ds, regs), rtol=1e-7)
