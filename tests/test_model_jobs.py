@@ -1,13 +1,14 @@
 """Jobs that train, tune and compare models."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tillcast.plans import tuning_jobs
-from tillcast.plans.challenger_jobs import backtest_forecast_weather, boosted_forecasts, tree_rows
+from tillcast.plans.challenger_jobs import backtest_forecast_weather, boosted_forecasts, tree_rows, written_together
 from tillcast.plans.forecast_jobs import Inputs
 from tillcast.plans.profile_jobs import column_profile
 from tillcast.plans.table_jobs import logged_runs, train_and_log
@@ -67,3 +68,16 @@ def test_few_training_rows_of_the_trees_lie_in_few_partitions(spark):
     assert tree_rows(rows).rdd.getNumPartitions() == 1
     parts = tree_rows(rows, rows_per_part=100)
     assert parts.rdd.getNumPartitions() == 3 and parts.count() == 300
+
+
+def test_model_families_are_made_at_the_same_time(spark, tmp_path):
+    meet = threading.Barrier(2, timeout=30)
+
+    def family(yhat):
+        def forecasts():
+            meet.wait()  # fails unless the other family is being made too
+            return spark.sql(f"SELECT 1L AS request_id, DATE'2022-05-01' AS ds, {yhat}D AS yhat")
+        return forecasts
+
+    rows = written_together(spark, {"a": family(1), "b": family(2)}, str(tmp_path / "forecasts")).collect()
+    assert sorted((r.model, r.yhat) for r in rows) == [("a", 1.0), ("b", 2.0)]
