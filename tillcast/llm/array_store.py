@@ -37,16 +37,17 @@ def map_array(folder: str, name: str, i: int, kind: str) -> np.ndarray:
     """Memory-map array ``i`` of a name.
 
     In a store that can't be mapped the file is copied once to this machine;
-    the copy has no name any more and goes when the array does.
+    the copy has no name any more and goes when the array does.  It is returned
+    as a plain array, from which small parts are taken much faster.
     """
     store, path = open_store(folder)
     file = f"{path}/{name}.{i}"
     if store.get_file_info(file).size == 0:
         return np.zeros(0, kind)
     if isinstance(store, pafs.LocalFileSystem):
-        return np.memmap(file, kind, "r")
+        return np.asarray(np.memmap(file, kind, "r"))
     with tempfile.TemporaryFile() as copy:
         with store.open_input_stream(file) as f:
             shutil.copyfileobj(f, copy)
         copy.flush()
-        return np.memmap(copy, kind, "r")
+        return np.asarray(np.memmap(copy, kind, "r"))

@@ -83,7 +83,8 @@ def before(number: np.ndarray, per_text: np.ndarray, n_words: int) -> tuple[np.n
 
 def by_block(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each block that occurs, and where."""
-    order = np.argsort(blocks, kind="stable")
+    # Numbers of 16 bits are sorted digit by digit, which is several times faster.
+    order = np.argsort(blocks.astype(np.uint16) if len(blocks) and blocks.max() < 1 << 16 else blocks, kind="stable")
     used, cuts = np.unique(blocks[order], return_index=True)
     for block, a, b in zip(used.tolist(), cuts, [*cuts[1:], len(order)]):
         yield block, order[a:b]
@@ -152,14 +153,6 @@ def small_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.minimum(counts, 255).astype("<u1"), large.astype("<u4"), counts[large].astype("<u4")
 
 
-def _at(places: np.ndarray, known: np.ndarray, values: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    """The values of those places that are among the sorted ``known`` ones."""
-    if len(known) == 0:
-        return otherwise
-    at = np.minimum(np.searchsorted(known, places), len(known) - 1)
-    return np.where(known[at] == places, values[at], otherwise).astype(np.int64)
-
-
 class Triples:
     """One mapped block of triples."""
 
@@ -169,35 +162,48 @@ class Triples:
             map_array(folder, name, i, kind) for i, kind in enumerate(kinds))
 
     def counts(self, places: np.ndarray) -> np.ndarray:
-        return _at(places, self.large, self.large_counts, self.small[places])
+        counts = self.small[places].astype(np.int64)
+        large = np.flatnonzero(counts == 255)
+        counts[large] = self.large_counts[np.searchsorted(self.large, places[large])]
+        return counts
 
     def find(self, pairs: np.ndarray, thirds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Count of each triple, and how often its first two words are followed by any word, by those seen once, twice, more often."""
+        """Count of each triple, and how often its first two words are followed by any word, by those seen once, twice, more often.
+
+        Any order of ``pairs`` will do, but sorted ones are found much faster.
+        """
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         hit = self.pairs[at] == pairs
         low, end = (np.where(hit, self.at[at + k], 0).astype(np.int64) for k in (0, 1))
         uses, ones, twos = self._followers(at, low, end)
-        more, high, last = end - low - ones - twos, end.copy(), len(self.thirds) - 1
-        while (open_ := low < high).any():  # bisection in the stretch of each pair
-            middle = (low + high) // 2
-            less = open_ & (self.thirds[np.minimum(middle, last)] < thirds)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
+        more, last = end - low - ones - twos, len(self.thirds) - 1
+        high, open_ = end.copy(), np.flatnonzero(low < end)
+        while len(open_):  # bisection in the stretch of each pair
+            middle = (low[open_] + high[open_]) // 2
+            less = self.thirds[middle] < thirds[open_]
+            low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[low[open_] < high[open_]]
         place = np.minimum(low, last)
-        found = (low < end) & (self.thirds[place] == thirds)
-        return np.where(found, self.counts(place), 0), uses, ones, twos, more
+        found = np.flatnonzero((low < end) & (self.thirds[place] == thirds))
+        count = np.zeros(len(pairs), np.int64)
+        count[found] = self.counts(place[found])
+        return count, uses, ones, twos, more
 
     def _followers(self, at: np.ndarray, low: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
         """Sums over the words that follow each pair: stored for pairs with many of them, else added up here."""
         out = [np.zeros(len(at), np.int64) for _ in range(3)]
         few = end - low <= SHORT
+        here = np.flatnonzero(few & (low < end))
         for step in range(SHORT):
-            here = np.flatnonzero(few & (low + step < end))
-            if len(here) == 0:
-                break
             counts = self.counts(low[here] + step)
             for total, more in zip(out, (counts, counts == 1, counts == 2)):
                 total[here] += more
-        return [np.where(few, total, _at(at, self.wide, stored, total)) for total, stored in zip(out, self.sums)]
+            here = here[low[here] + step + 1 < end[here]]
+        many = np.flatnonzero(~few)
+        stored = np.searchsorted(self.wide, at[many])
+        for total, sums in zip(out, self.sums):
+            total[many] = sums[stored]
+        return out
 
 
 @dataclass(frozen=True)
@@ -320,13 +326,14 @@ class TripleScorer:
         count, keys = np.zeros(len(third), np.int64), pair_keys(words[second], words[third])
         for block, at in by_block(self.words.ranges_of(*shares, second, third, n)):
             if block in self.pairs:
-                distinct, back = np.unique(keys[at], return_inverse=True)
-                count[at] = self.pairs[block].find(distinct, 1)[1][back]
+                at = at[np.argsort(keys[at])]
+                count[at] = self.pairs[block].find(keys[at], 1)[1]
         paired = self._mixed(count, figures[_USES][second], [figures[f][second] for f in (_ONES, _TWOS, _MORE)], model.discounts[1], alone)
 
         found, keys, last = np.zeros((5, len(third)), np.int64), pair_keys(words[first], words[second]), words[third].astype(np.uint32)
         for block, at in by_block(self.words.ranges_of(*shares, second, first, n)):
             if block in self.triples:
+                at = at[np.argsort(keys[at])]
                 found[:, at] = self.triples[block].find(keys[at], last[at])
         return self._mixed(found[0], found[1], list(found[2:]), model.discounts[2], paired)
 
