@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duck
+from tillcast.operators import profile
 from tillcast.plans import tuning_jobs
 from tillcast.plans.challenger_jobs import backtest_forecast_weather, boosted_forecasts, tree_rows, written_together
 from tillcast.plans.forecast_jobs import Inputs
@@ -81,3 +82,13 @@ def test_model_families_are_made_at_the_same_time(spark, tmp_path):
 
     rows = written_together(spark, {"a": family(1), "b": family(2)}, str(tmp_path / "forecasts")).collect()
     assert sorted((r.model, r.yhat) for r in rows) == [("a", 1.0), ("b", 2.0)]
+
+
+def test_columns_are_profiled_one_by_one(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "a"), (3, "b")], "id long, name string")
+    found = profile.column_profile(rows)
+    assert [tuple(r) for r in found.orderBy("column").collect()] == [("id", "bigint", 4, 4, 3), ("name", "string", 4, 3, 2)]
+    assert [tuple(r) for r in profile.column_profile(rows.limit(0)).orderBy("column").collect()] == [
+        ("id", "bigint", 0, 0, 0), ("name", "string", 0, 0, 0)]
+    # A plan that expands rows would hold whole rows once for each column.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
