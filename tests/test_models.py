@@ -51,6 +51,17 @@ def test_recovers_multiplicative_amplitude_and_stays_under_cap():
     assert np.allclose(c["yhat"], c["trend"] * (1 + c["multiplicative_terms"]) + c["additive_terms"])
 
 
+def test_search_takes_few_steps(monkeypatch):
+    rng, evaluate, calls = np.random.default_rng(3), tr._Problem.evaluate, []
+    ds = _days("2016-01-01", "2018-06-01")
+    t = np.linspace(0, 1, len(ds))
+    y = 100 + 50 * np.abs(t - 0.4) + 10 * np.sin(2 * np.pi * tr.epoch_days(ds) / 7) + rng.normal(0, 8, len(ds))
+    monkeypatch.setattr(tr._Problem, "evaluate", lambda *a: calls.append(1) or evaluate(*a))
+    spec = tr.TrendSpec(changepoint_prior=0.1, seasonality_prior=0.1, seasonality_mode="multiplicative", yearly=12, weekly=3)
+    assert tr.fit(ds, y, None, spec).converged
+    assert len(calls) <= 16
+
+
 def test_degenerate_series():
     assert tr.fit(_days("2020-01-01", "2020-01-02"), [5.0], None, tr.TrendSpec()).status == "too_short"
     ds = _days("2020-01-01", "2020-03-01")
@@ -266,3 +277,17 @@ def test_models_of_one_series_are_searched_together_and_equal_single_fits(monkey
     for a, b in zip(alone, together):
         regs = temp if "temp" in a.terms else None
         assert a.converged == b.converged and np.allclose(tr.predict(a, ds, regs), tr.predict(b, ds, regs), rtol=1e-7)
+
+
+def test_a_history_shipped_once_gives_each_origin_its_own_forecast(spark):
+    df, keys = _series_frame(spark), ["request_id", "origin"]
+    origins = [dt.date(2020, 6, 1), dt.date(2020, 6, 2), dt.date(2021, 1, 1)]
+    rows = [_forecast_rows(df, o).withColumn("origin", F.lit(o)) for o in origins]
+    each = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    series = df.withColumnRenamed("shop_id", "request_id")
+    want = grouped.forecast(each, keys, SPEC).toPandas().sort_values([*keys, "ds"])
+    found = grouped.forecast_origins(series, each.where("_future"), keys, SPEC).toPandas().sort_values([*keys, "ds"])
+    pd.testing.assert_frame_equal(found.reset_index(drop=True), want.reset_index(drop=True))
+    models = grouped.fit_origins(series, each.select(*keys).distinct(), keys, SPEC)
+    assert {(r.request_id, r.origin, r.n_train) for r in models.collect()} == {
+        (s, o, (o - dt.date(2019, 1, 1)).days) for s in (1, 2) for o in origins}
