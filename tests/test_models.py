@@ -291,3 +291,30 @@ def test_a_history_shipped_once_gives_each_origin_its_own_forecast(spark):
     models = grouped.fit_origins(series, each.select(*keys).distinct(), keys, SPEC)
     assert {(r.request_id, r.origin, r.n_train) for r in models.collect()} == {
         (s, o, (o - dt.date(2019, 1, 1)).days) for s in (1, 2) for o in origins}
+
+
+def test_steps_of_a_linear_fit_need_no_pass_over_the_rows():
+    rng = np.random.default_rng(5)
+    t, X = np.sort(rng.uniform(size=300)), rng.normal(size=(2, 300, 4))
+    y, cp_t, tau, scales = rng.normal(size=300), t[[40, 90, 200]], np.full(2, 0.1), np.ones((2, 4))
+    rows = tr._Problem(t, y, cp_t, X, np.zeros(4), "linear", None, tau, scales)
+    sums, th, both = tr._LinearProblem(t, y, cp_t, X, tau, scales), rng.normal(size=(2, 9)), np.arange(2)
+    for problem in (rows, sums):
+        problem.found = problem.evaluate(th, both)
+    assert np.allclose(rows.found[0], sums.found[0])
+    assert all(np.allclose(a, b) for a, b in zip(rows.normal(th, both, rows.found[1]), sums.normal(th, both, sums.found[1])))
+    assert max(part.size for part in sums.found[1]) == th.size
+    # A perfect fit has no error left, whatever the size of the sums.
+    exact = tr._LinearProblem(t, 1e3 + t + X[0] @ th[0, 5:], cp_t, X[:1], tau[:1], scales[:1])
+    assert exact.evaluate(np.array([[1.0, 1e3, 0, 0, 0, *th[0, 5:]]]), both[:1])[0][0] < 1e-18
+
+
+def test_fits_on_parts_of_a_series_share_its_seasonal_terms(monkeypatch):
+    taken, wave = [], tr.fourier_value
+    monkeypatch.setattr(tr, "fourier_value", lambda *a: taken.append(a[1]) or wave(*a))
+    ds = np.datetime64("2020-01-01", "us") + np.arange(900) * np.timedelta64(1, "D")
+    y, spec = 50 + 10 * np.sin(np.arange(900) / 58.0), tr.TrendSpec()
+    waves = tr.Waves(ds)
+    shared = [tr.fit(ds[:n], y[:n], None, spec, waves=waves.of(slice(n))) for n in (800, 850, 900)]
+    assert len(taken) == len(set(taken)) == 26
+    assert np.allclose(shared[0].beta, tr.fit(ds[:800], y[:800], None, spec).beta)
