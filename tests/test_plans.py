@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tillcast.operators.lines import unique_lines
 from tillcast.plans import covariate_jobs as cj
 from tillcast.plans import evaluation_jobs as evj
 from tillcast.plans import profile_jobs as pj
@@ -39,3 +40,11 @@ def test_revenue_scan_reads_only_needed_columns(spark, data_root):
 def test_request_filter_reaches_the_scan(spark, data_root):
     plan = _plan(wj.future_daily_frame(spark, os.path.join(data_root, "sf0.01")))
     assert "PushedFilters: [IsNotNull(granularity), EqualTo(granularity,daily16)" in plan
+
+
+@pytest.mark.parametrize("without_copies", [lambda df: unique_lines(df, "shop_id")], ids=["lines"])
+def test_rows_are_dealt_out_before_copies_are_looked_for(spark, without_copies):
+    rows = spark.createDataFrame([(1, 7), (1, 7), (2, 7)], "line_id long, shop_id long")
+    found = without_copies(rows)
+    assert "Aggregate" not in _plan(found).rpartition("Exchange")[2]
+    assert sorted(r[:2] for r in found.collect()) == [(1, 7), (2, 7)]
