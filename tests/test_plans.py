@@ -5,11 +5,13 @@ import os
 import pytest
 
 from tillcast.operators.lines import unique_lines
+from tillcast.operators.vintages import FORECAST_MEASURES, slice_means
 from tillcast.plans import covariate_jobs as cj
 from tillcast.plans import evaluation_jobs as evj
 from tillcast.plans import profile_jobs as pj
 from tillcast.plans import revenue_jobs as rj
 from tillcast.plans import weather_jobs as wj
+from tillcast.sources.tables import SCHEMAS
 
 JOBS = [rj.daily_revenue, rj.hourly_revenue, rj.product_daily_revenue, rj.region_daily_revenue,
         rj.capacity_ceiling_job, rj.lockdown_flags, rj.foot_traffic_daily, evj.forecast_accuracy,
@@ -48,3 +50,8 @@ def test_rows_are_dealt_out_before_copies_are_looked_for(spark, without_copies):
     found = without_copies(rows)
     assert "Aggregate" not in _plan(found).rpartition("Exchange")[2]
     assert sorted(r[:2] for r in found.collect()) == [(1, 7), (2, 7)]
+
+
+def test_adaptive_execution_does_not_merge_partitions_of_forecast_slices(spark):
+    forecasts = spark.createDataFrame([], SCHEMAS["weather_forecasts"])
+    assert "REPARTITION_BY_NUM" in _plan(slice_means(forecasts, FORECAST_MEASURES))
