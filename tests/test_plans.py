@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tillcast.operators.lines import unique_lines
+from tillcast.operators.rules import different_rows
 from tillcast.operators.vintages import FORECAST_MEASURES, slice_means
 from tillcast.plans import covariate_jobs as cj
 from tillcast.plans import evaluation_jobs as evj
@@ -44,7 +45,7 @@ def test_request_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(granularity), EqualTo(granularity,daily16)" in plan
 
 
-@pytest.mark.parametrize("without_copies", [lambda df: unique_lines(df, "shop_id")], ids=["lines"])
+@pytest.mark.parametrize("without_copies", [lambda df: unique_lines(df, "shop_id"), different_rows], ids=["lines", "rows"])
 def test_rows_are_dealt_out_before_copies_are_looked_for(spark, without_copies):
     rows = spark.createDataFrame([(1, 7), (1, 7), (2, 7)], "line_id long, shop_id long")
     found = without_copies(rows)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillcast.operators.partitions import dealt_by
+
 CLEAN, REPEAT = "clean", "repeat"
 
 
@@ -47,19 +49,25 @@ def counted_by(df: DataFrame, column: str, names: Sequence[str], rows: Column |
     return df.observe(seen, *(F.coalesce(F.sum(F.when(F.col(column) == n, amount)), F.lit(0)).cast("long").alias(n) for n in names)), seen
 
 
+def different_rows(df: DataFrame) -> DataFrame:
+    """Each different row once, nulls being equal, and its number in ``copies``."""
+    return dealt_by(df, *df.columns).groupBy(*df.columns).agg(F.count("*").alias("copies"))
+
+
 def clean_records(df: DataFrame, rules: Sequence[Rule], where: str) -> dict[str, int]:
     """Split a table by its rules into folders under ``where`` and count the rows that each rule rejects.
 
     All but one of the rows that are equal in every column, nulls included, are
     rejected as repeats; of what stays, each row goes to the first rule that
     rejects it, or to ``clean``.  NaN counts as null.  Equal rows are counted
-    before they move, so many copies of one are no load.  The table is written
+    after they have met, so a task holds the different rows of one small
+    partition, and copies only add to a number.  The table is written
     partitioned by ``rule``; rejected rows have their number in ``n_rows``.
     Counts are taken as the rows are written, without another pass.
     """
     numbers = {f.name for f in df.schema if f.dataType.typeName() in ("double", "float")}
     plain = df.select(*(F.when(~F.isnan(c), F.col(c)).alias(c) if c in numbers else F.col(c) for c in df.columns))
-    copies = plain.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    copies = different_rows(plain)
     verdict = first_failure(((r.name, r.rejects()) for r in rules), CLEAN)
     split = F.filter(F.array(F.struct(verdict.alias("rule"), F.lit(1).cast("long").alias("n_rows")),
                              F.struct(F.lit(REPEAT).alias("rule"), (F.col("copies") - 1).alias("n_rows"))), lambda x: x.n_rows > 0)
